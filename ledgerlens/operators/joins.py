@@ -54,7 +54,7 @@ def voteorders_without_rules(ops: DataFrame, width: int = DEFAULT_BUCKET_WIDTH)
 def normalized_account(col) -> F.Column:
     """Account text as typed by hand, made comparable: trimmed and lower-cased."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 def account_operations(ops: DataFrame, accounts: DataFrame, column: str = "account") -> DataFrame:

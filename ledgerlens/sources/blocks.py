@@ -8,7 +8,7 @@ operations with their positions, keeping the protocol's operations only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import block_time
@@ -95,5 +95,17 @@ def extract_operations(blocks: DataFrame, protocol_id: str = PROTOCOL_ID, merge:
         block_time("block_timestamp").alias("timestamp"),
         F.get_json_object("json", "$.voter").alias("voter"),
         F.get_json_object("json", "$.delegator").alias("delegator"),
-        F.get_json_object("json", "$.command").alias("command"),
+        command_text("json").alias("command"),
     )
+
+
+def command_text(json: str | Column) -> Column:
+    """The ``command`` field of a parsed payload as compact JSON text.
+
+    Objects and arrays keep their key order; a string command is quoted, so
+    the text always parses back to the same JSON value.
+    """
+    text = F.col(json) if isinstance(json, str) else json
+    command = F.try_variant_get(F.try_parse_json(text), "$.command", "variant")
+    raw = F.get_json_object(text, "$.command")
+    return F.when(F.schema_of_variant(command) == "STRING", F.to_json(command)).otherwise(raw)
