@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import session
-from ledgerlens.functions.columns import payload_accepted
+from ledgerlens.functions.columns import leading_integer, payload_accepted
 from ledgerlens.operators import blocks as block_ops
 from ledgerlens.operators import health, joins, properties, relational, rules, summaries
 from ledgerlens.plans import catalog, ingest
@@ -402,3 +402,85 @@ def publish_table_functions(spark, d):
         f"SELECT 'all_rulesets' AS name, * FROM all_rulesets(moment => {m})",
     ]
     return spark.sql(" UNION ALL ".join(calls))
+
+
+# -- streams (run to completion over what has landed, then read back) ---------------
+
+def _await(query) -> None:
+    query.awaitTermination()
+    error = query.exception()
+    if error is not None:
+        raise RuntimeError(f"stream {query.name or query.id} failed: {error}")
+
+
+def stream_ingest(spark, d):
+    """Ingest the landed block files as a stream into a fresh log folder."""
+    from ledgerlens.streaming import ingest as stream_ingest_ops
+
+    out = session.run_dir(spark, "stream-ingest")
+    blocks = stream_ingest_ops.landed_blocks_stream(spark, d, "chain_blocks.parquet")
+    query = stream_ingest_ops.start_ingest_stream(
+        blocks,
+        f"{out}/operations",
+        f"{out}/checkpoint",
+        f"{out}/quarantine",
+        stored_paths=[tables.table_path(d, "operations")],
+        properties_path=f"{out}/properties_log",
+    )
+    _await(query)
+    return stream_ingest_ops.read_log(spark, f"{out}/operations")
+
+
+def stream_dedup_replayed_blocks(spark, d):
+    """Stream the stored log and pass every operation once."""
+    from ledgerlens.streaming import ingest as stream_ingest_ops
+    from ledgerlens.streaming import views
+
+    out = session.run_dir(spark, "stream-dedup")
+    query = views.start_dedup_stream(views.log_stream(spark, d, "operations.parquet"), f"{out}/operations", f"{out}/checkpoint")
+    _await(query)
+    return stream_ingest_ops.read_log(spark, f"{out}/operations")
+
+
+def stream_latest_state(spark, d):
+    """Stream the stored log and keep each pair's rules and each delegator's last confirmation."""
+    from ledgerlens.streaming import views
+
+    out = session.run_dir(spark, "stream-latest")
+    query = views.start_latest_state_stream(views.log_stream(spark, d, "operations.parquet"), f"{out}/state", f"{out}/checkpoint")
+    _await(query)
+    schema = "kind string, delegator string, voter string, id bigint, moment decimal(14,4), voter_of_row string"
+    from pyspark.sql.types import _parse_datatype_string
+
+    return views.read_changelog(spark, f"{out}/state", views.LATEST_STATE_KEYS, _parse_datatype_string(schema))
+
+
+def stream_daily_counts(spark, d):
+    """Stream the stored log and keep the per-day counts."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    from ledgerlens.streaming import views
+
+    out = session.run_dir(spark, "stream-daily")
+    query = views.start_daily_counts_stream(views.log_stream(spark, d, "operations.parquet"), f"{out}/counts", f"{out}/checkpoint")
+    _await(query)
+    return views.read_changelog(spark, f"{out}/counts", ["date"], _parse_datatype_string("count bigint, date timestamp"))
+
+
+def stream_progress_cursor(spark, d):
+    """Stream the landed blocks and publish the gap-free cursor from the first landed block."""
+    from ledgerlens.streaming import ingest as stream_ingest_ops
+    from ledgerlens.streaming import views
+
+    out = session.run_dir(spark, "stream-cursor")
+    first = _blocks(spark, d).agg(F.min("block_num")).first()[0]
+    blocks = stream_ingest_ops.landed_blocks_stream(spark, d, "chain_blocks.parquet")
+    query = views.start_progress_stream(blocks, f"{out}/properties_log", f"{out}/checkpoint", start_block=first)
+    _await(query)
+    props_path = f"{out}/properties_log"
+    if stream_ingest_ops.path_exists(spark, props_path):
+        current = properties.upsert_properties(tables.read_properties_log(spark, props_path))
+        cursor = current.where(F.col("key") == "last_processed_block").agg(F.max(leading_integer("value"))).scalar()
+    else:
+        cursor = F.lit(None)
+    return spark.range(1).select(cursor.cast("long").alias("last_processed_block"))
