@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import payload_accepted, to_day
 from ledgerlens.schema import CONFIRM_VOTE, SEND_VOTEORDER
 
-_IS_ORDER = F.col("operation_type") == SEND_VOTEORDER
-_IS_CONFIRM = F.col("operation_type") == CONFIRM_VOTE
+
+def _is_order() -> Column:
+    return F.col("operation_type") == SEND_VOTEORDER
+
+
+def _is_confirm() -> Column:
+    return F.col("operation_type") == CONFIRM_VOTE
 
 
 def _activity_columns() -> list[Column]:
@@ -32,10 +37,10 @@ def _activity_columns() -> list[Column]:
 
 def _order_columns() -> list[Column]:
     return [
-        F.count_if(_IS_ORDER).alias("voteorders"),
-        F.count_if(_IS_CONFIRM).alias("confirmed_voteorders"),
-        F.max(F.when(_IS_ORDER, F.col("moment"))).alias("last_voteorder"),
-        F.max(F.when(_IS_CONFIRM, F.col("moment"))).alias("last_confirmation"),
+        F.count_if(_is_order()).alias("voteorders"),
+        F.count_if(_is_confirm()).alias("confirmed_voteorders"),
+        F.max(F.when(_is_order(), F.col("moment"))).alias("last_voteorder"),
+        F.max(F.when(_is_confirm(), F.col("moment"))).alias("last_confirmation"),
     ]
 
 
@@ -81,8 +86,8 @@ def stats(ops: DataFrame) -> DataFrame:
     """
     return ops.agg(
         F.count(F.lit(1)).alias("operations"),
-        F.count_distinct(F.when(_IS_CONFIRM, F.col("delegator"))).alias("delegators"),
-        F.count_distinct(F.when(_IS_CONFIRM, F.col("voter"))).alias("voters"),
+        F.count_distinct(F.when(_is_confirm(), F.col("delegator"))).alias("delegators"),
+        F.count_distinct(F.when(_is_confirm(), F.col("voter"))).alias("voters"),
     )
 
 
@@ -146,7 +151,7 @@ def accounts_both_roles(ops: DataFrame) -> DataFrame:
 
 def rejection_rate_by_delegator(ops: DataFrame) -> DataFrame:
     """Per delegator with confirmations: confirmations, rejections and their ratio."""
-    confirms = ops.where(_IS_CONFIRM)
+    confirms = ops.where(_is_confirm())
     return (
         confirms.groupBy("delegator")
         .agg(

@@ -10,6 +10,7 @@ machine-local folder on its own.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,12 +34,17 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Raises when the session names none: writing jobs need a folder every
-    executor can reach, and guessing a local one would lose data on a cluster.
+    When the session names none and runs in local mode (tests, a laptop), a
+    fresh temporary folder is set as the checkpoint folder.  On a cluster an
+    unset folder is an error: writing jobs need a folder every executor can
+    reach, and a machine-local one would lose data.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; ledgerlens writes job output and "
