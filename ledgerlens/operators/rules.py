@@ -152,9 +152,15 @@ def rulesets_at_day_ends(ops: DataFrame) -> DataFrame:
         .withColumn("_prev_cut", F.lag("cut").over(ordered))
         .select("day", F.datediff("day", first_day).alias("day_idx"), "cut", "_prev_cut")
     )
+    # One broadcast of the whole day table, joined as is everywhere, so Spark
+    # builds it once and reuses the exchange.
     days = F.broadcast(days)
     versions = _of_type(ops, SET_RULES).select(*PAIR, "id", "moment", "json_str", to_day("timestamp").alias("_vday"))
-    located = versions.join(days.select(F.col("day").alias("_vday"), F.col("day_idx").alias("_own_idx"), "_prev_cut"), "_vday", "left")
+    located = (
+        versions.alias("v")
+        .join(days.alias("own"), F.col("v._vday") == F.col("own.day"), "left")
+        .select("v.*", F.col("own.day_idx").alias("_own_idx"), F.col("own._prev_cut").alias("_prev_cut"))
+    )
     # Common case: the previous day's cut is below the version's moment, so
     # the version is eligible on its own day.  Otherwise (block times out of
     # order) search the day table for the first day whose cut reaches it.
@@ -163,8 +169,10 @@ def rulesets_at_day_ends(ops: DataFrame) -> DataFrame:
     )
     slow = located.where(F.col("_prev_cut") >= F.col("moment"))
     searched = (
-        slow.join(days.select(F.col("day_idx").alias("_cand"), F.col("cut").alias("_cand_cut")), F.col("_cand_cut") >= F.col("moment"))
-        .groupBy(*located.columns)
+        slow.alias("s")
+        .join(days.alias("cand"), F.col("cand.cut") >= F.col("s.moment"))
+        .select("s.*", F.col("cand.day_idx").alias("_cand"))
+        .groupBy(*slow.columns)
         .agg(F.min("_cand").alias("_from_idx"))
     )
     eligible = direct.unionByName(searched.select(*direct.columns))
@@ -179,4 +187,8 @@ def rulesets_at_day_ends(ops: DataFrame) -> DataFrame:
         rulesets_empty("json_str").alias("empty"),
         F.explode(F.sequence("_from_idx", F.coalesce(F.col("_to_idx"), last_idx))).alias("day_idx"),
     )
-    return spread.join(days.select("day", "day_idx"), "day_idx").select("day", *PAIR, "id", "moment", "empty")
+    return (
+        spread.alias("r")
+        .join(days.alias("out"), F.col("r.day_idx") == F.col("out.day_idx"))
+        .select(F.col("out.day").alias("day"), *[F.col(f"r.{c}") for c in (*PAIR, "id", "moment", "empty")])
+    )
