@@ -18,6 +18,7 @@ BLOCK_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]"
 INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 _CUT_TYPE = "decimal(38,18)"
+_EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 
 
 def as_column(value) -> Column:
@@ -49,12 +50,21 @@ def timestamp_value(value) -> Column:
     if isinstance(value, Column):
         return value
     if isinstance(value, _dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-        return F.lit(value.isoformat(sep=" ")).cast("timestamp")
+        # Aware datetimes are exact instants; naive ones are read as UTC.
+        if value.tzinfo is None:
+            value = value.replace(tzinfo=_dt.timezone.utc)
+        micros = (value - _EPOCH) // _dt.timedelta(microseconds=1)
+        return F.timestamp_micros(F.lit(micros))
     return F.lit(str(value)).cast("timestamp")
 
 
+def timestamp_from_micros(micros) -> Column:
+    """A timestamp literal from microseconds since the epoch (null for None)."""
+    if micros is None:
+        return F.lit(None).cast("timestamp")
+    return F.timestamp_micros(F.lit(int(micros)))
+
+
 def encode_moment(block_num="block_num", transaction_num="transaction_num") -> Column:
     """The logical clock: ``block_num + transaction_num / 10000`` as ``decimal(14,4)``.
 

@@ -133,8 +133,11 @@ def plan_ingest(blocks: DataFrame, stored: DataFrame | None = None, protocol_id:
     classified = classify_operations(protocol_operations(merged, protocol_id))
     rows = normalize_operations(classified)
     if stored is not None:
-        first_block = merged.agg(F.min("block_num")).scalar()
-        known = stored.where(F.col("block_num") >= first_block).select("id")
+        # Resolved now, so the bound reaches the stored log's Parquet scan.
+        first_block = blocks.agg(F.min("block_num")).first()[0]
+        if first_block is None:
+            first_block = 0
+        known = stored.where(F.col("block_num") >= F.lit(first_block)).select("id")
         rows = rows.join(known, "id", "left_anti")
     return IngestPlan(rows=rows.select(*LOG_COLUMNS), quarantine=quarantine_rows(classified), blocks=merged)
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import session
-from ledgerlens.functions.columns import leading_integer, payload_accepted
+from ledgerlens.functions.columns import leading_integer, payload_accepted, timestamp_from_micros
 from ledgerlens.operators import blocks as block_ops
 from ledgerlens.operators import health, joins, properties, relational, rules, summaries
 from ledgerlens.plans import catalog, ingest
@@ -53,14 +53,25 @@ def _current(spark: SparkSession, d: str) -> DataFrame:
     return properties.upsert_properties(_props(spark, d))
 
 
+def latest_instant(df: DataFrame, column: str):
+    """The newest value of a timestamp column, resolved now into a literal.
+
+    One small aggregate runs eagerly so that filters built on the clock are
+    plain literals that reach the Parquet scan (row-group skipping), which a
+    scalar subquery would not.
+    """
+    micros = df.agg(F.unix_micros(F.max(column))).first()[0]
+    return timestamp_from_micros(micros)
+
+
 def activity_now(ops: DataFrame):
     """The monitor's clock for activity checks: the newest stored operation's time."""
-    return ops.agg(F.max("timestamp")).scalar()
+    return latest_instant(ops, "timestamp")
 
 
 def ingestion_now(props: DataFrame):
     """The monitor's clock for ingestion-state checks: the newest property write."""
-    return props.agg(F.max("written_at")).scalar()
+    return latest_instant(props, "written_at")
 
 
 # -- log views and summaries ------------------------------------------------
@@ -339,7 +350,7 @@ def block_gap_report(spark, d):
 
 def block_lag(spark, d):
     blocks = _blocks(spark, d)
-    return block_ops.block_lag(blocks, blocks.agg(F.max("landed_at")).scalar())
+    return block_ops.block_lag(blocks, latest_instant(blocks, "landed_at"))
 
 
 def feed_disagreement(spark, d):
@@ -359,9 +370,12 @@ def quarantine_report(spark, d):
 def ingest_blocks(spark, d):
     """Ingest the landed blocks against the stored log into a fresh log folder."""
     out = session.run_dir(spark, "ingest")
+    blocks = _blocks(spark, d)
+    first_block = blocks.agg(F.min("block_num")).first()[0]
+    stored = tables.read_operations(spark, tables.table_path(d, "operations"), min_block=first_block)
     return ingest.run_ingest(
-        _blocks(spark, d),
-        _ops(spark, d),
+        blocks,
+        stored,
         f"{out}/operations",
         f"{out}/quarantine",
         _props(spark, d),

@@ -20,9 +20,8 @@ from ledgerlens.schema import (
     WATCHLIST_SCHEMA,
 )
 from ledgerlens.session import configure
+from ledgerlens.sources.sinks import BLOCK_BUCKET_WIDTH
 
-# Width of the block ranges the log is partitioned by when we write it.
-BLOCK_BUCKET_WIDTH = 100_000
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -35,7 +34,7 @@ def _read(spark: SparkSession, schema, *paths: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
-def read_operations(spark: SparkSession, *paths: str, max_moment=None) -> DataFrame:
+def read_operations(spark: SparkSession, *paths: str, max_moment=None, min_block: int | None = None) -> DataFrame:
     """The stored log from one or more locations, as the ten log columns.
 
     Locations may be the original table or folders appended by ingestion
@@ -43,17 +42,29 @@ def read_operations(spark: SparkSession, *paths: str, max_moment=None) -> DataFr
     before that moment are read: the bound is also applied to ``block_num``
     (a moment's integer part is its block), which the Parquet reader can use
     for row-group skipping and which prunes ``block_bucket`` partitions.
+    With ``min_block`` only rows of that block or later are read, pruned the
+    same way.
     """
     if not paths:
         raise ValueError("read_operations needs at least one location")
-    frames = [_read(spark, OPERATIONS_SCHEMA, p) for p in paths]
+    frames = []
+    for path in paths:
+        df = _read(spark, OPERATIONS_SCHEMA, path)
+        partitioned = "block_bucket" in df.columns
+        if max_moment is not None:
+            cut = moment_cut(max_moment)
+            if partitioned:
+                df = df.where(F.col("block_bucket") <= F.floor(cut / BLOCK_BUCKET_WIDTH))
+            df = df.where(F.col("block_num") <= F.floor(cut)).where(F.col("moment") <= cut)
+        if min_block is not None:
+            if partitioned:
+                df = df.where(F.col("block_bucket") >= F.lit(int(min_block) // BLOCK_BUCKET_WIDTH))
+            df = df.where(F.col("block_num") >= F.lit(int(min_block)))
+        frames.append(df.select(*LOG_COLUMNS))
     ops = frames[0]
     for other in frames[1:]:
         ops = ops.unionByName(other)
-    if max_moment is not None:
-        cut = moment_cut(max_moment)
-        ops = ops.where(F.col("block_num") <= F.floor(cut)).where(F.col("moment") <= cut)
-    return ops.select(*LOG_COLUMNS)
+    return ops
 
 
 def read_chain_blocks(spark: SparkSession, path: str) -> DataFrame:
