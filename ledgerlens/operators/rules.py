@@ -19,6 +19,10 @@ from ledgerlens.schema import CONFIRM_VOTE, LOG_COLUMNS, SET_RULES
 
 PAIR = ("delegator", "voter")
 
+# Largest day calendar (one row per day of the log) that is broadcast.
+MAX_BROADCAST_DAYS = 200_000
+DAY_END_SCHEMA = "day date, delegator string, voter string, id bigint, moment decimal(14,4), empty boolean"
+
 
 class _Unset:
     def __repr__(self) -> str:
@@ -142,8 +146,13 @@ def rulesets_at_day_ends(ops: DataFrame) -> DataFrame:
     """
     day = to_day("timestamp")
     per_day = ops.groupBy(day.alias("day")).agg(F.max("moment").alias("_day_max"))
-    first_day = per_day.agg(F.min("day")).scalar()
-    last_day = per_day.agg(F.max("day")).scalar()
+    # The log's span in days, resolved now: it sizes the calendar, which is
+    # broadcast only when it is checked to be small.
+    first_value, last_value = per_day.agg(F.min("day"), F.max("day")).first()
+    if first_value is None:
+        return ops.sparkSession.createDataFrame([], DAY_END_SCHEMA)
+    first_day, last_day = F.lit(first_value), F.lit(last_value)
+    span_days = (last_value - first_value).days + 1
     calendar = per_day.sparkSession.range(1).select(F.explode(F.sequence(first_day, last_day)).alias("day"))
     ordered = Window.orderBy("day")
     days = (
@@ -154,7 +163,8 @@ def rulesets_at_day_ends(ops: DataFrame) -> DataFrame:
     )
     # One broadcast of the whole day table, joined as is everywhere, so Spark
     # builds it once and reuses the exchange.
-    days = F.broadcast(days)
+    if span_days <= MAX_BROADCAST_DAYS:
+        days = F.broadcast(days)
     versions = _of_type(ops, SET_RULES).select(*PAIR, "id", "moment", "json_str", to_day("timestamp").alias("_vday"))
     located = (
         versions.alias("v")

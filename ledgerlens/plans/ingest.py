@@ -125,12 +125,26 @@ class IngestPlan:
     rows: DataFrame
     quarantine: DataFrame
     blocks: DataFrame
+    classified: DataFrame
 
 
-def plan_ingest(blocks: DataFrame, stored: DataFrame | None = None, protocol_id: str = PROTOCOL_ID, merge: bool = True) -> IngestPlan:
-    """Plan the ingestion of landed ``blocks`` against the ``stored`` log (lazy)."""
+def plan_ingest(
+    blocks: DataFrame,
+    stored: DataFrame | None = None,
+    protocol_id: str = PROTOCOL_ID,
+    merge: bool = True,
+    cache: bool = False,
+) -> IngestPlan:
+    """Plan the ingestion of landed ``blocks`` against the ``stored`` log.
+
+    With ``cache`` the classified operations are persisted, because the new
+    rows and the quarantine both read them; call ``classified.unpersist()``
+    when both are written.
+    """
     merged = merge_block_feeds(blocks) if merge else blocks
     classified = classify_operations(protocol_operations(merged, protocol_id))
+    if cache:
+        classified = classified.persist()
     rows = normalize_operations(classified)
     if stored is not None:
         # Resolved now, so the bound reaches the stored log's Parquet scan.
@@ -139,7 +153,7 @@ def plan_ingest(blocks: DataFrame, stored: DataFrame | None = None, protocol_id:
             first_block = 0
         known = stored.where(F.col("block_num") >= F.lit(first_block)).select("id")
         rows = rows.join(known, "id", "left_anti")
-    return IngestPlan(rows=rows.select(*LOG_COLUMNS), quarantine=quarantine_rows(classified), blocks=merged)
+    return IngestPlan(rows=rows.select(*LOG_COLUMNS), quarantine=quarantine_rows(classified), blocks=merged, classified=classified)
 
 
 def quarantine_report(blocks: DataFrame, protocol_id: str = PROTOCOL_ID) -> DataFrame:
@@ -178,9 +192,12 @@ def run_ingest(
 
     Returns the rows this run appended, read back from what was written.
     """
-    plan = plan_ingest(blocks, stored, protocol_id)
-    written = append_operations(plan.rows, log_path)
-    write_quarantine(plan.quarantine, quarantine_path)
+    plan = plan_ingest(blocks, stored, protocol_id, cache=True)
+    try:
+        written = append_operations(plan.rows, log_path)
+        write_quarantine(plan.quarantine, quarantine_path)
+    finally:
+        plan.classified.unpersist()
     if properties_path is not None:
         cursor = cursor_after(plan.blocks, properties).where(F.col("last_processed_block").isNotNull())
         changes = cursor.select(F.lit("last_processed_block").alias("key"), F.col("last_processed_block").cast("string").alias("value"))

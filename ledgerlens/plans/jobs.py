@@ -386,8 +386,7 @@ def ingest_blocks(spark, d):
 def compact_operations(spark, d):
     """Rewrite the log without repeats, ordered by (moment, id), as a clean table."""
     out = session.run_dir(spark, "compact")
-    clean = _ops(spark, d).dropDuplicates(["id"])
-    return sinks.write_log_table(clean, f"{out}/operations").orderBy("moment", "id")
+    return sinks.write_log_table(_ops(spark, d), f"{out}/operations", dedupe=True).orderBy("moment", "id")
 
 
 def export_snapshot(spark, d):

@@ -114,9 +114,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def write_log_table(rows: DataFrame, target: str, width: int = BLOCK_BUCKET_WIDTH) -> DataFrame:
+def write_log_table(rows: DataFrame, target: str, width: int = BLOCK_BUCKET_WIDTH, dedupe: bool = False) -> DataFrame:
     """Write a clean log table at ``target``, replacing any old one only once complete.
 
+    With ``dedupe`` stored repeats (rows equal in id, hence in moment) are
+    dropped in the same shuffle: the range partitioning on (moment, id)
+    already groups copies, so removing them adds no exchange.
     Rows are range-partitioned on (moment, id) and sorted, so files hold
     contiguous clock ranges and Parquet min/max statistics skip well on
     ``moment`` cuts; folders are partitioned by block range.  The new table
@@ -125,11 +128,12 @@ def write_log_table(rows: DataFrame, target: str, width: int = BLOCK_BUCKET_WIDT
     """
     spark = rows.sparkSession
     staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    ranged = rows.select(*LOG_COLUMNS).repartitionByRange("moment", "id")
+    if dedupe:
+        ranged = ranged.dropDuplicates(["moment", "id"])
     (
-        rows.select(*LOG_COLUMNS)
-        .repartitionByRange("moment", "id")
-        .sortWithinPartitions("moment", "id")
-        .withColumn("block_bucket", block_bucket(width))
+        ranged.withColumn("block_bucket", block_bucket(width))
+        .sortWithinPartitions("block_bucket", "moment", "id")
         .write.mode("errorifexists")
         .partitionBy("block_bucket")
         .parquet(staging)

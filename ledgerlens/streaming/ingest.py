@@ -119,9 +119,12 @@ def ingest_batch(
         if bounds is None or bounds["lo"] is None:
             return
         stored = _stored_log(spark, [*stored_paths, log_path], bounds["lo"], bounds["hi"])
-        plan = plan_ingest(batch, stored)
-        append_operations(plan.rows, log_path)
-        write_quarantine(plan.quarantine, quarantine_path)
+        plan = plan_ingest(batch, stored, cache=True)
+        try:
+            append_operations(plan.rows, log_path)
+            write_quarantine(plan.quarantine, quarantine_path)
+        finally:
+            plan.classified.unpersist()
         if numbers_path is not None and properties_path is not None:
             batch.select("block_num").distinct().write.mode("append").parquet(numbers_path)
             advance_cursor(spark, numbers_path, properties_path, start_block)
