@@ -43,13 +43,15 @@ def _json_kind(doc: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
 
 
-def classify_operations(protocol_ops: DataFrame) -> DataFrame:
+def classify_operations(protocol_ops: DataFrame, guards: list[tuple[str, str]] | None = None) -> DataFrame:
     """Decode, type and validate positioned protocol operations.
 
     Adds ``delegator``, ``voter``, ``command``, ``timestamp``,
     ``operation_type`` and ``reason`` (null for an accepted row, else the
     first of ``bad_json``, ``unrecognized``, ``account_length``,
-    ``bad_time``, ``position_range`` that applies).
+    ``bad_time``, ``position_range`` that applies).  ``guards`` lists
+    ``(command key, operation type)`` tests in order; the first key the
+    command has decides the type (default: ``COMMAND_TYPES``).
     """
     doc = F.try_parse_json(F.col("json"))
     well_formed = F.coalesce(
@@ -59,7 +61,7 @@ def classify_operations(protocol_ops: DataFrame) -> DataFrame:
         F.lit(False),
     )
     op_type = F.lit(None).cast("string")
-    for key, name in reversed(COMMAND_TYPES):
+    for key, name in reversed(guards or COMMAND_TYPES):
         op_type = F.when(F.try_variant_get(doc, f"$.command.{key}", "variant").isNotNull(), F.lit(name)).otherwise(op_type)
     delegator = F.try_variant_get(doc, "$.delegator", "string")
     voter = F.try_variant_get(doc, "$.voter", "string")
@@ -89,6 +91,12 @@ def classify_operations(protocol_ops: DataFrame) -> DataFrame:
     )
 
 
+def drop_unrecognized(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split classified operations into (typed, unrecognized) ones."""
+    typed = F.col("operation_type").isNotNull()
+    return classified.where(typed), classified.where(~typed)
+
+
 def normalize_operations(classified: DataFrame) -> DataFrame:
     """Accepted rows shaped into the ten log columns."""
     accepted = classified.where(F.col("reason").isNull())
@@ -118,6 +126,45 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
     )
 
 
+def constraint_violations() -> Column:
+    """Reasons a log-shaped row breaks the log table's constraints (empty when none).
+
+    Checked: no column null, ``transaction_id`` at most 40 characters,
+    accounts of 1 to 16 characters, a known operation type, positions
+    within 0..9999 (four digits of the id), and ``id`` and ``moment``
+    consistent with the row's position.
+    """
+    from ledgerlens.schema import OPERATION_TYPES
+
+    null_any = F.lit(False)
+    for c in LOG_COLUMNS:
+        null_any = null_any | F.col(c).isNull()
+
+    def _bad_account(c: str) -> Column:
+        return ~F.length(F.col(c)).between(1, MAX_ACCOUNT_LENGTH)
+
+    tx = F.col("transaction_num").cast("long")
+    op_num = F.col("id") % F.lit(10000)
+    checks = [
+        ("null_column", null_any),
+        ("transaction_id_length", F.length("transaction_id") > 40),
+        ("account_length", _bad_account("delegator") | _bad_account("voter")),
+        ("operation_type", ~F.col("operation_type").isin(*OPERATION_TYPES)),
+        ("position_range", (tx < 0) | (tx > MAX_POSITION)),
+        ("id_mismatch", (F.expr("id div 10000") != F.col("block_num").cast("long") * 10000 + tx) | (op_num < 0)),
+        ("moment_mismatch", F.col("moment") != encode_moment("block_num", "transaction_num")),
+    ]
+    return F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks]))
+
+
+def validate_operations(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split log-shaped rows into (valid rows, rejected rows with ``reasons``)."""
+    checked = rows.withColumn("reasons", constraint_violations())
+    valid = checked.where(F.size("reasons") == 0).drop("reasons")
+    rejected = checked.where(F.size("reasons") > 0)
+    return valid, rejected
+
+
 @dataclass
 class IngestPlan:
     """The DataFrames of one ingestion: new log rows, refused rows, merged blocks."""

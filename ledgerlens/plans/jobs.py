@@ -124,6 +124,12 @@ def duplicate_operations_audit(spark, d):
     return summaries.duplicate_operations_audit(_ops(spark, d))
 
 
+def log_constraint_violations(spark, d):
+    """Stored rows that break the log table's constraints, with every reason."""
+    _, rejected = ingest.validate_operations(_ops(spark, d))
+    return rejected.select("id", "block_num", "reasons")
+
+
 def payload_accepted_flags(spark, d):
     ops = _ops(spark, d)
     return ops.where(F.col("operation_type") == CONFIRM_VOTE).select("id", payload_accepted("json_str").alias("accepted"))

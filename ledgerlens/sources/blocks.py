@@ -18,6 +18,17 @@ PROTOCOL_KIND = "custom_json"
 PROTOCOL_ID = "delegation"
 
 
+def union_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Stack block DataFrames delivered by named feeds, stamping ``feed`` with the name."""
+    frames = [df.withColumn("feed", F.lit(name)) for name, df in feeds.items()]
+    if not frames:
+        raise ValueError("union_feeds needs at least one feed")
+    out = frames[0]
+    for other in frames[1:]:
+        out = out.unionByName(other, allowMissingColumns=True)
+    return out
+
+
 def merge_block_feeds(blocks: DataFrame, preferred_feed: str = PREFERRED_FEED) -> DataFrame:
     """One copy per ``block_num``: the preferred feed's copy, else the others'.
 

@@ -67,9 +67,18 @@ def read_operations(spark: SparkSession, *paths: str, max_moment=None, min_block
     return ops
 
 
-def read_chain_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """Landed raw blocks, one row per block per feed that delivered it."""
-    return _read(spark, CHAIN_BLOCKS_SCHEMA, path)
+def read_chain_blocks(spark: SparkSession, path: str, start_block: int | None = None, end_block: int | None = None) -> DataFrame:
+    """Landed raw blocks, one row per block per feed that delivered it.
+
+    ``start_block`` and ``end_block`` (inclusive) bound the block numbers
+    read; the bounds reach the Parquet scan.  The start block is read whole.
+    """
+    blocks = _read(spark, CHAIN_BLOCKS_SCHEMA, path)
+    if start_block is not None:
+        blocks = blocks.where(F.col("block_num") >= F.lit(int(start_block)))
+    if end_block is not None:
+        blocks = blocks.where(F.col("block_num") <= F.lit(int(end_block)))
+    return blocks
 
 
 def read_properties_log(spark: SparkSession, path: str) -> DataFrame:

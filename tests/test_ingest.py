@@ -147,3 +147,25 @@ def test_stream_equals_batch_across_restart_and_replay(spark):
     assert got == expected
     cursor = spark.read.parquet(f"{root}/props").where("key = 'last_processed_block'").agg(F.max("seq")).first()[0]
     assert cursor is not None
+
+
+def test_validate_operations_reports_every_reason(spark):
+    good = op_row(100, 2, 0, "2024-01-01 00:00:00", "ann", "bob", "set_rules", '{"rulesets":[]}')
+    long_name = op_row(100, 3, 0, "2024-01-01 00:00:00", "a" * 17, "bob", "set_rules", "{}")
+    bad_type = op_row(100, 4, 0, "2024-01-01 00:00:00", "ann", "bob", "vote", "{}")
+    wrong_moment = good[:5] + (good[5] + 1,) + good[6:]
+    wrong_id = (good[0] + 10_000,) + good[1:]
+    rows = spark.createDataFrame([good, long_name, bad_type, wrong_moment, wrong_id], OPERATIONS_SCHEMA)
+    valid, rejected = ingest.validate_operations(rows)
+    assert [r["id"] for r in valid.collect()] == [good[0]]
+    reasons = sorted(tuple(r["reasons"]) for r in rejected.collect())
+    assert reasons == [("account_length",), ("id_mismatch",), ("moment_mismatch",), ("operation_type",)]
+
+
+def test_drop_unrecognized_splits(spark):
+    from ledgerlens.sources.blocks import protocol_operations
+
+    classified = ingest.classify_operations(protocol_operations(merge_block_feeds(landed(spark))))
+    kept, dropped = ingest.drop_unrecognized(classified)
+    assert kept.count() + dropped.count() == classified.count()
+    assert dropped.where("reason = 'unrecognized'").count() == 1
