@@ -181,12 +181,14 @@ def plan_ingest(
     protocol_id: str = PROTOCOL_ID,
     merge: bool = True,
     cache: bool = False,
+    first_block: int | None = None,
 ) -> IngestPlan:
     """Plan the ingestion of landed ``blocks`` against the ``stored`` log.
 
     With ``cache`` the classified operations are persisted, because the new
     rows and the quarantine both read them; call ``classified.unpersist()``
-    when both are written.
+    when both are written.  ``first_block`` (the smallest incoming block
+    number, when the caller knows it) bounds the stored rows compared.
     """
     merged = merge_block_feeds(blocks) if merge else blocks
     classified = classify_operations(protocol_operations(merged, protocol_id))
@@ -195,7 +197,8 @@ def plan_ingest(
     rows = normalize_operations(classified)
     if stored is not None:
         # Resolved now, so the bound reaches the stored log's Parquet scan.
-        first_block = blocks.agg(F.min("block_num")).first()[0]
+        if first_block is None:
+            first_block = blocks.agg(F.min("block_num")).first()[0]
         if first_block is None:
             first_block = 0
         known = stored.where(F.col("block_num") >= F.lit(first_block)).select("id")

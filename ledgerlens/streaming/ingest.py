@@ -119,7 +119,7 @@ def ingest_batch(
         if bounds is None or bounds["lo"] is None:
             return
         stored = _stored_log(spark, [*stored_paths, log_path], bounds["lo"], bounds["hi"])
-        plan = plan_ingest(batch, stored, cache=True)
+        plan = plan_ingest(batch, stored, cache=True, first_block=bounds["lo"])
         try:
             append_operations(plan.rows, log_path)
             write_quarantine(plan.quarantine, quarantine_path)
