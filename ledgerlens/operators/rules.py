@@ -189,12 +189,16 @@ def rulesets_at_day_ends(ops: DataFrame) -> DataFrame:
     change_points = latest_per_key(eligible, [*PAIR, "_from_idx"])
     last_idx = F.datediff(last_day, first_day)
     nxt = Window.partitionBy(*PAIR).orderBy("_from_idx")
-    spans = change_points.withColumn("_to_idx", F.lead("_from_idx").over(nxt) - 1)
+    # The payload is parsed once per change point, before the rows are
+    # spread over the days.
+    spans = change_points.withColumn("_to_idx", F.lead("_from_idx").over(nxt) - 1).withColumn(
+        "empty", rulesets_empty("json_str")
+    )
     spread = spans.select(
         *PAIR,
         "id",
         "moment",
-        rulesets_empty("json_str").alias("empty"),
+        "empty",
         F.explode(F.sequence("_from_idx", F.coalesce(F.col("_to_idx"), last_idx))).alias("day_idx"),
     )
     return (
