@@ -206,3 +206,29 @@ def rulesets_at_day_ends(ops: DataFrame) -> DataFrame:
         .join(days.alias("out"), F.col("r.day_idx") == F.col("out.day_idx"))
         .select(F.col("out.day").alias("day"), *[F.col(f"r.{c}") for c in (*PAIR, "id", "moment", "empty")])
     )
+
+
+def rulesets_changed_between(ops: DataFrame, since, until) -> DataFrame:
+    """Pairs whose rules in force at ``until`` differ from those at ``since``.
+
+    One aggregation over the ``set_rules`` rows up to ``until``: per pair,
+    the newest (moment, id) at or before each cut (a struct maximum, so the
+    partial aggregate keeps one row per pair per map task).  Output
+    ``delegator, voter, before_id, before_moment, after_id, after_moment``;
+    the ``before_`` columns are null for pairs that had no rules at ``since``.
+    """
+    first, last = moment_cut(since), moment_cut(until)
+    rules = _of_type(ops, SET_RULES).where(F.col("moment") <= last)
+    version = F.struct("moment", "id")
+    per_pair = rules.groupBy(*PAIR).agg(
+        F.max(F.when(F.col("moment") <= first, version)).alias("_before"),
+        F.max(version).alias("_after"),
+    )
+    changed = per_pair.where(F.col("_before").isNull() | (F.col("_before.id") != F.col("_after.id")))
+    return changed.select(
+        *PAIR,
+        F.col("_before.id").alias("before_id"),
+        F.col("_before.moment").alias("before_moment"),
+        F.col("_after.id").alias("after_id"),
+        F.col("_after.moment").alias("after_moment"),
+    )

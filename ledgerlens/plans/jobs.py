@@ -34,6 +34,7 @@ from ledgerlens.sources import sinks, tables
 DEFAULT_MOMENT = Decimal("80000000")
 DEFAULT_DELEGATOR = "halbrisator-york"
 DEFAULT_VOTER = "ertnornu"
+CHANGE_SINCE = Decimal("78000000")
 SNAPSHOT_LABEL = "snapshot"
 
 
@@ -169,6 +170,11 @@ def ruleset_versions(spark, d):
     return rules.ruleset_versions(_ops(spark, d), DEFAULT_MOMENT)
 
 
+def rulesets_changed_between(spark, d):
+    """Pairs whose rules changed between ``CHANGE_SINCE`` and ``DEFAULT_MOMENT``."""
+    return rules.rulesets_changed_between(_ops(spark, d), CHANGE_SINCE, DEFAULT_MOMENT)
+
+
 def current_empty_rulesets(spark, d):
     return rules.current_empty_rulesets(_ops(spark, d))
 
