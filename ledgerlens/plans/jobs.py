@@ -374,7 +374,11 @@ def late_blocks(spark, d):
 
 
 def quarantine_report(spark, d):
-    return ingest.quarantine_report(_blocks(spark, d))
+    """Refused protocol operations, written with their raw JSON to a quarantine folder."""
+    out = session.run_dir(spark, "quarantine")
+    refused = ingest.plan_ingest(_blocks(spark, d)).quarantine
+    written = sinks.write_quarantine(refused, f"{out}/quarantine")
+    return written.select("block_num", "transaction_num", "operation_num", "reason")
 
 
 # -- jobs that write ---------------------------------------------------------------
