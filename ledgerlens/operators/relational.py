@@ -129,9 +129,14 @@ def filter_in(df: DataFrame, column: str, values: Iterable) -> DataFrame:
 
 
 def filter_pattern(df: DataFrame, column: str, pattern: str, ignore_case: bool = False) -> DataFrame:
-    """Rows whose text ``column`` matches a ``%``/``_`` wildcard pattern as a whole."""
+    """Rows whose text ``column`` matches a ``%``/``_`` wildcard pattern as a whole.
+
+    Only ``%`` and ``_`` are special; every other character, a backslash
+    included, matches itself.
+    """
     col = F.col(column)
-    return df.where(col.ilike(pattern) if ignore_case else col.like(pattern))
+    literal_backslashes = pattern.replace("\\", "\\\\")
+    return df.where(col.ilike(literal_backslashes) if ignore_case else col.like(literal_backslashes))
 
 
 def filter_null(df: DataFrame, column: str, is_null: bool = True) -> DataFrame:

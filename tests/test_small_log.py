@@ -123,3 +123,10 @@ def test_account_operations_normalizes_names(spark):
     watch = spark.createDataFrame([(" ANN ", None), ("ann", None), ("zed", None)], "account string, label string")
     got = row_index(ids(joins.account_operations(ops, watch)))
     assert got == [1, 2, 3, 4, 5, 6, 7, 8]
+
+
+def test_pattern_treats_backslash_literally(spark):
+    df = spark.createDataFrame([("a\\b",), ("ab",), ("A\\B",)], "voter string")
+    assert [r[0] for r in relational.filter_pattern(df, "voter", "a\\%").collect()] == ["a\\b"]
+    assert sorted(r[0] for r in relational.filter_pattern(df, "voter", "a\\_", ignore_case=True).collect()) == ["A\\B", "a\\b"]
+    assert [r[0] for r in relational.filter_pattern(df, "voter", "a_").collect()] == ["ab"]
