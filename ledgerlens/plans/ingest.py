@@ -249,7 +249,9 @@ def run_ingest(
     finally:
         plan.classified.unpersist()
     if properties_path is not None:
-        cursor = cursor_after(plan.blocks, properties).where(F.col("last_processed_block").isNotNull())
+        # The merge keeps every block number, so the raw landed blocks give
+        # the same run without re-running the merge.
+        cursor = cursor_after(blocks, properties).where(F.col("last_processed_block").isNotNull())
         changes = cursor.select(F.lit("last_processed_block").alias("key"), F.col("last_processed_block").cast("string").alias("value"))
         append_properties(changes, properties, properties_path)
     return written

@@ -31,13 +31,19 @@ def _run_folder(path: str) -> str:
 def append_operations(rows: DataFrame, path: str, width: int = BLOCK_BUCKET_WIDTH) -> DataFrame:
     """Append log rows under ``path`` as one committed run folder, partitioned by block range.
 
-    Readers of ``path`` see every run; a failed run leaves no committed
-    files.  Returns the rows of this run.
+    Rows are range-partitioned on ``block_num`` and sorted by clock inside
+    each file, so a run writes few files per block range and Parquet
+    statistics on ``moment`` stay tight.  Readers of ``path`` see every run;
+    a failed run leaves no committed files.  Returns the rows of this run.
     """
     target = _run_folder(path)
     (
         rows.select(*LOG_COLUMNS)
+        # Contiguous block ranges per task: each task writes into one or two
+        # block-range folders instead of one file in every folder it touches.
+        .repartitionByRange("block_num")
         .withColumn("block_bucket", block_bucket(width))
+        .sortWithinPartitions("block_bucket", "moment", "id")
         .write.mode("errorifexists")
         .partitionBy("block_bucket")
         .parquet(target)
