@@ -30,6 +30,8 @@ from ledgerlens.plans import catalog, ingest
 from ledgerlens.schema import CONFIRM_VOTE, LOG_COLUMNS, SET_RULES
 from ledgerlens.sources import blocks as block_sources
 from ledgerlens.sources import sinks, tables
+from ledgerlens.streaming import ingest as stream_ingest_ops
+from ledgerlens.streaming import views
 
 DEFAULT_MOMENT = Decimal("80000000")
 DEFAULT_DELEGATOR = "halbrisator-york"
@@ -444,8 +446,6 @@ def _await(query) -> None:
 
 def stream_ingest(spark, d):
     """Ingest the landed block files as a stream into a fresh log folder."""
-    from ledgerlens.streaming import ingest as stream_ingest_ops
-
     out = session.run_dir(spark, "stream-ingest")
     blocks = stream_ingest_ops.landed_blocks_stream(spark, d, "chain_blocks.parquet")
     query = stream_ingest_ops.start_ingest_stream(
@@ -462,9 +462,6 @@ def stream_ingest(spark, d):
 
 def stream_dedup_replayed_blocks(spark, d):
     """Stream the stored log and pass every operation once."""
-    from ledgerlens.streaming import ingest as stream_ingest_ops
-    from ledgerlens.streaming import views
-
     out = session.run_dir(spark, "stream-dedup")
     query = views.start_dedup_stream(views.log_stream(spark, d, "operations.parquet"), f"{out}/operations", f"{out}/checkpoint")
     _await(query)
@@ -473,34 +470,22 @@ def stream_dedup_replayed_blocks(spark, d):
 
 def stream_latest_state(spark, d):
     """Stream the stored log and keep each pair's rules and each delegator's last confirmation."""
-    from ledgerlens.streaming import views
-
     out = session.run_dir(spark, "stream-latest")
     query = views.start_latest_state_stream(views.log_stream(spark, d, "operations.parquet"), f"{out}/state", f"{out}/checkpoint")
     _await(query)
-    schema = "kind string, delegator string, voter string, id bigint, moment decimal(14,4), voter_of_row string"
-    from pyspark.sql.types import _parse_datatype_string
-
-    return views.read_changelog(spark, f"{out}/state", views.LATEST_STATE_KEYS, _parse_datatype_string(schema))
+    return views.read_changelog(spark, f"{out}/state", views.LATEST_STATE_KEYS, views.LATEST_STATE_SCHEMA)
 
 
 def stream_daily_counts(spark, d):
     """Stream the stored log and keep the per-day counts."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    from ledgerlens.streaming import views
-
     out = session.run_dir(spark, "stream-daily")
     query = views.start_daily_counts_stream(views.log_stream(spark, d, "operations.parquet"), f"{out}/counts", f"{out}/checkpoint")
     _await(query)
-    return views.read_changelog(spark, f"{out}/counts", ["date"], _parse_datatype_string("count bigint, date timestamp"))
+    return views.read_changelog(spark, f"{out}/counts", ["date"], views.DAILY_COUNTS_SCHEMA)
 
 
 def stream_progress_cursor(spark, d):
     """Stream the landed blocks and publish the gap-free cursor from the first landed block."""
-    from ledgerlens.streaming import ingest as stream_ingest_ops
-    from ledgerlens.streaming import views
-
     out = session.run_dir(spark, "stream-cursor")
     first = _blocks(spark, d).agg(F.min("block_num")).first()[0]
     blocks = stream_ingest_ops.landed_blocks_stream(spark, d, "chain_blocks.parquet")

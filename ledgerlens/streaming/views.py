@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.schema import CONFIRM_VOTE, LOG_COLUMNS, OPERATIONS_SCHEMA, SET_RULES
 from ledgerlens.session import configure
 from ledgerlens.sources.sinks import BLOCK_BUCKET_WIDTH, append_operations
-from ledgerlens.streaming.ingest import path_exists
+from ledgerlens.streaming.ingest import advance_cursor, path_exists, pinned_start_block
 
 
 def log_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -80,7 +80,12 @@ def _changelog_writer(path: str):
 
 
 def read_changelog(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
-    """Current rows of a change-log folder: per key, the row of the highest batch."""
+    """Current rows of a change-log folder: per key, the row of the highest batch.
+
+    ``schema`` (a StructType or DDL text) names the columns returned.
+    """
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     log = spark.read.parquet(path)
@@ -92,6 +97,8 @@ def read_changelog(spark: SparkSession, path: str, keys: list[str], schema) -> D
 # -- latest state ---------------------------------------------------------------
 
 LATEST_STATE_KEYS = ["kind", "delegator", "voter"]
+LATEST_STATE_SCHEMA = "kind string, delegator string, voter string, id bigint, moment decimal(14,4), voter_of_row string"
+DAILY_COUNTS_SCHEMA = "count bigint, date timestamp"
 
 
 def latest_state_updates(ops_stream: DataFrame) -> DataFrame:
@@ -158,8 +165,6 @@ def start_progress_stream(
     block and only ever moves forward.  Run it on the files an ingestion
     stream has committed so it never runs ahead of the log.
     """
-    from ledgerlens.streaming.ingest import advance_cursor, pinned_start_block
-
     spark = blocks_stream.sparkSession
     start = pinned_start_block(spark, checkpoint, start_block)
     numbers_path = f"{checkpoint.rstrip('/')}_landed_numbers"
@@ -167,10 +172,7 @@ def start_progress_stream(
     def _each(batch: DataFrame, _batch_id: int) -> None:
         nums = batch.select("block_num").where(F.col("block_num").isNotNull()).distinct()
         nums.write.mode("append").parquet(numbers_path)
-        if start is None:
-            advance_cursor(spark, numbers_path, properties_path, None)
-        else:
-            advance_cursor(spark, numbers_path, properties_path, start)
+        advance_cursor(spark, numbers_path, properties_path, start)
 
     writer = blocks_stream.writeStream.foreachBatch(_each).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()

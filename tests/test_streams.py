@@ -7,8 +7,6 @@ import os
 import shutil
 import tempfile
 
-from pyspark.sql.types import _parse_datatype_string
-
 from ledgerlens.operators import rules, summaries
 from ledgerlens.schema import OPERATIONS_SCHEMA
 from ledgerlens.streaming import ingest as stream_ingest
@@ -53,8 +51,7 @@ def test_dedup_stream_passes_each_operation_once(spark):
 
 def test_latest_state_stream_equals_batch_views(spark):
     root = _run_rounds(spark, ROUNDS, lambda s, r: views.start_latest_state_stream(s, f"{r}/state", f"{r}/checkpoint"))
-    schema = _parse_datatype_string("kind string, delegator string, voter string, id bigint, moment decimal(14,4), voter_of_row string")
-    state = views.read_changelog(spark, f"{root}/state", views.LATEST_STATE_KEYS, schema)
+    state = views.read_changelog(spark, f"{root}/state", views.LATEST_STATE_KEYS, views.LATEST_STATE_SCHEMA)
     got = sorted((r["kind"], r["delegator"], r["voter"], r["id"]) for r in state.collect())
     ops = spark.createDataFrame(SMALL_LOG, OPERATIONS_SCHEMA)
     expected = sorted(
@@ -66,7 +63,7 @@ def test_latest_state_stream_equals_batch_views(spark):
 
 def test_daily_counts_stream_counts_repeats_and_late_rows(spark):
     root = _run_rounds(spark, ROUNDS, lambda s, r: views.start_daily_counts_stream(s, f"{r}/counts", f"{r}/checkpoint"))
-    counts = views.read_changelog(spark, f"{root}/counts", ["date"], _parse_datatype_string("count bigint, date timestamp"))
+    counts = views.read_changelog(spark, f"{root}/counts", ["date"], views.DAILY_COUNTS_SCHEMA)
     got = sorted((r["date"], r["count"]) for r in counts.collect())
     stored = [row for files in ROUNDS for rows in files for row in rows]
     expected = sorted(
