@@ -122,24 +122,23 @@ def asof_attach(
     local = both.withColumn("_local", F.last("_ver", ignorenulls=True).over(running))
     probed = local.where(F.col("_kind") == 1).select(*kcols, bucket, "_probe", "_local")
 
-    best_per_bucket = (
-        both.where(F.col("_kind") == 0)
-        .groupBy(*kcols, bucket)
-        .agg(F.max_by("_ver", F.struct("_m", "_vid")).alias("_best"))
-    )
-    probe_buckets = probed.select(*kcols, bucket).distinct().withColumn(
-        "_best", F.lit(None).cast(tagged_versions.schema["_ver"].dataType)
+    # One row per (key, bucket): the bucket's newest version and whether it
+    # holds probes.  Spark aggregates this map-side straight from the scan
+    # (the window is not needed for it), so only one row per key and bucket
+    # per task is shuffled.
+    summary = local.groupBy(*kcols, bucket).agg(
+        F.max(F.when(F.col("_kind") == 0, F.struct("_m", "_vid", "_ver"))).alias("_top"),
+        F.max("_kind").alias("_has_probe"),
     )
     earlier = Window.partitionBy(*kcols).orderBy(bucket).rangeBetween(Window.unboundedPreceding, -1)
     carried = (
-        best_per_bucket.unionByName(probe_buckets)
-        .withColumn("_carry", F.last("_best", ignorenulls=True).over(earlier))
-        .groupBy(*kcols, bucket)
-        .agg(F.first("_carry").alias("_carry"))
+        summary.withColumn("_carry", F.last(F.col("_top._ver"), ignorenulls=True).over(earlier))
+        .where(F.col("_has_probe") == 1)
+        .select(*kcols, bucket, "_carry")
     )
-    cond = [probed[c].eqNullSafe(carried[c]) for c in [*kcols, bucket]]
-    joined = probed.join(carried, on=cond, how="left").select(
-        probed["_probe"], F.coalesce(probed["_local"], carried["_carry"]).alias("_v")
+    cond = [F.col(f"p.{c}").eqNullSafe(F.col(f"c.{c}")) for c in [*kcols, bucket]]
+    joined = probed.alias("p").join(carried.alias("c"), on=cond, how="left").select(
+        F.col("p._probe").alias("_probe"), F.coalesce(F.col("p._local"), F.col("c._carry")).alias("_v")
     )
     return joined.select(
         *[F.col(f"_probe.{c}").alias(c) for c in probe_cols],
