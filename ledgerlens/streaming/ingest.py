@@ -122,7 +122,16 @@ def ingest_batch(
         plan = plan_ingest(batch, stored, cache=True, first_block=bounds["lo"])
         try:
             append_operations(plan.rows, log_path)
-            write_quarantine(plan.quarantine, quarantine_path)
+            refused = plan.quarantine
+            if path_exists(spark, quarantine_path):
+                # A replayed micro-batch does not refuse the same operation twice.
+                seen = (
+                    spark.read.parquet(quarantine_path)
+                    .where(F.col("block_num").between(bounds["lo"], bounds["hi"]))
+                    .select("block_num", "transaction_num", "operation_num")
+                )
+                refused = refused.join(seen, ["block_num", "transaction_num", "operation_num"], "left_anti")
+            write_quarantine(refused, quarantine_path)
         finally:
             plan.classified.unpersist()
         if numbers_path is not None and properties_path is not None:
