@@ -11,6 +11,7 @@ from ledgerlens.operators import blocks, health, properties
 from tests.builders import op_row, props_log
 from ledgerlens.schema import OPERATIONS_SCHEMA
 
+# Logs, payloads and property values below are made up for the tests.
 NOW = dt.datetime(2024, 1, 5)
 
 

@@ -13,7 +13,7 @@ from ledgerlens.sources.blocks import extract_operations, merge_block_feeds
 from ledgerlens.streaming import ingest as stream_ingest
 from tests.builders import block, blocks_df, custom_json, op_row, props_log
 
-# Every account name and payload below is made up for the test.
+# Every account name, block and payload below is made up for the test.
 RULES = {"rulesets": []}
 ORDER = {"permlink": "p", "weight": 100}
 CONFIRM = {"order_ref": "x", "accepted": True}
