@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import rulesets_empty
-from ledgerlens.operators.timeline import DEFAULT_BUCKET_WIDTH, asof_attach
+from ledgerlens.operators.timeline import DEFAULT_BUCKET_WIDTH, TARGET_RANGE_ROWS, asof_attach
 from ledgerlens.schema import LOG_COLUMNS, SEND_VOTEORDER, SET_RULES
 
 # Largest account list we broadcast; beyond it the join shuffles both sides.
@@ -20,7 +20,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
-def asof_join_rulesets(probes: DataFrame, ops: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def asof_join_rulesets(
+    probes: DataFrame, ops: DataFrame, width: int = DEFAULT_BUCKET_WIDTH, target_rows: int = TARGET_RANGE_ROWS
+) -> DataFrame:
     """Attach to each probe the rules its (delegator, voter) pair had at the probe's moment.
 
     Left, backward and inclusive: the ``set_rules`` row of the same pair with
@@ -29,14 +31,16 @@ def asof_join_rulesets(probes: DataFrame, ops: DataFrame, width: int = DEFAULT_B
     ``ruleset_moment`` and ``ruleset_json`` (nulls when no rules existed).
     """
     versions = ops.where(F.col("operation_type") == SET_RULES).select("delegator", "voter", "id", "moment", "json_str")
-    attached = asof_attach(probes, versions, ["delegator", "voter"], ("id", "moment", "json_str"), "ruleset_", width)
+    attached = asof_attach(
+        probes, versions, ["delegator", "voter"], ("id", "moment", "json_str"), "ruleset_", width, target_rows
+    )
     return attached.withColumnRenamed("ruleset_json_str", "ruleset_json")
 
 
-def voteorder_rules(ops: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def voteorder_rules(ops: DataFrame, width: int = DEFAULT_BUCKET_WIDTH, target_rows: int = TARGET_RANGE_ROWS) -> DataFrame:
     """Every stored ``send_voteorder`` row with the rules in force for its pair."""
     probes = ops.where(F.col("operation_type") == SEND_VOTEORDER).select(*LOG_COLUMNS)
-    return asof_join_rulesets(probes, ops, width)
+    return asof_join_rulesets(probes, ops, width, target_rows)
 
 
 def voteorders_without_rules(ops: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:

@@ -37,6 +37,55 @@ def moment_bucket(moment: str | Column = "moment", width: int = DEFAULT_BUCKET_W
     return F.floor(col / F.lit(width)).cast("long")
 
 
+# A key is hot when it holds at least this share of the rows; there can be at
+# most 1 / HOT_SHARE such keys, which bounds the table of hot keys broadcast.
+HOT_SHARE = 0.001
+# Rows aimed at per (hot key, range) when a hot key's ranges are narrowed.
+TARGET_RANGE_ROWS = 2_000_000
+
+
+def with_ranges(
+    df: DataFrame,
+    keys: Sequence[str],
+    moment: str = "moment",
+    width: int = DEFAULT_BUCKET_WIDTH,
+    name: str = "_bucket",
+    hot_share: float = HOT_SHARE,
+    target_rows: int = TARGET_RANGE_ROWS,
+) -> DataFrame:
+    """Add ``name``: the history range of each row within its key.
+
+    Ranges are ``width`` moment units wide, except for hot keys (holding at
+    least ``hot_share`` of all rows), whose ranges are narrowed so that each
+    holds about ``target_rows`` rows at the key's average density.  Finding
+    hot keys is one aggregation (partial per task); the hot-key table has at
+    most ``1 / hot_share`` rows by construction and is broadcast, so the log
+    itself is not shuffled for it.
+    """
+    col = F.col(moment)
+    per_key = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(col).alias("_lo"), F.max(col).alias("_hi")
+    )
+    total = per_key.agg(F.sum("_rows")).scalar()
+    span = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0)
+    hot = per_key.where(F.col("_rows").cast("double") >= total.cast("double") * F.lit(hot_share)).select(
+        *[F.col(k).alias(f"_hot_{k}") for k in keys],
+        F.least(F.lit(float(width)), span * F.lit(float(target_rows)) / F.col("_rows").cast("double")).alias("_width"),
+    )
+    if not keys:
+        # A single series is one key: its width is a scalar.
+        width_col = F.coalesce(hot.agg(F.min("_width")).scalar(), F.lit(float(width)))
+        return df.withColumn(name, F.floor(col.cast("double") / width_col).cast("long"))
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_hot_{k}"))
+    joined = df.join(F.broadcast(hot), cond, "left")
+    width_col = F.coalesce(F.col("_width"), F.lit(float(width)))
+    return joined.withColumn(name, F.floor(col.cast("double") / width_col).cast("long")).drop(
+        "_width", *[f"_hot_{k}" for k in keys]
+    )
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("moment", "id")) -> DataFrame:
     """Newest row per key: largest ``moment``, ties to the largest ``id``."""
     window = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
@@ -48,6 +97,7 @@ def number_newest_first(
     keys: Sequence[str],
     name: str = "n",
     width: int = DEFAULT_BUCKET_WIDTH,
+    target_rows: int = TARGET_RANGE_ROWS,
 ) -> DataFrame:
     """Add ``name``: 1 for each key's newest row by (moment, id), 2 for the next...
 
@@ -57,7 +107,7 @@ def number_newest_first(
     buckets, which comes from a per-bucket count table.
     """
     bucket = "_bucket"
-    staged = df.withColumn(bucket, moment_bucket("moment", width))
+    staged = with_ranges(df, keys, "moment", width, bucket, target_rows=target_rows)
     counts = staged.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_rows"))
     newer = Window.partitionBy(*keys).orderBy(F.col(bucket).desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -78,6 +128,7 @@ def asof_attach(
     version_cols: Sequence[str] = ("id", "moment", "json_str"),
     prefix: str = "version_",
     width: int = DEFAULT_BUCKET_WIDTH,
+    target_rows: int = TARGET_RANGE_ROWS,
 ) -> DataFrame:
     """Left, backward, inclusive as-of join on ``moment`` within ``keys``.
 
@@ -113,7 +164,7 @@ def asof_attach(
         vstruct.alias("_ver"),
     )
     kcols = [f"_k_{k}" for k in keys]
-    both = tagged_probes.unionByName(tagged_versions).withColumn(bucket, moment_bucket("_m", width))
+    both = with_ranges(tagged_probes.unionByName(tagged_versions), kcols, "_m", width, bucket, target_rows=target_rows)
     running = (
         Window.partitionBy(*kcols, bucket)
         .orderBy("_m", "_kind", "_vid")

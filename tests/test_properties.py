@@ -54,8 +54,8 @@ def build(spark, specs):
 
 
 @SETTINGS
-@given(st.lists(op_strategy, max_size=25), st.sampled_from([1, 3, 1000]))
-def test_asof_matches_brute_force(spark, specs, width):
+@given(st.lists(op_strategy, max_size=25), st.sampled_from([1, 3, 1000]), st.sampled_from([2, 5, 2_000_000]))
+def test_asof_matches_brute_force(spark, specs, width, target):
     rows, ops = build(spark, specs)
     versions = [r for r in rows if r[8] == "set_rules"]
     expected = []
@@ -63,16 +63,16 @@ def test_asof_matches_brute_force(spark, specs, width):
         cands = [v for v in versions if (v[7], v[6]) == (p[7], p[6]) and v[5] <= p[5]]
         best = max(cands, key=lambda v: (v[5], v[0]), default=None)
         expected.append((p[0], best[0] if best else None))
-    got = [(r["id"], r["ruleset_id"]) for r in joins.voteorder_rules(ops, width=width).collect()]
+    got = [(r["id"], r["ruleset_id"]) for r in joins.voteorder_rules(ops, width=width, target_rows=target).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
 @SETTINGS
-@given(st.lists(op_strategy, max_size=25), st.sampled_from([1, 3, 1000]))
-def test_version_numbers_match_brute_force(spark, specs, width):
+@given(st.lists(op_strategy, max_size=25), st.sampled_from([1, 3, 1000]), st.sampled_from([2, 5, 2_000_000]))
+def test_version_numbers_match_brute_force(spark, specs, width, target):
     rows, ops = build(spark, specs)
     versions = ops.where("operation_type = 'set_rules'")
-    got = sorted((r["delegator"], r["voter"], r["id"], r["n"]) for r in number_newest_first(versions, ["delegator", "voter"], width=width).collect())
+    got = sorted((r["delegator"], r["voter"], r["id"], r["n"]) for r in number_newest_first(versions, ["delegator", "voter"], width=width, target_rows=target).collect())
     expected = []
     for pair in {(r[7], r[6]) for r in rows if r[8] == "set_rules"}:
         hist = sorted((r for r in rows if r[8] == "set_rules" and (r[7], r[6]) == pair), key=lambda r: (r[5], r[0]), reverse=True)
@@ -139,3 +139,18 @@ def test_buffering_runs_match_brute_force(spark, values, width):
     assert got == runs
     positions = sorted((r["seq"], r["idx"]) for r in index_in_order(log, "seq", "idx", width).collect())
     assert positions == [(seq, i) for i, (seq, *_rest) in enumerate(rows)]
+
+
+def test_hot_keys_get_narrower_ranges(spark):
+    from ledgerlens.operators.timeline import with_ranges
+
+    # One hot key with 200 rows over moments 0..199, one cold key with 2 rows.
+    rows = [("hot", Decimal(i)) for i in range(200)] + [("cold", Decimal(0)), ("cold", Decimal(150))]
+    df = spark.createDataFrame(rows, "k string, moment decimal(14,4)")
+    ranged = with_ranges(df, ["k"], width=1000, target_rows=20, hot_share=0.5)
+    from pyspark.sql import functions as F
+
+    counted = ranged.groupBy("k").agg(F.count_distinct("_bucket").alias("n"))
+    buckets = {r["k"]: r["n"] for r in counted.collect()}
+    assert buckets["cold"] == 1
+    assert 8 <= buckets["hot"] <= 12
