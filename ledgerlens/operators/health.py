@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import leading_integer, payload_accepted, timestamp_value, to_day
-from ledgerlens.operators.properties import json_string_array, parse_instant, typed_properties
+from ledgerlens.functions.columns import payload_accepted, timestamp_value, to_day
+from ledgerlens.operators.properties import typed_properties
 from ledgerlens.operators.relational import recent_operations
 from ledgerlens.schema import CONFIRM_VOTE, SEND_VOTEORDER
 

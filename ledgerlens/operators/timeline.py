@@ -31,12 +31,6 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_WIDTH = 200_000
 
 
-def moment_bucket(moment: str | Column = "moment", width: int = DEFAULT_BUCKET_WIDTH) -> Column:
-    """The history range a moment falls in: ``floor(moment / width)``."""
-    col = F.col(moment) if isinstance(moment, str) else moment
-    return F.floor(col / F.lit(width)).cast("long")
-
-
 # A key is hot when it holds at least this share of the rows; there can be at
 # most 1 / HOT_SHARE such keys, which bounds the table of hot keys broadcast.
 HOT_SHARE = 0.001
@@ -115,9 +109,12 @@ def number_newest_first(
     )
     local = Window.partitionBy(*keys, bucket).orderBy(F.col("moment").desc(), F.col("id").desc())
     numbered = staged.withColumn("_local", F.row_number().over(local))
-    joined = numbered.join(offsets, on=[*keys, bucket], how="inner")
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
-        bucket, "_local", "_offset"
+    # Null-safe key match, so rows with a null key are numbered too.
+    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}")) for c in [*keys, bucket]]
+    joined = numbered.alias("r").join(offsets.alias("o"), on=cond, how="inner")
+    return joined.select(
+        *[F.col(f"r.{c}") for c in df.columns],
+        (F.col("o._offset") + F.col("r._local")).cast("long").alias(name),
     )
 
 

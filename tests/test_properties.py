@@ -154,3 +154,10 @@ def test_hot_keys_get_narrower_ranges(spark):
     buckets = {r["k"]: r["n"] for r in counted.collect()}
     assert buckets["cold"] == 1
     assert 8 <= buckets["hot"] <= 12
+
+
+def test_numbering_keeps_null_keys(spark):
+    rows = [(None, Decimal(1), 1), (None, Decimal(2), 2), ("k", Decimal(1), 3)]
+    df = spark.createDataFrame(rows, "k string, moment decimal(14,4), id bigint")
+    got = sorted((r["id"], r["n"]) for r in number_newest_first(df, ["k"], width=1).collect())
+    assert got == [(1, 2), (2, 1), (3, 1)]
