@@ -194,16 +194,19 @@ def asof_attach(
     )
 
 
-def index_in_order(df: DataFrame, order_col: str, name: str = "idx", width: int = 1_000_000) -> DataFrame:
+def index_in_order(
+    df: DataFrame, order_col: str, name: str = "idx", width: int = 1_000_000, target_rows: int = TARGET_RANGE_ROWS
+) -> DataFrame:
     """Add ``name``: the 0-based position of each row in one series ordered by ``order_col``.
 
     ``order_col`` must be unique and numeric.  The series is cut into ranges
-    of ``width``; rows are numbered inside their range and offset by the row
+    of at most ``width`` (narrower when that would hold more than about
+    ``target_rows`` rows); rows are numbered inside their range and offset by the row
     count of all earlier ranges (a window over one row per range), so the
     whole series never passes through one task.
     """
     bucket = "_bucket"
-    staged = df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(width)).cast("long"))
+    staged = with_ranges(df, [], order_col, width, bucket, target_rows=target_rows)
     counts = staged.groupBy(bucket).agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(bucket, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
