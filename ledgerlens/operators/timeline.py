@@ -101,20 +101,29 @@ def number_newest_first(
     buckets, which comes from a per-bucket count table.
     """
     bucket = "_bucket"
-    staged = with_ranges(df, keys, "moment", width, bucket, target_rows=target_rows)
-    counts = staged.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_rows"))
+    # Copies (rows equal in every column) are collapsed map-side into one row
+    # with a count before any shuffle, numbered as a block, then restored.
+    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    staged = with_ranges(grouped, keys, "moment", width, bucket, target_rows=target_rows)
+    counts = staged.groupBy(*keys, bucket).agg(F.sum("_copies").alias("_rows"))
     newer = Window.partitionBy(*keys).orderBy(F.col(bucket).desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *keys, bucket, F.coalesce(F.sum("_rows").over(newer), F.lit(0)).alias("_offset")
     )
-    local = Window.partitionBy(*keys, bucket).orderBy(F.col("moment").desc(), F.col("id").desc())
-    numbered = staged.withColumn("_local", F.row_number().over(local))
+    local = (
+        Window.partitionBy(*keys, bucket)
+        .orderBy(F.col("moment").desc(), F.col("id").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    numbered = staged.withColumn("_upto", F.sum("_copies").over(local))
     # Null-safe key match, so rows with a null key are numbered too.
     cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}")) for c in [*keys, bucket]]
     joined = numbered.alias("r").join(offsets.alias("o"), on=cond, how="inner")
+    last = F.col("o._offset") + F.col("r._upto")
+    first = last - F.col("r._copies") + 1
     return joined.select(
         *[F.col(f"r.{c}") for c in df.columns],
-        (F.col("o._offset") + F.col("r._local")).cast("long").alias(name),
+        F.explode(F.sequence(first.cast("long"), last.cast("long"))).alias(name),
     )
 
 
@@ -143,6 +152,11 @@ def asof_attach(
     """
     bucket = "_bucket"
     probe_cols = probes.columns
+    # Copies of a probe (rows equal in every column) share one answer: they
+    # are collapsed map-side before any shuffle and restored at the end.
+    # Repeated versions are dropped the same way.
+    probes = probes.groupBy(*probe_cols).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = versions.dropDuplicates([*keys, "moment", "id"])
     vstruct = F.struct(*[F.col(c).alias(c) for c in version_cols])
     tagged_probes = probes.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys],
@@ -151,6 +165,7 @@ def asof_attach(
         F.lit(None).cast("long").alias("_vid"),
         F.struct(*[F.col(c) for c in probe_cols]).alias("_probe"),
         F.lit(None).cast(versions.select(vstruct.alias("v")).schema["v"].dataType).alias("_ver"),
+        F.col("_copies"),
     )
     tagged_versions = versions.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys],
@@ -159,6 +174,7 @@ def asof_attach(
         F.col("id").alias("_vid"),
         F.lit(None).cast(tagged_probes.schema["_probe"].dataType).alias("_probe"),
         vstruct.alias("_ver"),
+        F.lit(0).cast("long").alias("_copies"),
     )
     kcols = [f"_k_{k}" for k in keys]
     both = with_ranges(tagged_probes.unionByName(tagged_versions), kcols, "_m", width, bucket, target_rows=target_rows)
@@ -168,7 +184,7 @@ def asof_attach(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = both.withColumn("_local", F.last("_ver", ignorenulls=True).over(running))
-    probed = local.where(F.col("_kind") == 1).select(*kcols, bucket, "_probe", "_local")
+    probed = local.where(F.col("_kind") == 1).select(*kcols, bucket, "_probe", "_local", "_copies")
 
     # One row per (key, bucket): the bucket's newest version and whether it
     # holds probes.  Spark aggregates this map-side straight from the scan
@@ -186,7 +202,9 @@ def asof_attach(
     )
     cond = [F.col(f"p.{c}").eqNullSafe(F.col(f"c.{c}")) for c in [*kcols, bucket]]
     joined = probed.alias("p").join(carried.alias("c"), on=cond, how="left").select(
-        F.col("p._probe").alias("_probe"), F.coalesce(F.col("p._local"), F.col("c._carry")).alias("_v")
+        F.col("p._probe").alias("_probe"),
+        F.coalesce(F.col("p._local"), F.col("c._carry")).alias("_v"),
+        F.explode(F.sequence(F.lit(1).cast("long"), F.col("p._copies"))).alias("_copy"),
     )
     return joined.select(
         *[F.col(f"_probe.{c}").alias(c) for c in probe_cols],

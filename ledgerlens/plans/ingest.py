@@ -201,7 +201,8 @@ def plan_ingest(
             first_block = blocks.agg(F.min("block_num")).first()[0]
         if first_block is None:
             first_block = 0
-        known = stored.where(F.col("block_num") >= F.lit(first_block)).select("id")
+        # Distinct ids: stored copies collapse map-side before the shuffle.
+        known = stored.where(F.col("block_num") >= F.lit(first_block)).select("id").distinct()
         rows = rows.join(known, "id", "left_anti")
     return IngestPlan(rows=rows.select(*LOG_COLUMNS), quarantine=quarantine_rows(classified), blocks=merged, classified=classified)
 

@@ -55,7 +55,7 @@ def dedup_batch(batch: DataFrame, out_path: str) -> None:
                 seen = seen.where(
                     F.col("block_bucket").between(bounds["lo"] // BLOCK_BUCKET_WIDTH, bounds["hi"] // BLOCK_BUCKET_WIDTH)
                 )
-            seen = seen.where(F.col("block_num").between(bounds["lo"], bounds["hi"])).select("id")
+            seen = seen.where(F.col("block_num").between(bounds["lo"], bounds["hi"])).select("id").distinct()
             fresh = fresh.join(seen, "id", "left_anti")
         append_operations(fresh, out_path)
     finally:
