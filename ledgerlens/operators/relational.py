@@ -161,8 +161,15 @@ def sort_key(column: str, direction: str = "asc") -> Column:
 
 
 def order_by(df: DataFrame, order: Sequence[tuple[str, str]]) -> DataFrame:
-    """Sort on ``[(column, 'asc'|'desc'), ...]``."""
-    return df.orderBy(*[sort_key(c, d) for c, d in order])
+    """Sort on ``[(column, 'asc'|'desc'), ...]``.
+
+    Rows equal on every key may come in any order; ``id`` is appended as a
+    last key (when present) so the range partitioning behind the sort can
+    split a run of equal keys, e.g. a third of the log sharing one
+    ``operation_type``, across tasks.
+    """
+    keys = _with_unique_tail(order, "asc") if "id" in df.columns else list(order)
+    return df.orderBy(*[sort_key(c, d) for c, d in keys])
 
 
 def _with_unique_tail(order: Sequence[tuple[str, str]], tail: str) -> list[tuple[str, str]]:

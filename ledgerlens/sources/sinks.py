@@ -41,7 +41,7 @@ def append_operations(rows: DataFrame, path: str, width: int = BLOCK_BUCKET_WIDT
         rows.select(*LOG_COLUMNS)
         # Contiguous block ranges per task: each task writes into one or two
         # block-range folders instead of one file in every folder it touches.
-        .repartitionByRange("block_num")
+        .repartitionByRange("block_num", "id")
         .withColumn("block_bucket", block_bucket(width))
         .sortWithinPartitions("block_bucket", "moment", "id")
         .write.mode("errorifexists")
