@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import moment_cut, rulesets_empty, to_day
-from ledgerlens.operators.timeline import latest_per_key, number_newest_first
+from ledgerlens.operators.timeline import asof_attach, latest_per_key, number_newest_first
 from ledgerlens.schema import CONFIRM_VOTE, LOG_COLUMNS, SET_RULES
 
 PAIR = ("delegator", "voter")
@@ -173,17 +173,22 @@ def rulesets_at_day_ends(ops: DataFrame) -> DataFrame:
     )
     # Common case: the previous day's cut is below the version's moment, so
     # the version is eligible on its own day.  Otherwise (block times out of
-    # order) search the day table for the first day whose cut reaches it.
+    # order) it is eligible on the first day whose cut reaches its moment: a
+    # forward as-of lookup, run as a backward one on negated moments (ties go
+    # to the earliest day through a negated day index).  No nested loop.
     direct = located.where(F.col("_prev_cut").isNull() | (F.col("_prev_cut") < F.col("moment"))).withColumn(
         "_from_idx", F.col("_own_idx")
     )
     slow = located.where(F.col("_prev_cut") >= F.col("moment"))
+    slow_probes = slow.withColumnRenamed("moment", "_moment").withColumn("moment", -F.col("_moment"))
+    day_points = days.select(
+        (-F.col("cut")).alias("moment"), (-F.col("day_idx")).cast("long").alias("id"), "day_idx"
+    )
     searched = (
-        slow.alias("s")
-        .join(days.alias("cand"), F.col("cand.cut") >= F.col("s.moment"))
-        .select("s.*", F.col("cand.day_idx").alias("_cand"))
-        .groupBy(*slow.columns)
-        .agg(F.min("_cand").alias("_from_idx"))
+        asof_attach(slow_probes, day_points, [], ("day_idx",), "first_")
+        .drop("moment")
+        .withColumnRenamed("_moment", "moment")
+        .withColumnRenamed("first_day_idx", "_from_idx")
     )
     eligible = direct.unionByName(searched.select(*direct.columns))
     change_points = latest_per_key(eligible, [*PAIR, "_from_idx"])

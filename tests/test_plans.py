@@ -57,7 +57,7 @@ def test_summaries_skip_the_payload_column(spark, folder):
 
 
 def test_asof_join_has_no_nested_loop(spark, folder):
-    for name in ("asof_join_rulesets", "voteorders_without_rules", "account_operations"):
+    for name in ("asof_join_rulesets", "voteorders_without_rules", "account_operations", "rulesets_at_day_ends"):
         assert "NestedLoopJoin" not in plan_of(getattr(jobs, name)(spark, folder))
 
 

@@ -161,3 +161,46 @@ def test_numbering_keeps_null_keys(spark):
     df = spark.createDataFrame(rows, "k string, moment decimal(14,4), id bigint")
     got = sorted((r["id"], r["n"]) for r in number_newest_first(df, ["k"], width=1).collect())
     assert got == [(1, 2), (2, 1), (3, 1)]
+
+
+day_op = st.tuples(
+    st.integers(0, 12),  # block
+    st.integers(0, 2),  # transaction
+    st.sampled_from(["a", "b"]),
+    st.sampled_from(["x", "y"]),
+    st.sampled_from(["set_rules", "send_voteorder"]),
+    st.integers(0, 5 * 24),  # hour of the block time, not ordered with the block
+)
+
+
+@SETTINGS
+@given(st.lists(day_op, min_size=1, max_size=20))
+def test_day_end_rules_match_brute_force(spark, specs):
+    rows, seen = [], set()
+    for block, tx, d, v, kind, hour in specs:
+        if (block, tx) in seen:
+            continue
+        seen.add((block, tx))
+        payload = '{"rulesets":[]}' if (block + tx) % 2 else '{"rulesets":["r"]}'
+        rows.append((
+            block * 100_000_000 + tx * 10_000, block, tx, "t" * 40,
+            dt.datetime(2024, 1, 1) + dt.timedelta(hours=hour),
+            Decimal(block) + Decimal(tx) / Decimal(10000), v, d, kind, payload,
+        ))
+    ops = spark.createDataFrame(rows, OPERATIONS_SCHEMA)
+    first = min(r[4].date() for r in rows)
+    last = max(r[4].date() for r in rows)
+    expected = []
+    day = first
+    while day <= last:
+        midnight = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        cut = max((r[5] for r in rows if r[4] < midnight), default=None)
+        if cut is not None:
+            for pair in {(r[7], r[6]) for r in rows if r[8] == "set_rules"}:
+                cands = [r for r in rows if r[8] == "set_rules" and (r[7], r[6]) == pair and r[5] <= cut]
+                if cands:
+                    best = max(cands, key=lambda r: (r[5], r[0]))
+                    expected.append((day, pair[0], pair[1], best[0], best[9] == '{"rulesets":[]}'))
+        day += dt.timedelta(days=1)
+    got = [(r["day"], r["delegator"], r["voter"], r["id"], r["empty"]) for r in rules.rulesets_at_day_ends(ops).collect()]
+    assert sorted(got) == sorted(expected)
