@@ -17,6 +17,7 @@ Jobs that write put their output in a fresh folder under the session's
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -408,8 +409,10 @@ def compact_operations(spark, d):
 
 
 def export_snapshot(spark, d):
+    """Snapshot both logs under a folder labelled with today's UTC date."""
     out = session.run_dir(spark, "snapshot")
-    return sinks.export_snapshot({"operations": _ops(spark, d), "properties_log": _props(spark, d)}, out, SNAPSHOT_LABEL)
+    label = f"{SNAPSHOT_LABEL}-{dt.datetime.now(dt.timezone.utc).date().isoformat()}"
+    return sinks.export_snapshot({"operations": _ops(spark, d), "properties_log": _props(spark, d)}, out, label)
 
 
 def export_json(spark, d):
