@@ -58,17 +58,19 @@ def write_quarantine(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(target)
 
 
-def append_properties(changes: DataFrame, existing: DataFrame | None, path: str) -> DataFrame:
+def append_properties(changes: DataFrame, existing: DataFrame | None, path: str, order: str | None = None) -> DataFrame:
     """Append ``key, value`` changes to a properties change log with fresh ``seq`` numbers.
 
-    New numbers continue after the highest ``seq`` of ``existing``.  The
-    change batch is small (a handful of keys per run), so numbering it with
-    an unpartitioned window is cheap.
+    New numbers continue after the highest ``seq`` of ``existing``, in the
+    order of ``order`` (then key) when given, so later changes win.  The
+    change batch is small (a handful of keys per block written), so
+    numbering it with an unpartitioned window is cheap.
     """
     base = F.lit(0).cast("long")
     if existing is not None:
         base = F.coalesce(existing.agg(F.max("seq")).scalar(), base)
-    numbered = changes.withColumn("seq", base + F.row_number().over(Window.orderBy("key")).cast("long")).select(
+    sequence = Window.orderBy(*([order] if order else []), "key")
+    numbered = changes.withColumn("seq", base + F.row_number().over(sequence).cast("long")).select(
         "seq", "key", "value", F.current_timestamp().alias("written_at")
     )
     numbered.write.mode("append").parquet(path)

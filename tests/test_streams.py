@@ -70,3 +70,39 @@ def test_daily_counts_stream_counts_repeats_and_late_rows(spark):
         (r["date"], r["count"]) for r in summaries.operations_per_day(spark.createDataFrame(stored, OPERATIONS_SCHEMA)).collect()
     )
     assert got == expected
+
+
+def test_progress_stream_publishes_cursor_and_lag(spark):
+    import datetime as dt
+
+    from ledgerlens.functions.columns import timestamp_value
+    from ledgerlens.operators import properties
+    from ledgerlens.sources import tables
+    from tests.builders import block, blocks_df
+
+    # Made-up landed blocks: 100 and 101 land, 102 is missing, 150 lands late.
+    rows = [
+        block(100, "feed-a", "2024-01-01 00:00:05", [], when="2024-01-01T00:00:00"),
+        block(101, "feed-b", "2024-01-01 00:00:08", [], when="2024-01-01T00:00:03"),
+        block(150, "feed-a", "2024-01-01 00:03:00", [], when="2024-01-01T00:02:30"),
+    ]
+    root = tempfile.mkdtemp(prefix="progress-")
+    landing = f"{root}/landing"
+    os.makedirs(landing)
+    staging = tempfile.mkdtemp(prefix="land-")
+    blocks_df(spark, rows).coalesce(1).write.mode("overwrite").parquet(staging)
+    shutil.copy(glob.glob(f"{staging}/*.parquet")[0], f"{landing}/blocks.parquet")
+    clock = timestamp_value(dt.datetime(2024, 1, 1, 0, 5))
+    query = views.start_progress_stream(
+        stream_ingest.landed_blocks_stream(spark, landing), f"{root}/props", f"{root}/checkpoint", start_block=100, clock=clock
+    )
+    query.awaitTermination()
+    assert query.exception() is None
+    state = properties.typed_properties(properties.upsert_properties(tables.read_properties_log(spark, f"{root}/props"))).first()
+    assert state["last_processed_block"] == 101
+    # Blocks 100 (300 s behind) and 150 (150 s behind) are sampled; 150 is written last.
+    assert (state["lag"], state["buffering"]) == (150, False)
+    current = properties.upsert_properties(tables.read_properties_log(spark, f"{root}/props"))
+    written = {r["key"]: r["value"] for r in current.collect()}
+    assert written["lag_update_time"] == "2024-01-01T00:05:00.000Z"
+    assert written["lag_description"] == views.LAG_DESCRIPTION
