@@ -180,17 +180,20 @@ def rulesets_at_day_ends(ops: DataFrame) -> DataFrame:
         "_from_idx", F.col("_own_idx")
     )
     slow = located.where(F.col("_prev_cut") >= F.col("moment"))
-    slow_probes = slow.withColumnRenamed("moment", "_moment").withColumn("moment", -F.col("_moment"))
-    day_points = days.select(
-        (-F.col("cut")).alias("moment"), (-F.col("day_idx")).cast("long").alias("id"), "day_idx"
-    )
-    searched = (
-        asof_attach(slow_probes, day_points, [], ("day_idx",), "first_")
-        .drop("moment")
-        .withColumnRenamed("_moment", "moment")
-        .withColumnRenamed("first_day_idx", "_from_idx")
-    )
-    eligible = direct.unionByName(searched.select(*direct.columns))
+    eligible = direct
+    # The lookup only runs when such versions exist (one early-exit check).
+    if not slow.isEmpty():
+        slow_probes = slow.withColumnRenamed("moment", "_moment").withColumn("moment", -F.col("_moment"))
+        day_points = days.select(
+            (-F.col("cut")).alias("moment"), (-F.col("day_idx")).cast("long").alias("id"), "day_idx"
+        )
+        searched = (
+            asof_attach(slow_probes, day_points, [], ("day_idx",), "first_")
+            .drop("moment")
+            .withColumnRenamed("_moment", "moment")
+            .withColumnRenamed("first_day_idx", "_from_idx")
+        )
+        eligible = direct.unionByName(searched.select(*direct.columns))
     change_points = latest_per_key(eligible, [*PAIR, "_from_idx"])
     last_idx = F.datediff(last_day, first_day)
     nxt = Window.partitionBy(*PAIR).orderBy("_from_idx")
