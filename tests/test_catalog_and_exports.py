@@ -83,3 +83,15 @@ def test_command_line_lists_jobs(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
     assert "health_report" in listed and listed == job_names()
+
+
+def test_table_function_called_laterally(spark):
+    ops = small_log(spark)
+    catalog.publish_views(spark, ops, props_log(spark, [("lag", "5")]))
+    catalog.publish_table_functions(spark)
+    rows = spark.sql(
+        "SELECT a.name, r.id FROM VALUES ('ann'), ('dan') AS a(name), "
+        "LATERAL rulesets_by_delegator_at_moment(a.name, 999999999999) AS r"
+    ).collect()
+    expected = rules.rulesets(ops).where("delegator in ('ann', 'dan')").collect()
+    assert sorted((r["name"], r["id"]) for r in rows) == sorted((r["delegator"], r["id"]) for r in expected)
