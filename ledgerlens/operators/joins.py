@@ -46,12 +46,16 @@ def voteorder_rules(ops: DataFrame, width: int = DEFAULT_BUCKET_WIDTH, target_ro
 def voteorders_without_rules(ops: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Vote orders sent while their pair had no rules, or only an empty rule list.
 
-    ``reason`` is ``'no_rules'`` or ``'empty_rules'``.
+    ``reason`` is ``'no_rules'`` or ``'empty_rules'``.  Each rules payload is
+    parsed once, as its version enters the join, and only a flag travels
+    with it; the payload text is never shuffled or parsed per vote order.
     """
-    attached = voteorder_rules(ops, width)
-    reason = F.when(F.col("ruleset_id").isNull(), F.lit("no_rules")).when(
-        rulesets_empty("ruleset_json"), F.lit("empty_rules")
+    probes = ops.where(F.col("operation_type") == SEND_VOTEORDER).select(*LOG_COLUMNS)
+    versions = ops.where(F.col("operation_type") == SET_RULES).select(
+        "delegator", "voter", "id", "moment", rulesets_empty("json_str").alias("empty")
     )
+    attached = asof_attach(probes, versions, ["delegator", "voter"], ("id", "empty"), "ruleset_", width)
+    reason = F.when(F.col("ruleset_id").isNull(), F.lit("no_rules")).when(F.col("ruleset_empty"), F.lit("empty_rules"))
     return attached.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*LOG_COLUMNS, "reason")
 
 
