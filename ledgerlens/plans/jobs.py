@@ -474,7 +474,8 @@ def stream_dedup_replayed_blocks(spark, d):
 def stream_latest_state(spark, d):
     """Stream the stored log and keep each pair's rules and each delegator's last confirmation."""
     out = session.run_dir(spark, "stream-latest")
-    query = views.start_latest_state_stream(views.log_stream(spark, d, "operations.parquet"), f"{out}/state", f"{out}/checkpoint")
+    stream = views.log_stream(session.stream_session(spark), d, "operations.parquet")
+    query = views.start_latest_state_stream(stream, f"{out}/state", f"{out}/checkpoint")
     _await(query)
     return views.read_changelog(spark, f"{out}/state", views.LATEST_STATE_KEYS, views.LATEST_STATE_SCHEMA)
 
@@ -482,7 +483,8 @@ def stream_latest_state(spark, d):
 def stream_daily_counts(spark, d):
     """Stream the stored log and keep the per-day counts."""
     out = session.run_dir(spark, "stream-daily")
-    query = views.start_daily_counts_stream(views.log_stream(spark, d, "operations.parquet"), f"{out}/counts", f"{out}/checkpoint")
+    stream = views.log_stream(session.stream_session(spark), d, "operations.parquet")
+    query = views.start_daily_counts_stream(stream, f"{out}/counts", f"{out}/checkpoint")
     _await(query)
     return views.read_changelog(spark, f"{out}/counts", ["date"], views.DAILY_COUNTS_SCHEMA)
 

@@ -68,3 +68,18 @@ def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/ledgerlens/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session for a stateful stream, with its own SQL settings.
+
+    A stateful stream fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts.  This returns a
+    new session on the same Spark context (the caller's settings are left
+    alone) whose shuffle partitions equal ``state_partitions``, by default
+    the cluster's default parallelism (its total task slots).
+    """
+    isolated = configure(spark.newSession())
+    count = state_partitions or spark.sparkContext.defaultParallelism
+    isolated.conf.set("spark.sql.shuffle.partitions", str(max(1, int(count))))
+    return isolated
