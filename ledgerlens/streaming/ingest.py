@@ -29,6 +29,9 @@ from ledgerlens.session import configure
 from ledgerlens.sources.sinks import BLOCK_BUCKET_WIDTH, append_operations, append_properties, write_quarantine
 
 START_MARKER = "ledgerlens_start_block"
+# Files taken per micro-batch by default: a backlog is caught up in bounded
+# batches instead of one batch holding everything that landed.
+MAX_FILES_PER_TRIGGER = 1000
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -39,8 +42,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def landed_blocks_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame of block files landing in ``folder`` (explicit schema)."""
+def landed_blocks_stream(
+    spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
+    """A streaming DataFrame of block files landing in ``folder`` (explicit schema).
+
+    At most ``max_files_per_trigger`` files enter one micro-batch (``None``
+    for no limit).
+    """
     configure(spark)
     reader = spark.readStream.schema(CHAIN_BLOCKS_SCHEMA).option("pathGlobFilter", glob)
     if max_files_per_trigger is not None:

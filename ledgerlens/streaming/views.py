@@ -24,10 +24,12 @@ from ledgerlens.operators.blocks import block_lag
 from ledgerlens.schema import CONFIRM_VOTE, LOG_COLUMNS, OPERATIONS_SCHEMA, PROPERTIES_LOG_SCHEMA, SET_RULES
 from ledgerlens.session import configure
 from ledgerlens.sources.sinks import BLOCK_BUCKET_WIDTH, append_operations, append_properties
-from ledgerlens.streaming.ingest import advance_cursor, path_exists, pinned_start_block
+from ledgerlens.streaming.ingest import MAX_FILES_PER_TRIGGER, advance_cursor, path_exists, pinned_start_block
 
 
-def log_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+def log_stream(
+    spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """The stored log read as a stream of files in ``folder`` (explicit schema)."""
     configure(spark)
     reader = spark.readStream.schema(OPERATIONS_SCHEMA).option("pathGlobFilter", glob)

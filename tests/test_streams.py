@@ -106,3 +106,13 @@ def test_progress_stream_publishes_cursor_and_lag(spark):
     written = {r["key"]: r["value"] for r in current.collect()}
     assert written["lag_update_time"] == "2024-01-01T00:05:00.000Z"
     assert written["lag_description"] == views.LAG_DESCRIPTION
+
+
+def test_stream_session_keeps_caller_settings(spark):
+    from ledgerlens import session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    isolated = session.stream_session(spark, state_partitions=3)
+    assert isolated.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert isolated.sparkContext is spark.sparkContext
