@@ -204,3 +204,20 @@ def test_day_end_rules_match_brute_force(spark, specs):
         day += dt.timedelta(days=1)
     got = [(r["day"], r["delegator"], r["voter"], r["id"], r["empty"]) for r in rules.rulesets_at_day_ends(ops).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_hot_pair_is_spread_over_bounded_ranges(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators.timeline import with_ranges
+
+    # A made-up log where one pair holds 9,000 of 10,000 rows.
+    hot = spark.range(9000).select(F.lit("hot").alias("d"), F.lit("v").alias("v"), (F.col("id") * 3).cast("decimal(14,4)").alias("moment"))
+    cold = spark.range(1000).select(
+        F.concat(F.lit("c"), (F.col("id") % 50).cast("string")).alias("d"), F.lit("v").alias("v"), (F.col("id") * 7).cast("decimal(14,4)").alias("moment")
+    )
+    ranged = with_ranges(hot.unionByName(cold), ["d", "v"], width=1_000_000, target_rows=500)
+    sizes = ranged.groupBy("d", "v", "_bucket").count()
+    hot_sizes = [r["count"] for r in sizes.where("d = 'hot'").collect()]
+    assert len(hot_sizes) >= 15 and max(hot_sizes) <= 1000
+    assert sizes.where("d != 'hot'").agg(F.max("count")).first()[0] == 20
