@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import moment_cut, rulesets_empty, to_day
+from ledgerlens.functions.columns import moment_cut, rulesets_empty, timestamp_value, to_day
 from ledgerlens.operators.timeline import asof_attach, latest_per_key, number_newest_first
-from ledgerlens.schema import CONFIRM_VOTE, LOG_COLUMNS, SET_RULES
+from ledgerlens.schema import CONFIRM_VOTE, LOG_COLUMNS, SEND_VOTEORDER, SET_RULES
 
 PAIR = ("delegator", "voter")
 
@@ -240,3 +240,23 @@ def rulesets_changed_between(ops: DataFrame, since, until) -> DataFrame:
         F.col("_after.id").alias("after_id"),
         F.col("_after.moment").alias("after_moment"),
     )
+
+
+def stale_permissions(ops: DataFrame, now, idle: str = "30 days") -> DataFrame:
+    """Pairs whose current rules grant something but whose voter sent no order for ``idle``.
+
+    Current rules are the pair's newest ``set_rules`` row with a non-empty
+    rule list; the pair is stale when its newest vote order (any time, null
+    if none) is not after ``now - idle``.  Both sides are per-pair results
+    (top-1 and an aggregate), joined on the pair.  Output ``delegator,
+    voter, rules_id, rules_moment, last_voteorder_at``.
+    """
+    granted = rulesets(ops).where(~rulesets_empty("json_str")).select(
+        *PAIR, F.col("id").alias("rules_id"), F.col("moment").alias("rules_moment")
+    )
+    orders = _of_type(ops, SEND_VOTEORDER).groupBy(*PAIR).agg(F.max("timestamp").alias("last_voteorder_at"))
+    since = timestamp_value(now) - F.expr(f"INTERVAL {idle}")
+    joined = granted.join(orders, list(PAIR), "left")
+    return joined.where(F.col("last_voteorder_at").isNull() | (F.col("last_voteorder_at") <= since)).select(
+        *PAIR, "rules_id", "rules_moment", "last_voteorder_at"
+    )

@@ -169,3 +169,20 @@ def duplicate_operations_audit(ops: DataFrame) -> DataFrame:
         .agg(F.first("block_num").alias("block_num"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
+
+
+def rejection_rate_by_voter(ops: DataFrame) -> DataFrame:
+    """Per voter with confirmations: confirmations of its orders, rejections and their ratio.
+
+    The voter-side view of :func:`rejection_rate_by_delegator`: a voter whose
+    orders are often rejected is sending orders its rules do not allow.
+    """
+    confirms = ops.where(_is_confirm())
+    return (
+        confirms.groupBy("voter")
+        .agg(
+            F.count(F.lit(1)).alias("confirmations"),
+            F.count_if(~payload_accepted("json_str")).alias("rejections"),
+        )
+        .withColumn("rejection_rate", F.col("rejections").cast("double") / F.col("confirmations").cast("double"))
+    )

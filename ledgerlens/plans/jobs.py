@@ -124,6 +124,10 @@ def rejection_rate_by_delegator(spark, d):
     return summaries.rejection_rate_by_delegator(_ops(spark, d))
 
 
+def rejection_rate_by_voter(spark, d):
+    return summaries.rejection_rate_by_voter(_ops(spark, d))
+
+
 def duplicate_operations_audit(spark, d):
     return summaries.duplicate_operations_audit(_ops(spark, d))
 
@@ -178,6 +182,12 @@ def rulesets_changed_between(spark, d):
     return rules.rulesets_changed_between(_ops(spark, d), CHANGE_SINCE, DEFAULT_MOMENT)
 
 
+def stale_permissions(spark, d):
+    """Pairs with granted rules and no vote order in the 30 days before the newest operation."""
+    ops = _ops(spark, d)
+    return rules.stale_permissions(ops, activity_now(ops), "30 days")
+
+
 def current_empty_rulesets(spark, d):
     return rules.current_empty_rulesets(_ops(spark, d))
 

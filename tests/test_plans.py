@@ -30,7 +30,8 @@ READ_JOBS = [
     "lag_timeline", "buffering_episodes", "health_volume", "health_rejections", "health_confirmations",
     "health_lag", "health_freshness", "health_sources", "health_head_distance", "health_report",
     "health_daily_history", "merge_block_feeds", "extract_operations", "audit_blocks", "block_gap_report",
-    "block_lag", "feed_disagreement", "late_blocks", "quarantine_report",
+    "block_lag", "feed_disagreement", "late_blocks", "quarantine_report", "log_constraint_violations",
+    "rulesets_changed_between", "rejection_rate_by_voter", "stale_permissions",
 ]
 
 
