@@ -169,3 +169,15 @@ def test_drop_unrecognized_splits(spark):
     kept, dropped = ingest.drop_unrecognized(classified)
     assert kept.count() + dropped.count() == classified.count()
     assert dropped.where("reason = 'unrecognized'").count() == 1
+
+
+def test_union_feeds_stamps_feed_names(spark):
+    from ledgerlens.sources.blocks import union_feeds
+
+    blocks = landed(spark).drop("feed")
+    stacked = union_feeds({"feed-a": blocks.where("block_num = 100"), "feed-c": blocks.where("block_num = 103")})
+    assert sorted((r["block_num"], r["feed"]) for r in stacked.select("block_num", "feed").collect()) == [
+        (100, "feed-a"),
+        (100, "feed-a"),
+        (103, "feed-c"),
+    ]
