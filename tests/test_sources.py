@@ -45,3 +45,21 @@ def test_block_range_read(spark, data_dir):
     assert {r["block_num"] for r in some.collect()} == {
         r["block_num"] for r in every.where(f"block_num between {lo + 5} and {lo + 10}").collect()
     }
+
+
+def test_log_table_rewrite_replaces_only_when_complete(spark):
+    import glob
+    import os
+
+    root = tempfile.mkdtemp(prefix="compact-")
+    target = f"{root}/clean"
+    first = sinks.write_log_table(small_log(spark), target, dedupe=True)
+    assert first.count() == small_log(spark).count()
+    # A second rewrite from a log holding every row twice keeps one copy of each.
+    doubled = small_log(spark).unionByName(small_log(spark))
+    second = sinks.write_log_table(doubled, target, dedupe=True)
+    assert sorted(r["id"] for r in second.collect()) == sorted(r["id"] for r in small_log(spark).collect())
+    # The old table was moved aside, not deleted, and no staging folder is left.
+    assert len(glob.glob(f"{root}/clean.replaced-*")) == 1
+    assert not glob.glob(f"{root}/clean.staging-*")
+    assert os.path.exists(f"{target}/_SUCCESS")
