@@ -153,3 +153,13 @@ def test_buffering_episodes_and_lag_timeline(spark):
     assert eps == [(1, 3, 2), (5, 5, 1)]
     timeline = [(r["seq"], r["lag"], r["buffering"]) for r in properties.lag_timeline(log_, width=2).orderBy("seq").collect()]
     assert timeline == [(2, 300, True), (6, 5, True)]
+
+
+def test_capped_window_sees_only_newest_rows(spark):
+    # Ten confirmations in the window; a cap of 4 keeps only the newest four.
+    rows = confirms(6, 4)
+    capped = {r["check"]: r["observed"] for r in health.activity_checks(log(spark, rows), NOW, max_rows=4).collect()}
+    whole = {r["check"]: r["observed"] for r in health.activity_checks(log(spark, rows), NOW).collect()}
+    assert whole["volume"] == 10 and capped["volume"] == 4
+    # The rejections sit in the newest blocks, so the capped window holds all four.
+    assert capped["rejections"] == 4 and whole["rejections"] == 4
