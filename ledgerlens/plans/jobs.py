@@ -80,78 +80,78 @@ def ingestion_now(props: DataFrame):
 
 # -- log views and summaries ------------------------------------------------
 
-def count_rows(spark, d):
+def count_rows(spark: SparkSession, d: str) -> DataFrame:
     """Rows of the stored log, repeats included."""
     return summaries.count_rows(_ops(spark, d))
 
 
-def operations_per_day(spark, d):
+def operations_per_day(spark: SparkSession, d: str) -> DataFrame:
     """Rows per UTC day, newest day first; idle days absent."""
     return summaries.operations_per_day(_ops(spark, d))
 
 
-def operations_per_day_by_type(spark, d):
+def operations_per_day_by_type(spark: SparkSession, d: str) -> DataFrame:
     """Rows per UTC day and operation type, for activity charts."""
     return summaries.operations_per_day_by_type(_ops(spark, d))
 
 
-def delegators(spark, d):
+def delegators(spark: SparkSession, d: str) -> DataFrame:
     """Activity summary per delegator."""
     return summaries.delegators(_ops(spark, d))
 
 
-def voters(spark, d):
+def voters(spark: SparkSession, d: str) -> DataFrame:
     """Activity summary per voter."""
     return summaries.voters(_ops(spark, d))
 
 
-def delegators_voters(spark, d):
+def delegators_voters(spark: SparkSession, d: str) -> DataFrame:
     """Activity summary per (delegator, voter) pair."""
     return summaries.delegators_voters(_ops(spark, d))
 
 
-def stats(spark, d):
+def stats(spark: SparkSession, d: str) -> DataFrame:
     """One row: all rows, and delegators and voters with a confirmation."""
     return summaries.stats(_ops(spark, d))
 
 
-def top_delegators(spark, d):
+def top_delegators(spark: SparkSession, d: str) -> DataFrame:
     """The ten delegators with the most rows, ranked."""
     return summaries.top_delegators(_ops(spark, d), 10)
 
 
-def accounts_both_roles(spark, d):
+def accounts_both_roles(spark: SparkSession, d: str) -> DataFrame:
     """Accounts seen both as delegator and as voter, with their rows in each role."""
     return summaries.accounts_both_roles(_ops(spark, d))
 
 
-def daily_active_accounts(spark, d):
+def daily_active_accounts(spark: SparkSession, d: str) -> DataFrame:
     """Distinct delegators and voters, and rows, per UTC day."""
     return summaries.daily_active_accounts(_ops(spark, d))
 
 
-def rejection_rate_by_delegator(spark, d):
+def rejection_rate_by_delegator(spark: SparkSession, d: str) -> DataFrame:
     """Confirmations, rejections and their ratio per delegator."""
     return summaries.rejection_rate_by_delegator(_ops(spark, d))
 
 
-def rejection_rate_by_voter(spark, d):
+def rejection_rate_by_voter(spark: SparkSession, d: str) -> DataFrame:
     """Confirmations, rejections and their ratio per voter."""
     return summaries.rejection_rate_by_voter(_ops(spark, d))
 
 
-def duplicate_operations_audit(spark, d):
+def duplicate_operations_audit(spark: SparkSession, d: str) -> DataFrame:
     """Operations stored more than once, with their number of copies."""
     return summaries.duplicate_operations_audit(_ops(spark, d))
 
 
-def log_constraint_violations(spark, d):
+def log_constraint_violations(spark: SparkSession, d: str) -> DataFrame:
     """Stored rows that break the log table's constraints, with every reason."""
     _, rejected = ingest.validate_operations(_ops(spark, d))
     return rejected.select("id", "block_num", "reasons")
 
 
-def payload_accepted_flags(spark, d):
+def payload_accepted_flags(spark: SparkSession, d: str) -> DataFrame:
     """Whether each stored confirmation accepted its vote order."""
     ops = _ops(spark, d)
     return ops.where(F.col("operation_type") == CONFIRM_VOTE).select("id", payload_accepted("json_str").alias("accepted"))
@@ -159,83 +159,83 @@ def payload_accepted_flags(spark, d):
 
 # -- rules ------------------------------------------------------------------
 
-def last_confirmation(spark, d):
+def last_confirmation(spark: SparkSession, d: str) -> DataFrame:
     """Newest confirmation per delegator, as a full log row."""
     return rules.last_confirmation(_ops(spark, d))
 
 
-def rulesets(spark, d):
+def rulesets(spark: SparkSession, d: str) -> DataFrame:
     """Current rules per pair (newest set_rules row, even an empty list)."""
     return rules.rulesets(_ops(spark, d))
 
 
-def ruleset_history(spark, d):
+def ruleset_history(spark: SparkSession, d: str) -> DataFrame:
     """Every stored rules change, newest first."""
     return rules.ruleset_history(_ops(spark, d))
 
 
-def all_rulesets_at_moment(spark, d):
+def all_rulesets_at_moment(spark: SparkSession, d: str) -> DataFrame:
     """Rules in force for every pair at ``DEFAULT_MOMENT``."""
     return rules.all_rulesets_at_moment(_ops(spark, d), DEFAULT_MOMENT)
 
 
-def rulesets_for_pair_at_moment(spark, d):
+def rulesets_for_pair_at_moment(spark: SparkSession, d: str) -> DataFrame:
     """Rules ``DEFAULT_DELEGATOR`` granted ``DEFAULT_VOTER`` at ``DEFAULT_MOMENT``."""
     return rules.rulesets_for_pair_at_moment(_ops(spark, d), DEFAULT_DELEGATOR, DEFAULT_VOTER, DEFAULT_MOMENT)
 
 
-def rulesets_for_voter_at_moment(spark, d):
+def rulesets_for_voter_at_moment(spark: SparkSession, d: str) -> DataFrame:
     """Rules every delegator granted ``DEFAULT_VOTER`` at ``DEFAULT_MOMENT``."""
     return rules.rulesets_for_voter_at_moment(_ops(spark, d), DEFAULT_VOTER, DEFAULT_MOMENT)
 
 
-def rulesets_by_delegator_at_moment(spark, d):
+def rulesets_by_delegator_at_moment(spark: SparkSession, d: str) -> DataFrame:
     """Rules ``DEFAULT_DELEGATOR`` granted each voter at ``DEFAULT_MOMENT``."""
     return rules.rulesets_by_delegator_at_moment(_ops(spark, d), DEFAULT_DELEGATOR, DEFAULT_MOMENT)
 
 
-def ruleset_versions(spark, d):
+def ruleset_versions(spark: SparkSession, d: str) -> DataFrame:
     """Version numbers of each pair's rules, keeping the version in force at ``DEFAULT_MOMENT``."""
     return rules.ruleset_versions(_ops(spark, d), DEFAULT_MOMENT)
 
 
-def rulesets_changed_between(spark, d):
+def rulesets_changed_between(spark: SparkSession, d: str) -> DataFrame:
     """Pairs whose rules changed between ``CHANGE_SINCE`` and ``DEFAULT_MOMENT``."""
     return rules.rulesets_changed_between(_ops(spark, d), CHANGE_SINCE, DEFAULT_MOMENT)
 
 
-def stale_permissions(spark, d):
+def stale_permissions(spark: SparkSession, d: str) -> DataFrame:
     """Pairs with granted rules and no vote order in the 30 days before the newest operation."""
     ops = _ops(spark, d)
     return rules.stale_permissions(ops, activity_now(ops), "30 days")
 
 
-def current_empty_rulesets(spark, d):
+def current_empty_rulesets(spark: SparkSession, d: str) -> DataFrame:
     """Pairs whose current rules are an empty list."""
     return rules.current_empty_rulesets(_ops(spark, d))
 
 
-def pair_version_counts(spark, d):
+def pair_version_counts(spark: SparkSession, d: str) -> DataFrame:
     """How often each pair's rules changed, and when first and last."""
     return rules.pair_version_counts(_ops(spark, d))
 
 
-def rulesets_at_day_ends(spark, d):
+def rulesets_at_day_ends(spark: SparkSession, d: str) -> DataFrame:
     """Rules in force for every pair at the end of each UTC day of the log."""
     return rules.rulesets_at_day_ends(_ops(spark, d))
 
 
-def asof_join_rulesets(spark, d):
+def asof_join_rulesets(spark: SparkSession, d: str) -> DataFrame:
     """Every vote order with the rules its pair had at the order's moment."""
     return joins.voteorder_rules(_ops(spark, d))
 
 
-def voteorders_without_rules(spark, d):
+def voteorders_without_rules(spark: SparkSession, d: str) -> DataFrame:
     """Vote orders sent without rules in force, or with an empty rule list."""
     return joins.voteorders_without_rules(_ops(spark, d))
 
 
-def account_operations(spark, d):
+def account_operations(spark: SparkSession, d: str) -> DataFrame:
     """Operations in which a watched account is delegator or voter."""
     watch = tables.read_watchlist(spark, tables.table_path(d, "watchlist"))
     return joins.account_operations(_ops(spark, d), watch)
@@ -243,32 +243,32 @@ def account_operations(spark, d):
 
 # -- read API: select, filter, order, page ------------------------------------
 
-def select_columns(spark, d):
+def select_columns(spark: SparkSession, d: str) -> DataFrame:
     """Block, delegator, voter and operation type of every stored row."""
     return relational.select_columns(_ops(spark, d), ["block_num", "delegator", "voter", "operation_type"])
 
 
-def filter_eq(spark, d):
+def filter_eq(spark: SparkSession, d: str) -> DataFrame:
     """Stored ``set_rules`` rows."""
     return relational.filter_eq(_ops(spark, d), "operation_type", SET_RULES)
 
 
-def filter_lt(spark, d):
+def filter_lt(spark: SparkSession, d: str) -> DataFrame:
     """Rows with a moment below 75000000.5."""
     return relational.filter_lt(_ops(spark, d), "moment", Decimal("75000000.5"))
 
 
-def filter_gt(spark, d):
+def filter_gt(spark: SparkSession, d: str) -> DataFrame:
     """Rows of blocks after 80000000."""
     return relational.filter_gt(_ops(spark, d), "block_num", 80000000)
 
 
-def filter_lte(spark, d):
+def filter_lte(spark: SparkSession, d: str) -> DataFrame:
     """Rows at or before ``DEFAULT_MOMENT`` (the inclusive as-of cut)."""
     return relational.filter_lte(_ops(spark, d), "moment", DEFAULT_MOMENT)
 
 
-def filter_and(spark, d):
+def filter_and(spark: SparkSession, d: str) -> DataFrame:
     """Confirmations with a moment in [72000000, 78000000)."""
     return relational.filter_and(
         _ops(spark, d),
@@ -278,22 +278,22 @@ def filter_and(spark, d):
     )
 
 
-def filter_neq_gte(spark, d):
+def filter_neq_gte(spark: SparkSession, d: str) -> DataFrame:
     """Rows whose transaction position is at least 5."""
     return relational.filter_neq_gte(_ops(spark, d), "transaction_num", "gte", 5)
 
 
-def filter_in(spark, d):
+def filter_in(spark: SparkSession, d: str) -> DataFrame:
     """Rows of the default delegator or voter acting as delegator."""
     return relational.filter_in(_ops(spark, d), "delegator", [DEFAULT_DELEGATOR, DEFAULT_VOTER, DEFAULT_DELEGATOR, None])
 
 
-def filter_pattern(spark, d):
+def filter_pattern(spark: SparkSession, d: str) -> DataFrame:
     """Rows whose voter starts with ``hal`` in any case."""
     return relational.filter_pattern(_ops(spark, d), "voter", "HAL%", ignore_case=True)
 
 
-def filter_null(spark, d):
+def filter_null(spark: SparkSession, d: str) -> DataFrame:
     """Delegators that never confirmed a vote order."""
     summary = summaries.delegators(_ops(spark, d))
     return relational.filter_null(summary, "last_confirmation", True).select(
@@ -301,157 +301,157 @@ def filter_null(spark, d):
     )
 
 
-def filter_or_not(spark, d):
+def filter_or_not(spark: SparkSession, d: str) -> DataFrame:
     """Rules changes, or rows whose transaction position is not below 3."""
     ops = _ops(spark, d)
     predicate = (F.col("operation_type") == SET_RULES) | ~(F.col("transaction_num") < 3)
     return relational.filter_or_not(ops, predicate)
 
 
-def order_by(spark, d):
+def order_by(spark: SparkSession, d: str) -> DataFrame:
     """The log by operation type, then newest moment first."""
     return relational.order_by(_ops(spark, d), [("operation_type", "asc"), ("moment", "desc")])
 
 
-def paginate(spark, d):
+def paginate(spark: SparkSession, d: str) -> DataFrame:
     """Rows 201-300 of the log, newest moment first."""
     return relational.paginate(_ops(spark, d), [("moment", "desc")], limit=100, offset=200)
 
 
-def top_rows(spark, d):
+def top_rows(spark: SparkSession, d: str) -> DataFrame:
     """The 1000 newest rows of the log."""
     return relational.top_rows(_ops(spark, d), [("moment", "desc")])
 
 
-def recent_operations(spark, d):
+def recent_operations(spark: SparkSession, d: str) -> DataFrame:
     """Rows of the three days before the newest operation, newest first."""
     ops = _ops(spark, d)
     return relational.recent_operations(ops, activity_now(ops))
 
 
-def scan_operations_until(spark, d):
+def scan_operations_until(spark: SparkSession, d: str) -> DataFrame:
     """The log as of ``DEFAULT_MOMENT``."""
     return tables.read_operations(spark, tables.table_path(d, "operations"), max_moment=DEFAULT_MOMENT)
 
 
 # -- properties -----------------------------------------------------------------
 
-def upsert_properties(spark, d):
+def upsert_properties(spark: SparkSession, d: str) -> DataFrame:
     """Current value and seq of every ingestion property."""
     return _current(spark, d)
 
 
-def get_property(spark, d):
+def get_property(spark: SparkSession, d: str) -> DataFrame:
     """Current values of the lag and cursor properties."""
     return properties.get_property(_current(spark, d), ["lag", "last_processed_block", "no_such_key", "lag"])
 
 
-def typed_properties(spark, d):
+def typed_properties(spark: SparkSession, d: str) -> DataFrame:
     """The current ingestion state as one typed row."""
     return properties.typed_properties(_current(spark, d))
 
 
-def lag_timeline(spark, d):
+def lag_timeline(spark: SparkSession, d: str) -> DataFrame:
     """Every published lag reading with the buffering state before it."""
     return properties.lag_timeline(_props(spark, d))
 
 
-def buffering_episodes(spark, d):
+def buffering_episodes(spark: SparkSession, d: str) -> DataFrame:
     """Runs of consecutive buffering readings that were true."""
     return properties.buffering_episodes(_props(spark, d))
 
 
 # -- health -------------------------------------------------------------------------
 
-def health_volume(spark, d):
+def health_volume(spark: SparkSession, d: str) -> DataFrame:
     """At least four operations in the three days before the newest one."""
     ops = _ops(spark, d)
     return health.health_volume(ops, activity_now(ops))
 
 
-def health_rejections(spark, d):
+def health_rejections(spark: SparkSession, d: str) -> DataFrame:
     """Recent rejections at most half of recent confirmations."""
     ops = _ops(spark, d)
     return health.health_rejections(ops, activity_now(ops))
 
 
-def health_confirmations(spark, d):
+def health_confirmations(spark: SparkSession, d: str) -> DataFrame:
     """Recent confirmations at least 60% of recent vote orders."""
     ops = _ops(spark, d)
     return health.health_confirmations(ops, activity_now(ops))
 
 
-def health_lag(spark, d):
+def health_lag(spark: SparkSession, d: str) -> DataFrame:
     """The published lag is under 20 seconds."""
     return health.health_lag(_current(spark, d))
 
 
-def health_freshness(spark, d):
+def health_freshness(spark: SparkSession, d: str) -> DataFrame:
     """The lag reading is under 300 seconds old at the newest property write."""
     props = _props(spark, d)
     return health.health_freshness(properties.upsert_properties(props), ingestion_now(props))
 
 
-def health_sources(spark, d):
+def health_sources(spark: SparkSession, d: str) -> DataFrame:
     """Ingestion reads more than one block feed."""
     return health.health_sources(_current(spark, d))
 
 
-def health_head_distance(spark, d):
+def health_head_distance(spark: SparkSession, d: str) -> DataFrame:
     """The cursor is at most 18 blocks behind the highest landed block."""
     return health.health_head_distance(_current(spark, d), _blocks(spark, d))
 
 
-def health_report(spark, d):
+def health_report(spark: SparkSession, d: str) -> DataFrame:
     """All seven checks at the time of the newest property write."""
     props = _props(spark, d)
     return health.health_report(_ops(spark, d), properties.upsert_properties(props), _blocks(spark, d), ingestion_now(props))
 
 
-def health_daily_history(spark, d):
+def health_daily_history(spark: SparkSession, d: str) -> DataFrame:
     """The three activity checks replayed at every midnight of the log."""
     return health.health_daily_history(_ops(spark, d))
 
 
 # -- landed blocks ----------------------------------------------------------------
 
-def merge_block_feeds(spark, d):
+def merge_block_feeds(spark: SparkSession, d: str) -> DataFrame:
     """One copy of each landed block, preferring feed-a."""
     return block_sources.merge_block_feeds(_blocks(spark, d)).drop("transactions")
 
 
-def extract_operations(spark, d):
+def extract_operations(spark: SparkSession, d: str) -> DataFrame:
     """Protocol operations of the landed blocks with their positions."""
     return block_sources.extract_operations(_blocks(spark, d))
 
 
-def audit_blocks(spark, d):
+def audit_blocks(spark: SparkSession, d: str) -> DataFrame:
     """Transaction count, numbering and time validity of every landed copy."""
     return block_ops.audit_blocks(_blocks(spark, d))
 
 
-def block_gap_report(spark, d):
+def block_gap_report(spark: SparkSession, d: str) -> DataFrame:
     """Ranges of block numbers no feed delivered."""
     return block_ops.block_gap_report(_blocks(spark, d))
 
 
-def block_lag(spark, d):
+def block_lag(spark: SparkSession, d: str) -> DataFrame:
     """Lag and buffering of every 50th landed block at the newest landing."""
     blocks = _blocks(spark, d)
     return block_ops.block_lag(blocks, latest_instant(blocks, "landed_at"))
 
 
-def feed_disagreement(spark, d):
+def feed_disagreement(spark: SparkSession, d: str) -> DataFrame:
     """Blocks whose feed-a and feed-b copies differ."""
     return block_ops.feed_disagreement(_blocks(spark, d))
 
 
-def late_blocks(spark, d):
+def late_blocks(spark: SparkSession, d: str) -> DataFrame:
     """Landed copies that arrived more than 600 seconds after their block time."""
     return block_ops.late_blocks(_blocks(spark, d), 600)
 
 
-def quarantine_report(spark, d):
+def quarantine_report(spark: SparkSession, d: str) -> DataFrame:
     """Refused protocol operations, written with their raw JSON to a quarantine folder."""
     out = session.run_dir(spark, "quarantine")
     refused = ingest.plan_ingest(_blocks(spark, d)).quarantine
@@ -461,7 +461,7 @@ def quarantine_report(spark, d):
 
 # -- jobs that write ---------------------------------------------------------------
 
-def ingest_blocks(spark, d):
+def ingest_blocks(spark: SparkSession, d: str) -> DataFrame:
     """Ingest the landed blocks against the stored log into a fresh log folder."""
     out = session.run_dir(spark, "ingest")
     blocks = _blocks(spark, d)
@@ -477,32 +477,32 @@ def ingest_blocks(spark, d):
     )
 
 
-def compact_operations(spark, d):
+def compact_operations(spark: SparkSession, d: str) -> DataFrame:
     """Rewrite the log without repeats, ordered by (moment, id), as a clean table."""
     out = session.run_dir(spark, "compact")
     return sinks.write_log_table(_ops(spark, d), f"{out}/operations", dedupe=True).orderBy("moment", "id")
 
 
-def export_snapshot(spark, d):
+def export_snapshot(spark: SparkSession, d: str) -> DataFrame:
     """Snapshot both logs under a folder labelled with today's UTC date."""
     out = session.run_dir(spark, "snapshot")
     label = f"{SNAPSHOT_LABEL}-{dt.datetime.now(dt.timezone.utc).date().isoformat()}"
     return sinks.export_snapshot({"operations": _ops(spark, d), "properties_log": _props(spark, d)}, out, label)
 
 
-def export_json(spark, d):
+def export_json(spark: SparkSession, d: str) -> DataFrame:
     """The stored log written as JSON lines, read back."""
     out = session.run_dir(spark, "export-json")
     return sinks.export_json(_ops(spark, d).select(*LOG_COLUMNS), f"{out}/operations")
 
 
-def publish_views(spark, d):
+def publish_views(spark: SparkSession, d: str) -> DataFrame:
     """Publish the tables and views for SQL readers; report their sizes."""
     names = catalog.publish_views(spark, _ops(spark, d), _props(spark, d))
     return catalog.view_sizes(spark, names)
 
 
-def publish_table_functions(spark, d):
+def publish_table_functions(spark: SparkSession, d: str) -> DataFrame:
     """Publish the point-in-time SQL functions and call each with the defaults."""
     catalog.publish_views(spark, _ops(spark, d), _props(spark, d))
     catalog.publish_table_functions(spark)
@@ -525,7 +525,7 @@ def _await(query) -> None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {error}")
 
 
-def stream_ingest(spark, d):
+def stream_ingest(spark: SparkSession, d: str) -> DataFrame:
     """Ingest the landed block files as a stream into a fresh log folder."""
     out = session.run_dir(spark, "stream-ingest")
     blocks = stream_ingest_ops.landed_blocks_stream(spark, d, "chain_blocks.parquet")
@@ -541,7 +541,7 @@ def stream_ingest(spark, d):
     return stream_ingest_ops.read_log(spark, f"{out}/operations")
 
 
-def stream_dedup_replayed_blocks(spark, d):
+def stream_dedup_replayed_blocks(spark: SparkSession, d: str) -> DataFrame:
     """Stream the stored log and pass every operation once."""
     out = session.run_dir(spark, "stream-dedup")
     query = views.start_dedup_stream(views.log_stream(spark, d, "operations.parquet"), f"{out}/operations", f"{out}/checkpoint")
@@ -549,7 +549,7 @@ def stream_dedup_replayed_blocks(spark, d):
     return stream_ingest_ops.read_log(spark, f"{out}/operations")
 
 
-def stream_latest_state(spark, d):
+def stream_latest_state(spark: SparkSession, d: str) -> DataFrame:
     """Stream the stored log and keep each pair's rules and each delegator's last confirmation."""
     out = session.run_dir(spark, "stream-latest")
     stream = views.log_stream(session.stream_session(spark), d, "operations.parquet")
@@ -558,7 +558,7 @@ def stream_latest_state(spark, d):
     return views.read_changelog(spark, f"{out}/state", views.LATEST_STATE_KEYS, views.LATEST_STATE_SCHEMA)
 
 
-def stream_daily_counts(spark, d):
+def stream_daily_counts(spark: SparkSession, d: str) -> DataFrame:
     """Stream the stored log and keep the per-day counts."""
     out = session.run_dir(spark, "stream-daily")
     stream = views.log_stream(session.stream_session(spark), d, "operations.parquet")
@@ -567,7 +567,7 @@ def stream_daily_counts(spark, d):
     return views.read_changelog(spark, f"{out}/counts", ["date"], views.DAILY_COUNTS_SCHEMA)
 
 
-def stream_progress_cursor(spark, d):
+def stream_progress_cursor(spark: SparkSession, d: str) -> DataFrame:
     """Stream the landed blocks and publish the gap-free cursor from the first landed block."""
     out = session.run_dir(spark, "stream-cursor")
     first = _blocks(spark, d).agg(F.min("block_num")).first()[0]
