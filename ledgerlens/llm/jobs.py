@@ -11,11 +11,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import byte_bpe, mixing, quality, secret_spans, shard_tree
+from ledgerlens.llm import (
+    byte_bpe,
+    embedding_forest,
+    main_text,
+    mixing,
+    quality,
+    secret_spans,
+    shard_tree,
+    token_files,
+    web_archive,
+)
+from ledgerlens.llm import near_duplicates as near_duplicate_texts
 from ledgerlens.llm.numbering import with_start
 from ledgerlens.llm.storage import read_table, stored
 
 SHARDS = 8
+WORD_VOCABULARY = 49_408
+"""Ids of word_bpe_49k.json, special tokens included."""
+END_ID = 1
+"""Id that ends every document in token files."""
 
 
 def tokenizer_file(name: str) -> str:
@@ -102,3 +117,43 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(secret_spans.span_text(shapes), 256).alias("base_sha256"),
         secret_spans.span_text(F.col("found")).alias("spans"),
     )
+
+
+def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of near-equal embeddings with equal labels."""
+    return embedding_forest.link_embeddings(read_table(spark, tables_dir, "embeddings", "vec_id", "embedding", "label"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document and the one document kept of each."""
+    return near_duplicate_texts.find_near_duplicates(read_table(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, tables_dir, "pages", "page_id", "url", "html")
+    texts = pages.select("page_id", "url", main_text.main_text("html").alias("text"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC packages and list the records read back from them."""
+    pages = read_table(spark, tables_dir, "pages", "page_id", "url", "html")
+    folder, names = web_archive.write_archives(web_archive.mark_revisits(pages))
+    return web_archive.read_archives(folder, names).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to compressed files and digest what is read back."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as source:
+        definition = source.read()
+    folder, listed = token_files.write_token_files(docs, definition, end_id=END_ID, first_free=WORD_VOCABULARY)
+    return token_files.read_token_files(folder, listed).select(
+        "doc_id",
+        "start",
+        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.crc32("tokens").alias("ids_crc32"),
+    )

@@ -23,8 +23,8 @@ from ledgerlens.llm.numbering import with_start
 from ledgerlens.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_WORDS = 256
-SHARD_BLOCKS = 8192
+BLOCK_WORDS = 2048
+SHARD_BLOCKS = 1024
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
 """Weights of the sources in code-point order, repeating; a null source comes last."""

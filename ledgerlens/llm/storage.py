@@ -37,3 +37,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = session.run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def one_per_task(df: DataFrame, most_tasks: int = 10_000) -> DataFrame:
+    """Deal the rows of a stored table, each of which means much work, over as many tasks."""
+    return df.repartition(max(1, min(most_tasks, df.count())))
