@@ -131,7 +131,8 @@ def encode(text: Column | str, model: bytes) -> Column:
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
 
-    return token_ids(text)
+    # So declared, it is never evaluated a second time for an expression over its result.
+    return token_ids.asNondeterministic()(text)
 
 
 def decode(ids: Column | str, model: bytes) -> Column:
