@@ -226,7 +226,8 @@ def find_near_duplicates(
         return group.select(["bucket", "texts", "doc_id"]).append_column("root", pa.array(roots))
 
     ids = met.select(F.col("doc_id").alias("met_id")).distinct()
-    texts = table.join(ids, F.col("doc_id") == F.col("met_id"), "left_semi").withColumnRenamed("doc_id", "text_id")
+    # Ids of similar texts grow with the table: merge, never broadcast them.
+    texts = table.join(ids.hint("merge"), F.col("doc_id") == F.col("met_id"), "left_semi").withColumnRenamed("doc_id", "text_id")
     texts = stored(texts, "bucket-texts")
 
     def roots(dealt: DataFrame) -> DataFrame:
