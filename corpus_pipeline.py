@@ -24,10 +24,9 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     Null and empty texts are too short.
     """
     labels = read_table(spark, tables_dir, "labels", "doc_id", "quality")
-    signals = stored(quality.add_signals(docs.select("doc_id", "lang", "text")).drop("text"), "signals")
-    cutoffs = quality.fit_cutoffs(signals, labels)
-    whole = quality.add_signals(docs.select(F.struct("*").alias("document"), "lang", "text"))
-    return quality.judge(whole, cutoffs).where("kept").select("document.*")
+    whole = docs.select(F.struct("*").alias("document"), "doc_id", "lang", "text")
+    signals = stored(quality.add_signals(whole).drop("text"), "signals")
+    return quality.judge(signals, quality.fit_cutoffs(signals, labels)).where("kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
