@@ -35,7 +35,7 @@ BUCKET_TEXTS = 1000
 """Different texts compared together; larger buckets are compared part by part."""
 
 _PARAMETER_BITS = 13
-_ELEMENTS = 1 << 15
+_ELEMENTS = 1 << 13
 
 
 def frequency_sketch(docs: DataFrame, text: str = "text") -> np.ndarray:

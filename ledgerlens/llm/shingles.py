@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 WORDS = 5
+SEGMENT = 1 << 19
+"""Bytes hashed at a time, which bounds the memory for very long texts."""
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -43,15 +45,23 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(texts)
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    powers, inverses = _powers(max(20, int(len(data)).bit_length()))
     gap = _SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.r_[True, gap[:-1]] | edge[:-1]
     after = np.r_[gap[1:], True] | edge[1:]
     begins, ends = np.flatnonzero(~gap & before), np.flatnonzero(~gap & after) + 1
-    sums = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)])]
-    hashes = mix((sums[ends] - sums[begins]) * inverses[begins])
+    hashes = np.empty(len(begins), np.uint64)
+    done = 0
+    while done < len(begins):  # whole words of about a segment at a time
+        start = begins[done]
+        until = max(done + 1, int(np.searchsorted(ends, start + SEGMENT, side="right")))
+        part = data[start : ends[until - 1]].astype(np.uint64) + np.uint64(1)
+        powers, inverses = _powers(max(SEGMENT.bit_length(), len(part).bit_length()))
+        sums = np.r_[np.uint64(0), np.cumsum(part * powers[: len(part)])]
+        first = begins[done:until] - start
+        hashes[done:until] = mix((sums[ends[done:until] - start] - sums[first]) * inverses[first])
+        done = until
     return hashes, np.searchsorted(begins, offsets)
 
 
@@ -95,7 +105,7 @@ def occurrences(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def slices(batch: pa.RecordBatch, column: int, most_bytes: int = 4 << 20):
+def slices(batch: pa.RecordBatch, column: int, most_bytes: int = 2 << 20):
     """Cut a batch into runs of rows whose texts hold about ``most_bytes`` together."""
     _, offsets = text_bytes(batch.column(column))
     start = 0

@@ -50,6 +50,15 @@ def test_shingles_match_a_plain_count():
     assert len(set(elements[:, 0].tolist())) == 5 and len(set(elements[:, 1].tolist())) == 1
 
 
+def test_word_hashes_do_not_depend_on_segments(monkeypatch):
+    rng = random.Random(9)
+    texts = pa.array([" ".join(words(rng, 500)), "z" * 5000 + " end", ""])
+    whole = shingles.word_hashes(texts)
+    monkeypatch.setattr(shingles, "SEGMENT", 64)
+    parts = shingles.word_hashes(texts)
+    assert (whole[0] == parts[0]).all() and whole[1].tolist() == parts[1].tolist() == [0, 500, 502, 502]
+
+
 def test_draws_agree_as_often_as_the_weighted_similarity():
     rng = random.Random(3)
     base = words(rng, 300)
