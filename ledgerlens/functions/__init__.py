@@ -1,28 +1,28 @@
 """Column expressions shared by the operators; all built-in, JVM-side."""
 
 from ledgerlens.functions.columns import (
-    as_column,
     block_time,
     encode_moment,
     format_instant,
-    is_object_json,
     leading_integer,
     moment_cut,
     operation_id,
+    parse_instant,
+    parse_json,
     payload_accepted,
     rulesets_empty,
     to_day,
 )
 
 __all__ = [
-    "as_column",
     "block_time",
     "encode_moment",
     "format_instant",
-    "is_object_json",
     "leading_integer",
     "moment_cut",
     "operation_id",
+    "parse_instant",
+    "parse_json",
     "payload_accepted",
     "rulesets_empty",
     "to_day",

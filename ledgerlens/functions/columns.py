@@ -17,17 +17,13 @@ BLOCK_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]"
 # Instants written back out: milliseconds and a literal Z (UTC session).
 INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
+# Instants read: a date, a time to the second or finer, and a zone.
+ZONED_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
+
 _CUT_TYPE = "decimal(38,18)"
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 
 
-def as_column(value) -> Column:
-    """A Column as is, a column name for ``str`` given via ``F.col``, else a literal."""
-    if isinstance(value, Column):
-        return value
-    return F.lit(value)
-
-
 def moment_cut(value) -> Column:
     """An exact decimal cut-off for comparisons with ``moment``.
 
@@ -93,6 +89,12 @@ def block_time(text="timestamp") -> Column:
     return F.try_to_timestamp(col, F.lit(BLOCK_TIME_PATTERN))
 
 
+def parse_instant(text) -> Column:
+    """An ISO-8601 instant such as ``2024-01-04T23:59:00.000Z``; null for any other text."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.try_to_timestamp(col, F.lit(ZONED_TIME_PATTERN))
+
+
 def format_instant(ts) -> Column:
     """ISO-8601 text with milliseconds and ``Z`` (the session runs in UTC)."""
     col = F.col(ts) if isinstance(ts, str) else ts
@@ -116,11 +118,19 @@ def leading_integer(text) -> Column:
     return F.when(digits != "", digits.try_cast("long"))
 
 
-def is_object_json(text) -> Column:
-    """True when the text parses as a JSON object (false for null or broken text)."""
+def parse_json(text) -> Column:
+    """The text as a variant; null unless the whole text is one JSON value.
+
+    Spark's parser stops behind the first value and ignores what follows.
+    Read as the first of two array elements, a value with anything behind it
+    no longer gives exactly two.
+    """
     col = F.col(text) if isinstance(text, str) else text
-    kind = F.schema_of_variant(F.try_parse_json(col))
-    return F.coalesce(kind.startswith("OBJECT"), F.lit(False))
+    pair = F.try_parse_json(F.concat(F.lit("["), col, F.lit(',"end"]')))
+    whole = (F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2) & (
+        F.try_variant_get(pair, "$[1]", "string") == "end"
+    )
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def payload_accepted(json_str="json_str") -> Column:
@@ -132,7 +142,7 @@ def payload_accepted(json_str="json_str") -> Column:
     included.
     """
     col = F.col(json_str) if isinstance(json_str, str) else json_str
-    doc = F.try_parse_json(col)
+    doc = parse_json(col)
     field = F.try_variant_get(doc, "$.accepted", "variant")
     kind = F.schema_of_variant(field)
     as_number = F.try_variant_get(field, "$", "double")
@@ -150,5 +160,5 @@ def payload_accepted(json_str="json_str") -> Column:
 def rulesets_empty(json_str="json_str") -> Column:
     """True when the payload's ``rulesets`` key holds an empty JSON array."""
     col = F.col(json_str) if isinstance(json_str, str) else json_str
-    rules = F.try_variant_get(F.try_parse_json(col), "$.rulesets", "array<variant>")
+    rules = F.try_variant_get(parse_json(col), "$.rulesets", "array<variant>")
     return F.coalesce(F.size(rules) == 0, F.lit(False))

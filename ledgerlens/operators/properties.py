@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import leading_integer
+from ledgerlens.functions.columns import leading_integer, parse_instant, parse_json
 from ledgerlens.operators.timeline import asof_attach, index_in_order
 
 # The keys the ingester writes, in the column order of the typed state row.
@@ -53,14 +53,9 @@ def _nonempty(col):
     return F.when(F.trim(col) != "", col)
 
 
-def parse_instant(col):
-    """An ISO-8601 instant (e.g. ``2024-01-04T23:59:00.000Z``); null when unparsable."""
-    return _nonempty(col).try_cast("timestamp")
-
-
 def json_string_array(col):
     """A JSON array of strings; null for anything that is not a JSON array."""
-    items = F.try_variant_get(F.try_parse_json(_nonempty(col)), "$", "array<string>")
+    items = F.try_variant_get(parse_json(col), "$", "array<string>")
     return items
 
 
@@ -92,7 +87,8 @@ def lag_timeline(changes: DataFrame, width: int = SEQ_BUCKET_WIDTH) -> DataFrame
     """Every ``lag`` write typed, with the buffering state last written before it.
 
     ``buffering`` is the latest ``buffering`` write with a smaller ``seq``
-    (an as-of lookup along ``seq``), parsed as a flag.
+    (an as-of lookup along ``seq``), parsed as a flag.  Rows come in ``seq``
+    order.
     """
     lags = changes.where(F.col("key") == "lag").select(
         "seq", "written_at", leading_integer("value").alias("lag"), F.col("seq").alias("moment")
@@ -101,7 +97,7 @@ def lag_timeline(changes: DataFrame, width: int = SEQ_BUCKET_WIDTH) -> DataFrame
         F.col("seq").alias("id"), F.col("seq").alias("moment"), parse_flag(F.col("value")).alias("flag")
     )
     attached = asof_attach(lags, flags, [], ("flag",), "buffering_", width)
-    return attached.select("seq", "written_at", "lag", F.col("buffering_flag").alias("buffering"))
+    return attached.select("seq", "written_at", "lag", F.col("buffering_flag").alias("buffering")).orderBy("seq")
 
 
 def buffering_episodes(changes: DataFrame, width: int = SEQ_BUCKET_WIDTH) -> DataFrame:

@@ -42,8 +42,9 @@ def typed_value(df: DataFrame, column: str, value) -> Column:
     """A literal typed for comparison with ``df[column]``.
 
     Decimals get a wide exact decimal (values wider than the column still
-    compare exactly); timestamps accept datetimes or ISO text; other values
-    are cast to the column's type.  Columns pass through.
+    compare exactly); whole numbers stay as wide as they are, so a small
+    integer column is widened and never overflows; timestamps accept datetimes
+    or ISO text; other values are cast to the column's type.  Columns pass through.
     """
     if isinstance(value, Column):
         return value
@@ -52,7 +53,7 @@ def typed_value(df: DataFrame, column: str, value) -> Column:
         return F.lit(None).cast(dtype)
     if isinstance(dtype, T.IntegralType) and not isinstance(value, bool):
         if isinstance(value, int) or (isinstance(value, Decimal) and value == value.to_integral_value()):
-            return F.lit(int(value)).cast(dtype if abs(int(value)) < 2**31 else T.LongType())
+            return F.lit(int(value) if abs(int(value)) < 2**63 else Decimal(int(value)))
         return moment_cut(value)
     if isinstance(dtype, T.DecimalType):
         return moment_cut(value)

@@ -149,11 +149,10 @@ def accounts_both_roles(ops: DataFrame) -> DataFrame:
     return per_account.where((F.col("as_delegator") > 0) & (F.col("as_voter") > 0) & F.col("account").isNotNull())
 
 
-def rejection_rate_by_delegator(ops: DataFrame) -> DataFrame:
-    """Per delegator with confirmations: confirmations, rejections and their ratio."""
+def _rejection_rate(ops: DataFrame, role: str) -> DataFrame:
     confirms = ops.where(_is_confirm())
     return (
-        confirms.groupBy("delegator")
+        confirms.groupBy(role)
         .agg(
             F.count(F.lit(1)).alias("confirmations"),
             F.count_if(~payload_accepted("json_str")).alias("rejections"),
@@ -162,6 +161,11 @@ def rejection_rate_by_delegator(ops: DataFrame) -> DataFrame:
     )
 
 
+def rejection_rate_by_delegator(ops: DataFrame) -> DataFrame:
+    """Per delegator with confirmations: confirmations, rejections and their ratio."""
+    return _rejection_rate(ops, "delegator")
+
+
 def duplicate_operations_audit(ops: DataFrame) -> DataFrame:
     """Ids stored more than once, with their block and number of copies."""
     return (
@@ -177,12 +181,61 @@ def rejection_rate_by_voter(ops: DataFrame) -> DataFrame:
     The voter-side view of :func:`rejection_rate_by_delegator`: a voter whose
     orders are often rejected is sending orders its rules do not allow.
     """
-    confirms = ops.where(_is_confirm())
-    return (
-        confirms.groupBy("voter")
-        .agg(
-            F.count(F.lit(1)).alias("confirmations"),
-            F.count_if(~payload_accepted("json_str")).alias("rejections"),
-        )
-        .withColumn("rejection_rate", F.col("rejections").cast("double") / F.col("confirmations").cast("double"))
+    return _rejection_rate(ops, "voter")
+
+
+def operations_per_block_range(ops: DataFrame, size: int = 100_000) -> DataFrame:
+    """Stored rows, blocks with rows and payload bytes per range of ``size`` block numbers.
+
+    Ranges run from the first to the last stored block without gaps; one
+    without rows has zeros.
+    """
+    counted = ops.groupBy(F.floor(F.col("block_num") / size).alias("range")).agg(
+        F.count(F.lit(1)).alias("operations"),
+        F.count_distinct("block_num").alias("blocks"),
+        F.sum(F.octet_length("json_str").cast("long")).alias("payload_bytes"),
+    )
+    bounds = ops.agg(F.floor(F.min("block_num") / size).alias("low"), F.floor(F.max("block_num") / size).alias("high"))
+    ranges = bounds.where("low is not null").select(F.explode(F.sequence("low", "high")).alias("range"))
+    first = F.col("range") * size
+    return ranges.join(counted, "range", "left").select(
+        first.cast("int").alias("first_block"),
+        (first + size - 1).cast("int").alias("last_block"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("operations", "blocks", "payload_bytes")],
+    )
+
+
+def confirmation_delays(ops: DataFrame) -> DataFrame:
+    """Per delegator: vote orders, those answered, and how long answers took.
+
+    An order's answer is the first later confirmation of the same pair whose
+    ``order_ref`` names the order's transaction.  Percentiles are delays that
+    occurred, never values in between.
+    """
+    once = ops.dropDuplicates(["id"])
+    orders = once.where(F.col("operation_type") == SEND_VOTEORDER).select(
+        "id", "delegator", "voter", "transaction_id", "moment", "timestamp"
+    )
+    answers = once.where(_is_confirm()).select(
+        F.col("delegator").alias("by"),
+        F.col("voter").alias("to"),
+        F.get_json_object("json_str", "$.order_ref").alias("order_ref"),
+        F.struct("moment", "id", "timestamp").alias("answer"),
+    )
+    named = (
+        (F.col("delegator") == F.col("by"))
+        & (F.col("voter") == F.col("to"))
+        & (F.col("transaction_id") == F.col("order_ref"))
+        & (F.col("answer.moment") > F.col("moment"))
+    )
+    first = orders.join(answers, named, "left").groupBy("id").agg(
+        F.first("delegator").alias("delegator"), F.first("timestamp").alias("sent"), F.min("answer").alias("answer")
+    )
+    delay = F.col("answer.timestamp").cast("double") - F.col("sent").cast("double")
+    return first.select("delegator", delay.alias("delay")).groupBy("delegator").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("delay").alias("answered"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("median_seconds"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY delay)").alias("p95_seconds"),
+        F.max("delay").alias("slowest_seconds"),
     )

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import block_time, encode_moment, leading_integer, operation_id
+from ledgerlens.functions.columns import block_time, encode_moment, leading_integer, operation_id, parse_json
 from ledgerlens.operators.blocks import gap_free_cursor
 from ledgerlens.operators.properties import upsert_properties
 from ledgerlens.schema import CONFIRM_VOTE, LOG_COLUMNS, SEND_VOTEORDER, SET_RULES
@@ -53,7 +53,7 @@ def classify_operations(protocol_ops: DataFrame, guards: list[tuple[str, str]] |
     ``(command key, operation type)`` tests in order; the first key the
     command has decides the type (default: ``COMMAND_TYPES``).
     """
-    doc = F.try_parse_json(F.col("json"))
+    doc = parse_json("json")
     well_formed = F.coalesce(
         (_json_kind(doc, "$.delegator") == "STRING")
         & (_json_kind(doc, "$.voter") == "STRING")

@@ -28,7 +28,7 @@ from ledgerlens.functions.columns import leading_integer, payload_accepted, time
 from ledgerlens.operators import blocks as block_ops
 from ledgerlens.operators import health, joins, properties, relational, rules, summaries
 from ledgerlens.plans import catalog, ingest
-from ledgerlens.schema import CONFIRM_VOTE, LOG_COLUMNS, SET_RULES
+from ledgerlens.schema import CONFIRM_VOTE, LOG_COLUMNS, PROPERTIES_LOG_SCHEMA, SET_RULES
 from ledgerlens.sources import blocks as block_sources
 from ledgerlens.sources import sinks, tables
 from ledgerlens.streaming import ingest as stream_ingest_ops
@@ -95,6 +95,16 @@ def operations_per_day_by_type(spark: SparkSession, d: str) -> DataFrame:
     return summaries.operations_per_day_by_type(_ops(spark, d))
 
 
+def operations_per_block_range(spark: SparkSession, d: str) -> DataFrame:
+    """Rows, blocks and payload bytes per range of 100,000 block numbers."""
+    return summaries.operations_per_block_range(_ops(spark, d))
+
+
+def confirmation_delays(spark: SparkSession, d: str) -> DataFrame:
+    """How completely and how fast each delegator's daemon answers, from the log whose confirmations name their orders."""
+    return summaries.confirmation_delays(tables.read_operations(spark, tables.table_path(d, "linked_operations")))
+
+
 def delegators(spark: SparkSession, d: str) -> DataFrame:
     """Activity summary per delegator."""
     return summaries.delegators(_ops(spark, d))
@@ -518,6 +528,10 @@ def publish_table_functions(spark: SparkSession, d: str) -> DataFrame:
 
 # -- streams (run to completion over what has landed, then read back) ---------------
 
+def _files(spark: SparkSession, d: str, table: str) -> tuple[str, str]:
+    return stream_ingest_ops.table_files(spark, tables.table_path(d, table))
+
+
 def _await(query) -> None:
     query.awaitTermination()
     error = query.exception()
@@ -528,7 +542,7 @@ def _await(query) -> None:
 def stream_ingest(spark: SparkSession, d: str) -> DataFrame:
     """Ingest the landed block files as a stream into a fresh log folder."""
     out = session.run_dir(spark, "stream-ingest")
-    blocks = stream_ingest_ops.landed_blocks_stream(spark, d, "chain_blocks.parquet")
+    blocks = stream_ingest_ops.landed_blocks_stream(spark, *_files(spark, d, "chain_blocks"))
     query = stream_ingest_ops.start_ingest_stream(
         blocks,
         f"{out}/operations",
@@ -544,7 +558,7 @@ def stream_ingest(spark: SparkSession, d: str) -> DataFrame:
 def stream_dedup_replayed_blocks(spark: SparkSession, d: str) -> DataFrame:
     """Stream the stored log and pass every operation once."""
     out = session.run_dir(spark, "stream-dedup")
-    query = views.start_dedup_stream(views.log_stream(spark, d, "operations.parquet"), f"{out}/operations", f"{out}/checkpoint")
+    query = views.start_dedup_stream(views.log_stream(spark, *_files(spark, d, "operations")), f"{out}/operations", f"{out}/checkpoint")
     _await(query)
     return stream_ingest_ops.read_log(spark, f"{out}/operations")
 
@@ -552,7 +566,7 @@ def stream_dedup_replayed_blocks(spark: SparkSession, d: str) -> DataFrame:
 def stream_latest_state(spark: SparkSession, d: str) -> DataFrame:
     """Stream the stored log and keep each pair's rules and each delegator's last confirmation."""
     out = session.run_dir(spark, "stream-latest")
-    stream = views.log_stream(session.stream_session(spark), d, "operations.parquet")
+    stream = views.log_stream(session.stream_session(spark), *_files(spark, d, "operations"))
     query = views.start_latest_state_stream(stream, f"{out}/state", f"{out}/checkpoint")
     _await(query)
     return views.read_changelog(spark, f"{out}/state", views.LATEST_STATE_KEYS, views.LATEST_STATE_SCHEMA)
@@ -561,23 +575,43 @@ def stream_latest_state(spark: SparkSession, d: str) -> DataFrame:
 def stream_daily_counts(spark: SparkSession, d: str) -> DataFrame:
     """Stream the stored log and keep the per-day counts."""
     out = session.run_dir(spark, "stream-daily")
-    stream = views.log_stream(session.stream_session(spark), d, "operations.parquet")
+    stream = views.log_stream(session.stream_session(spark), *_files(spark, d, "operations"))
     query = views.start_daily_counts_stream(stream, f"{out}/counts", f"{out}/checkpoint")
     _await(query)
     return views.read_changelog(spark, f"{out}/counts", ["date"], views.DAILY_COUNTS_SCHEMA)
 
 
-def stream_progress_cursor(spark: SparkSession, d: str) -> DataFrame:
-    """Stream the landed blocks and publish the gap-free cursor from the first landed block."""
-    out = session.run_dir(spark, "stream-cursor")
+def _published(spark: SparkSession, d: str, job: str, clock=None) -> DataFrame:
+    """Run the whole ingestion stream and return the properties change log it wrote."""
+    out = session.run_dir(spark, job)
     first = _blocks(spark, d).agg(F.min("block_num")).first()[0]
-    blocks = stream_ingest_ops.landed_blocks_stream(spark, d, "chain_blocks.parquet")
-    query = views.start_progress_stream(blocks, f"{out}/properties_log", f"{out}/checkpoint", start_block=first)
+    query = stream_ingest_ops.start_ingest_stream(
+        stream_ingest_ops.landed_blocks_stream(spark, *_files(spark, d, "chain_blocks")),
+        f"{out}/operations",
+        f"{out}/checkpoint",
+        f"{out}/quarantine",
+        stored_paths=[tables.table_path(d, "operations")],
+        start_block=first,
+        properties_path=f"{out}/properties_log",
+        clock=clock,
+    )
     _await(query)
-    props_path = f"{out}/properties_log"
-    if stream_ingest_ops.path_exists(spark, props_path):
-        current = properties.upsert_properties(tables.read_properties_log(spark, props_path))
-        cursor = current.where(F.col("key") == "last_processed_block").agg(F.max(leading_integer("value"))).scalar()
-    else:
-        cursor = F.lit(None)
+    if not stream_ingest_ops.path_exists(spark, f"{out}/properties_log"):
+        return spark.createDataFrame([], PROPERTIES_LOG_SCHEMA)
+    return tables.read_properties_log(spark, f"{out}/properties_log")
+
+
+def run_ingester(spark: SparkSession, d: str) -> DataFrame:
+    """Run ingestion with each copy's landing time as the clock; the cursor and lag readings it published."""
+    written = _published(spark, d, "ingester", F.col("landed_at"))
+    block = F.expr(f"seq div {stream_ingest_ops.SEQ_STEP}").cast("int").alias("block_num")
+    readings = written.where(F.col("key").isin("lag", "lag_update_time", "buffering")).select(block, "key", "value")
+    cursor = written.where(F.col("key") == "last_processed_block").groupBy("key").agg(F.max_by("value", "seq").alias("value"))
+    return readings.unionByName(cursor.select(F.col("value").cast("int").alias("block_num"), "key", "value"))
+
+
+def stream_progress_cursor(spark: SparkSession, d: str) -> DataFrame:
+    """The gap-free cursor that the ingestion stream published after storing its rows."""
+    current = properties.upsert_properties(_published(spark, d, "stream-cursor"))
+    cursor = current.where(F.col("key") == "last_processed_block").agg(F.max(leading_integer("value"))).scalar()
     return spark.range(1).select(cursor.cast("long").alias("last_processed_block"))

@@ -2,8 +2,8 @@
 
 Each ``sql/<name>.sql`` file states the result of the job of the same name
 (with the job's default parameters) over views named after the tables:
-``operations``, ``chain_blocks``, ``properties_log`` and ``watchlist``.  It
-is written for an embedded SQL engine (DuckDB dialect) and used to check
+``operations``, ``chain_blocks``, ``properties_log``, ``watchlist`` and
+``linked_operations``.  It is written for an embedded SQL engine (DuckDB dialect) and used to check
 the Spark jobs against an independent formulation.  Jobs whose output is
 not fixed (exports of files, catalog publication) have no file.
 """

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import block_time
+from ledgerlens.functions.columns import block_time, parse_json
 
 PREFERRED_FEED = "feed-a"
 PROTOCOL_KIND = "custom_json"
@@ -97,7 +97,7 @@ def extract_operations(blocks: DataFrame, protocol_id: str = PROTOCOL_ID, merge:
     if merge:
         blocks = merge_block_feeds(blocks)
     ops = protocol_operations(blocks, protocol_id)
-    doc = F.try_parse_json("json")
+    doc = parse_json("json")
     return ops.where(F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))).select(
         "block_num",
         F.col("transaction_num").cast("int").alias("transaction_num"),
@@ -117,6 +117,6 @@ def command_text(json: str | Column) -> Column:
     the text always parses back to the same JSON value.
     """
     text = F.col(json) if isinstance(json, str) else json
-    command = F.try_variant_get(F.try_parse_json(text), "$.command", "variant")
+    command = F.try_variant_get(parse_json(text), "$.command", "variant")
     raw = F.get_json_object(text, "$.command")
     return F.when(F.schema_of_variant(command) == "STRING", F.to_json(command)).otherwise(raw)

@@ -28,17 +28,20 @@ def _run_folder(path: str) -> str:
     return f"{path.rstrip('/')}/ingest_run={uuid.uuid4().hex[:16]}"
 
 
-def append_operations(rows: DataFrame, path: str, width: int = BLOCK_BUCKET_WIDTH) -> DataFrame:
+def append_operations(
+    rows: DataFrame, path: str, width: int = BLOCK_BUCKET_WIDTH, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Append log rows under ``path`` as one committed run folder, partitioned by block range.
 
     Rows are range-partitioned on ``block_num`` and sorted by clock inside
     each file, so a run writes few files per block range and Parquet
     statistics on ``moment`` stay tight.  Readers of ``path`` see every run;
-    a failed run leaves no committed files.  Returns the rows of this run.
+    a failed run leaves no committed files.  ``extra`` columns are stored
+    beside those of the log.  Returns the rows of this run.
     """
     target = _run_folder(path)
     (
-        rows.select(*LOG_COLUMNS)
+        rows.select(*LOG_COLUMNS, *extra)
         # Contiguous block ranges per task: each task writes into one or two
         # block-range folders instead of one file in every folder it touches.
         .repartitionByRange("block_num", "id")
@@ -151,10 +154,13 @@ def write_log_table(rows: DataFrame, target: str, width: int = BLOCK_BUCKET_WIDT
     )
     fs, target_path = _fs(spark, target)
     _, staging_path = _fs(spark, staging)
+    aside = None
     if fs.exists(target_path):
         _, aside = _fs(spark, f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}")
         if not fs.rename(target_path, aside):
             raise RuntimeError(f"could not move the old table at {target} aside")
     if not fs.rename(staging_path, target_path):
+        if aside is not None:
+            fs.rename(aside, target_path)
         raise RuntimeError(f"could not move the new table into {target}")
     return spark.read.schema(OPERATIONS_SCHEMA).parquet(target).select(*LOG_COLUMNS)

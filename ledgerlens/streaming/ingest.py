@@ -4,30 +4,39 @@ Block files land in a folder (one file per delivery batch, from any feed).
 A checkpointed file-stream source picks up each new file once; every
 micro-batch runs the batch ingestion plan and appends its rows to the log
 table, its refused rows to the quarantine and, once its rows are committed,
-moves the ``last_processed_block`` cursor in the properties change log.
+publishes the ``last_processed_block`` cursor and the lag readings in the
+properties change log.
 
 Repeats are handled without a watermark, so nothing is lost to lateness:
-each micro-batch anti-joins its rows against the log restricted to the
-batch's block range (partition pruning on ``block_bucket``).  A micro-batch
-that is re-run after a failure therefore appends nothing twice.  Within a
-micro-batch the preferred feed's copy of a block wins; across micro-batches
-the first copy to land wins.
+each micro-batch compares its rows with what is stored for its block range
+(partition pruning on ``block_bucket``), so one that is re-run after a failure
+appends nothing twice.  Copies of a block with differing content may land in
+different micro-batches.  The log keeps the rows of each with a digest of the
+copy, and :func:`read_log` shows those of the copy that batch ingestion would
+have chosen, whatever the order of landing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerlens.operators.blocks import gap_free_cursor
-from ledgerlens.operators.properties import upsert_properties
-from ledgerlens.functions.columns import leading_integer
+from ledgerlens.functions.columns import block_time, format_instant
+from ledgerlens.operators.blocks import lag_seconds
 from ledgerlens.plans.ingest import plan_ingest
 from ledgerlens.schema import CHAIN_BLOCKS_SCHEMA, LOG_COLUMNS, OPERATIONS_SCHEMA, PROPERTIES_LOG_SCHEMA
 from ledgerlens.session import configure
-from ledgerlens.sources.sinks import BLOCK_BUCKET_WIDTH, append_operations, append_properties, write_quarantine
+from ledgerlens.sources.blocks import PREFERRED_FEED, merge_block_feeds
+from ledgerlens.sources.sinks import BLOCK_BUCKET_WIDTH, append_operations, block_bucket, write_quarantine
+
+LAG_EVERY, BUFFERING_LAG = 50, 200
+"""Blocks between lag readings, and seconds of lag above which blocks are buffered."""
 
+REFUSED = "block_num int, transaction_num int, operation_num int, reason string, transaction_id string, json string"
 START_MARKER = "ledgerlens_start_block"
 # Files taken per micro-batch by default: a backlog is caught up in bounded
 # batches instead of one batch holding everything that landed.
@@ -42,6 +51,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_files(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Folder and file-name filter that stream the Parquet table at ``path``.
+
+    A table is a folder of part files or a single file; Spark streams only
+    folders, so a file is named by a filter on the folder that holds it.
+    """
+    jvm = spark.sparkContext._jvm
+    location = jvm.org.apache.hadoop.fs.Path(path)
+    fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(location).isDirectory():
+        return path, "*.parquet"
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return folder, name
+
+
 def landed_blocks_stream(
     spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
@@ -74,39 +98,145 @@ def pinned_start_block(spark: SparkSession, checkpoint: str, start_block: int |
 
 def _stored_log(spark: SparkSession, paths: list[str], lo: int, hi: int) -> DataFrame | None:
     """Stored rows of blocks ``lo..hi``; partition folders outside the range are pruned."""
-    present = [p for p in paths if path_exists(spark, p)]
-    if not present:
-        return None
     frames = []
-    for p in present:
-        df = spark.read.schema(OPERATIONS_SCHEMA).parquet(p)
-        if "block_bucket" in df.columns:
-            df = df.where(F.col("block_bucket").between(lo // BLOCK_BUCKET_WIDTH, hi // BLOCK_BUCKET_WIDTH))
-        frames.append(df.where(F.col("block_num").between(lo, hi)).select(*LOG_COLUMNS))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def advance_cursor(spark: SparkSession, numbers_path: str, properties_path: str, start_block) -> None:
-    """Move ``last_processed_block`` to the end of the gap-free run of landed blocks.
-
-    ``numbers_path`` holds the distinct block numbers seen so far; only the
-    numbers above the current cursor are read.  A change row is appended to
-    the properties change log only when the cursor moves.
+    for path in paths:
+        if path_exists(spark, path):
+            df = spark.read.schema(OPERATIONS_SCHEMA).parquet(path)
+            if "block_bucket" in df.columns:
+                df = df.where(F.col("block_bucket").between(lo // BLOCK_BUCKET_WIDTH, hi // BLOCK_BUCKET_WIDTH))
+            frames.append(df.where(F.col("block_num").between(lo, hi)).select(*LOG_COLUMNS))
+    return reduce(DataFrame.unionByName, frames) if frames else None
+
+
+# -- delivered copies of blocks -------------------------------------------------------
+
+def _copies_path(log_path: str) -> str:
+    return f"{log_path.rstrip('/')}_copies"
+
+
+def _with_copy(merged: DataFrame) -> DataFrame:
+    """Add ``copy``, a digest of the block's content, and ``preference``, its place among all copies."""
+    keys = [F.when(F.col("feed") == PREFERRED_FEED, 0).otherwise(1).alias("other_feed")]
+    for name in ("feed", "landed_at", "block_id"):
+        keys += [F.col(name).isNull().alias(f"no_{name}"), name]
+    content = F.to_json(F.struct("timestamp", "transactions"))
+    return merged.withColumns({"copy": F.sha2(content, 256), "preference": F.struct(*keys)})
+
+
+def keep_winning_copies(rows: DataFrame, log_path: str) -> DataFrame:
+    """Drop rows of block copies that a preferred copy with other content has replaced.
+
+    ``rows`` are stored rows with ``block_num`` and ``copy``.  Only blocks
+    delivered with differing content take part in the join.
+    """
+    spark = rows.sparkSession
+    if not path_exists(spark, _copies_path(log_path)):
+        return rows
+    copies = spark.read.parquet(_copies_path(log_path)).groupBy(F.col("block_num").alias("contested")).agg(
+        F.min_by("copy", "preference").alias("winner"), F.min("copy").alias("least"), F.max("copy").alias("most")
+    )
+    contested = copies.where("least <> most").select("contested", "winner")
+    joined = rows.join(contested, F.col("block_num") == F.col("contested"), "left")
+    return joined.where(F.col("winner").isNull() | (F.col("winner") == F.col("copy"))).select(*rows.columns)
+
+
+def _unseen(rows: DataFrame, path: str, keys: list[str], lo: int, hi: int) -> DataFrame:
+    """Rows whose keys the folder at ``path`` does not hold yet for blocks ``lo..hi``."""
+    spark = rows.sparkSession
+    if not path_exists(spark, path):
+        return rows
+    named = StructType([field for field in rows.schema.fields if field.name in {*keys, "block_num"}])
+    seen = spark.read.schema(named).parquet(path)
+    if "block_bucket" in seen.columns:
+        seen = seen.where(F.col("block_bucket").between(lo // BLOCK_BUCKET_WIDTH, hi // BLOCK_BUCKET_WIDTH))
+    seen = seen.where(F.col("block_num").between(lo, hi)).select(*keys).distinct()
+    return rows.join(seen, keys, "left_anti").select(*rows.columns)
+
+
+# -- properties published by the stream ------------------------------------------------
+
+PUBLISHED = ["lag", "lag_update_time", "lag_description", "buffering", "last_processed_block"]
+RUNS = "low long, high long"
+SEQ_STEP = 10
+"""The sequence number of a property write is its block number times this, plus the key's place in ``PUBLISHED``."""
+
+
+# Fixed text the ingester writes beside every lag reading.
+LAG_DESCRIPTION = (
+    "Lag field shows a delay between current timestamp and the timestamp of last processed block in seconds."
+)
+
+
+def lag_property_changes(blocks: DataFrame, clock: Column | None = None) -> DataFrame:
+    """``block_num, key, value`` of the lag readings for every block number divisible by 50.
+
+    ``clock`` is "now", by default the current time; it may be a column of
+    ``blocks``.  Of several copies of a block the one with the earliest clock
+    counts, then the one with the smaller lag; copies whose time does not
+    parse give no reading.
     """
-    numbers = spark.read.parquet(numbers_path).select("block_num")
-    props = spark.read.schema(PROPERTIES_LOG_SCHEMA).parquet(properties_path) if path_exists(spark, properties_path) else None
-    start = F.lit(start_block).cast("long") if start_block is not None else numbers.agg(F.min("block_num")).scalar().cast("long")
-    if props is not None:
-        current = upsert_properties(props).where(F.col("key") == "last_processed_block")
-        cursor = current.agg(F.max(leading_integer("value"))).scalar()
-        start = F.coalesce(cursor + 1, start)
-        numbers = numbers.where(F.col("block_num") >= F.coalesce(cursor, F.lit(0)))
-    moved = gap_free_cursor(numbers, start).where(F.col("last_processed_block").isNotNull())
-    changes = moved.select(F.lit("last_processed_block").alias("key"), F.col("last_processed_block").cast("string").alias("value"))
-    append_properties(changes, props, properties_path)
+    now = F.current_timestamp() if clock is None else clock
+    timed = blocks.where(F.col("block_num") % LAG_EVERY == 0).select(
+        "block_num", now.alias("now"), block_time("timestamp").alias("made")
+    )
+    lag = lag_seconds(F.col("now"), F.col("made"))
+    reading = timed.where("now is not null and made is not null").groupBy("block_num").agg(
+        F.min(F.struct("now", lag.alias("lag"))).alias("r")
+    )
+    values = {
+        "lag": F.col("r.lag").cast("string"),
+        "lag_update_time": format_instant("r.now"),
+        "lag_description": F.lit(LAG_DESCRIPTION),
+        "buffering": (F.col("r.lag") > BUFFERING_LAG).cast("string"),
+    }
+    pairs = F.array(*[F.struct(F.lit(k).alias("key"), v.alias("value")) for k, v in values.items()])
+    return reading.select("block_num", F.inline(pairs))
+
+
+def _publish(changes: DataFrame, properties_path: str) -> None:
+    """Append ``block_num, key, value`` rows to the properties change log, each (block, key) once.
+
+    Numbers follow from block and key, so no ordering of all rows is needed
+    and a repeated micro-batch finds its writes already there.
+    """
+    spark = changes.sparkSession
+    place = F.array_position(F.array(*map(F.lit, PUBLISHED)), F.col("key")) - 1
+    numbered = changes.select(
+        (F.col("block_num").cast("long") * SEQ_STEP + place).alias("seq"),
+        "key",
+        "value",
+        F.current_timestamp().alias("written_at"),
+    )
+    if path_exists(spark, properties_path):
+        written = spark.read.schema(PROPERTIES_LOG_SCHEMA).parquet(properties_path).select("seq")
+        numbered = numbered.join(written, "seq", "left_anti").select("seq", "key", "value", "written_at")
+    numbered.write.mode("append").parquet(properties_path)
+
+
+def _advance_runs(blocks: DataFrame, state_path: str, batch_id: int) -> DataFrame:
+    """Runs of landed block numbers (``low, high``) after this micro-batch, stored beside the checkpoint.
+
+    The state has one row per unbroken run, however many blocks landed.
+    """
+    spark = blocks.sparkSession
+    target, before = f"{state_path}/batch-{batch_id}", f"{state_path}/batch-{batch_id - 1}"
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        numbers = blocks.select("block_num").distinct()
+        follows = numbers.select((F.col("block_num") + 1).alias("block_num"))
+        leads = numbers.select((F.col("block_num") - 1).alias("block_num"))
+        edges = numbers.join(follows, "block_num", "left_anti").select("block_num", F.lit(1).alias("open"))
+        edges = edges.union(numbers.join(leads, "block_num", "left_anti").select(F.col("block_num") + 1, F.lit(-1)))
+        if path_exists(spark, before):
+            old = spark.read.schema(RUNS).parquet(before)
+            edges = edges.union(old.select("low", F.lit(1))).union(old.select(F.col("high") + 1, F.lit(-1)))
+        # Edges are few: two per run.  A run ends where as many runs closed as opened.
+        changes = edges.groupBy("block_num").agg(F.sum("open").alias("open")).where("open <> 0")
+        order = Window.orderBy("block_num")
+        depth = changes.withColumn("depth", F.sum("open").over(order)).withColumn("was", F.col("depth") - F.col("open"))
+        ends = depth.where("depth = 0 or was = 0").withColumn("high", F.lead("block_num").over(order) - 1)
+        runs = ends.where("was = 0").select(F.col("block_num").cast("long").alias("low"), F.col("high").cast("long").alias("high"))
+        runs.coalesce(1).write.mode("append").parquet(target)
+    return spark.read.schema(RUNS).parquet(target)
 
 
 def ingest_batch(
@@ -116,36 +246,46 @@ def ingest_batch(
     stored_paths: list[str],
     start_block: int | None,
     properties_path: str | None = None,
-    numbers_path: str | None = None,
+    state_path: str | None = None,
+    batch_id: int = 0,
+    clock: Column | None = None,
 ) -> None:
-    """Ingest one micro-batch of landed blocks (idempotent when re-run)."""
+    """Ingest one micro-batch of landed blocks (idempotent when re-run).
+
+    Stores the operations first, then the delivered copies, then the cursor,
+    then the lag readings, so nothing published runs ahead of the log.
+    """
     spark = batch.sparkSession
+    batch = batch.where(F.col("block_num").isNotNull())
     if start_block is not None:
         batch = batch.where(F.col("block_num") >= F.lit(start_block))
     batch = batch.persist()
     try:
-        bounds = batch.agg(F.min("block_num").alias("lo"), F.max("block_num").alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
-            return
-        stored = _stored_log(spark, [*stored_paths, log_path], bounds["lo"], bounds["hi"])
-        plan = plan_ingest(batch, stored, cache=True, first_block=bounds["lo"])
-        try:
-            append_operations(plan.rows, log_path)
-            refused = plan.quarantine
-            if path_exists(spark, quarantine_path):
-                # A replayed micro-batch does not refuse the same operation twice.
-                seen = (
-                    spark.read.parquet(quarantine_path)
-                    .where(F.col("block_num").between(bounds["lo"], bounds["hi"]))
-                    .select("block_num", "transaction_num", "operation_num")
-                )
-                refused = refused.join(seen, ["block_num", "transaction_num", "operation_num"], "left_anti")
-            write_quarantine(refused, quarantine_path)
-        finally:
-            plan.classified.unpersist()
-        if numbers_path is not None and properties_path is not None:
-            batch.select("block_num").distinct().write.mode("append").parquet(numbers_path)
-            advance_cursor(spark, numbers_path, properties_path, start_block)
+        lo, hi = batch.agg(F.min("block_num"), F.max("block_num")).first()
+        if lo is not None:
+            merged = _with_copy(merge_block_feeds(batch))
+            fresh = _unseen(merged, _copies_path(log_path), ["block_num", "copy"], lo, hi).persist()
+            copy_of = fresh.select("block_num", "copy")
+            plan = plan_ingest(fresh, _stored_log(spark, stored_paths, lo, hi), merge=False, cache=True, first_block=lo)
+            try:
+                rows = plan.rows.join(copy_of, "block_num")
+                append_operations(_unseen(rows, log_path, ["id", "copy"], lo, hi), log_path, extra=("copy",))
+                refused = plan.quarantine.join(copy_of, "block_num")
+                places = ["block_num", "transaction_num", "operation_num", "copy"]
+                write_quarantine(_unseen(refused, quarantine_path, places, lo, hi), quarantine_path)
+            finally:
+                plan.classified.unpersist()
+                fresh.unpersist()
+            delivered = merged.select("block_num", "copy", "preference").withColumn("block_bucket", block_bucket())
+            delivered.write.mode("append").partitionBy("block_bucket").parquet(_copies_path(log_path))
+        if properties_path is not None:
+            runs = _advance_runs(batch, state_path, batch_id)
+            first = F.min("low") if start_block is None else F.lit(start_block)
+            begin = runs.agg(first.cast("long")).first()[0]
+            cursor = runs.where(F.lit(begin).between(F.col("low"), F.col("high")))
+            value = F.col("high").cast("string").alias("value")
+            _publish(cursor.select(F.col("high").alias("block_num"), F.lit("last_processed_block").alias("key"), value), properties_path)
+            _publish(lag_property_changes(batch, clock), properties_path)
     finally:
         batch.unpersist()
 
@@ -159,22 +299,25 @@ def start_ingest_stream(
     start_block: int | None = None,
     properties_path: str | None = None,
     trigger: dict | None = None,
+    clock: Column | None = None,
 ) -> StreamingQuery:
     """Start continuous ingestion of ``blocks_stream`` into the log at ``log_path``.
 
     ``stored_paths`` are logs written before (checked for ids already
     stored).  ``trigger`` is passed to ``DataStreamWriter.trigger``:
     ``{"availableNow": True}`` to catch up and stop, ``{"processingTime":
-    "10 seconds"}`` to follow the chain.  With ``properties_path`` the
-    cursor is advanced after each committed micro-batch.
+    "10 seconds"}`` to follow the chain.  With ``properties_path`` each
+    committed micro-batch then publishes the cursor ``last_processed_block``
+    (the end of the gap-free run from the start block) and the lag readings;
+    ``clock`` is "now" for these, by default the current time.
     """
     spark = blocks_stream.sparkSession
     start = pinned_start_block(spark, checkpoint, start_block)
     stored = list(stored_paths or [])
-    numbers_path = f"{checkpoint.rstrip('/')}_landed_numbers" if properties_path else None
+    state_path = f"{checkpoint.rstrip('/')}_landed_runs"
 
     def _each(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, log_path, quarantine_path, stored, start, properties_path, numbers_path)
+        ingest_batch(batch, log_path, quarantine_path, stored, start, properties_path, state_path, batch_id, clock)
 
     writer = blocks_stream.writeStream.foreachBatch(_each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -182,7 +325,15 @@ def start_ingest_stream(
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The rows a stream appended to ``log_path`` (empty when none yet)."""
+    """The rows a stream appended to ``log_path`` (empty when none yet), of each block's winning copy."""
     if not path_exists(spark, log_path):
         return spark.createDataFrame([], OPERATIONS_SCHEMA)
-    return spark.read.schema(OPERATIONS_SCHEMA).parquet(log_path).select(*LOG_COLUMNS)
+    schema = StructType([*OPERATIONS_SCHEMA.fields, StructField("copy", StringType())])
+    rows = spark.read.schema(schema).parquet(log_path).select(*LOG_COLUMNS, "copy")
+    return keep_winning_copies(rows, log_path).select(*LOG_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str, log_path: str) -> DataFrame:
+    """The operations a stream refused, of each block's winning copy."""
+    rows = spark.read.schema(f"{REFUSED}, copy string").parquet(quarantine_path).drop("ingest_run")
+    return keep_winning_copies(rows, log_path).drop("copy")

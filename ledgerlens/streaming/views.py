@@ -19,12 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.functions.columns import format_instant
-from ledgerlens.operators.blocks import block_lag
-from ledgerlens.schema import CONFIRM_VOTE, LOG_COLUMNS, OPERATIONS_SCHEMA, PROPERTIES_LOG_SCHEMA, SET_RULES
+from ledgerlens.schema import CONFIRM_VOTE, LOG_COLUMNS, OPERATIONS_SCHEMA, SET_RULES
 from ledgerlens.session import configure
-from ledgerlens.sources.sinks import BLOCK_BUCKET_WIDTH, append_operations, append_properties
-from ledgerlens.streaming.ingest import MAX_FILES_PER_TRIGGER, advance_cursor, path_exists, pinned_start_block
+from ledgerlens.sources.sinks import BLOCK_BUCKET_WIDTH, append_operations
+from ledgerlens.streaming.ingest import MAX_FILES_PER_TRIGGER, path_exists
 
 
 def log_stream(
@@ -151,63 +149,3 @@ def start_daily_counts_stream(ops_stream: DataFrame, out_path: str, checkpoint:
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, trigger).start()
-
-
-# -- progress cursor ---------------------------------------------------------------
-
-# Fixed text the ingester writes beside every lag reading.
-LAG_DESCRIPTION = (
-    "Lag field shows a delay between current timestamp and the timestamp of last processed block in seconds."
-)
-
-
-def lag_property_changes(blocks: DataFrame, clock=None) -> DataFrame:
-    """Property changes for every block divisible by 50: lag, its time, description, buffering.
-
-    ``clock`` (a Column, default the current time) is "now"; ``block`` orders
-    the changes so the newest block's reading is written last.
-    """
-    now = F.current_timestamp() if clock is None else clock
-    lags = block_lag(blocks, now)
-    stamped = lags.select(
-        F.col("block_num").alias("block"),
-        F.array(
-            F.struct(F.lit("lag").alias("key"), F.col("lag").cast("string").alias("value")),
-            F.struct(F.lit("lag_update_time").alias("key"), format_instant(now).alias("value")),
-            F.struct(F.lit("lag_description").alias("key"), F.lit(LAG_DESCRIPTION).alias("value")),
-            F.struct(F.lit("buffering").alias("key"), F.when(F.col("buffering"), "true").otherwise("false").alias("value")),
-        ).alias("_changes"),
-    )
-    return stamped.select("block", F.explode("_changes").alias("_c")).select("block", "_c.key", "_c.value")
-
-
-def start_progress_stream(
-    blocks_stream: DataFrame,
-    properties_path: str,
-    checkpoint: str,
-    start_block: int | None = None,
-    trigger: dict | None = None,
-    clock=None,
-) -> StreamingQuery:
-    """Publish ``last_processed_block`` and the lag readings after each micro-batch.
-
-    Landed block numbers are kept (distinct per batch) beside the
-    checkpoint; the cursor is the end of the unbroken run from the start
-    block and only ever moves forward.  For every landed block divisible by
-    50 the lag properties are written too (``clock`` is "now", default the
-    current time).  Run it on the files an ingestion stream has committed
-    so it never runs ahead of the log.
-    """
-    spark = blocks_stream.sparkSession
-    start = pinned_start_block(spark, checkpoint, start_block)
-    numbers_path = f"{checkpoint.rstrip('/')}_landed_numbers"
-
-    def _each(batch: DataFrame, _batch_id: int) -> None:
-        nums = batch.select("block_num").where(F.col("block_num").isNotNull()).distinct()
-        nums.write.mode("append").parquet(numbers_path)
-        advance_cursor(spark, numbers_path, properties_path, start)
-        existing = spark.read.schema(PROPERTIES_LOG_SCHEMA).parquet(properties_path) if path_exists(spark, properties_path) else None
-        append_properties(lag_property_changes(batch, clock), existing, properties_path, order="block")
-
-    writer = blocks_stream.writeStream.foreachBatch(_each).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()

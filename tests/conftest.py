@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from ledgerlens import session as ll_session
 
-TABLES = ["operations", "chain_blocks", "properties_log", "watchlist"]
+TABLES = ["operations", "chain_blocks", "properties_log", "watchlist", "linked_operations"]
 
 
 @pytest.fixture(scope="session")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import encode_moment, leading_integer, payload_accepted
 from ledgerlens.operators import blocks, health, properties
@@ -163,3 +164,35 @@ def test_capped_window_sees_only_newest_rows(spark):
     assert whole["volume"] == 10 and capped["volume"] == 4
     # The rejections sit in the newest blocks, so the capped window holds all four.
     assert capped["rejections"] == 4 and whole["rejections"] == 4
+
+
+@pytest.mark.parametrize("rest", [" x", "}", "] x", '{"accepted":true}', ",1"])
+def test_json_with_trailing_text_is_broken(spark, rest):
+    from ledgerlens.functions.columns import parse_json, payload_accepted
+    from ledgerlens.operators.properties import json_string_array
+
+    df = spark.createDataFrame([('{"accepted":true}', '["a"]'), ('{"accepted":true}' + rest, '["a"]' + rest)], "j string, a string")
+    got = df.select(payload_accepted("j"), parse_json("j").isNotNull(), json_string_array(F.col("a"))).collect()
+    assert [tuple(r) for r in got] == [(True, True, ["a"]), (False, False, None)]
+
+
+def test_instants_need_date_time_and_zone(spark):
+    from ledgerlens.functions.columns import parse_instant
+
+    texts = ["2024-01-04T23:59:00.000Z", "2024-01-04T23:59:00Z", "2024-01-05T00:59:00+01:00", "12:30", "2024", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_instant("t").cast("long"))
+    assert [r[0] for r in df.collect()] == [1704412740] * 3 + [None] * 4
+
+
+@pytest.mark.parametrize("name", ["filter_eq", "filter_lt", "filter_gt", "filter_lte", "filter_neq", "filter_gte"])
+@pytest.mark.parametrize("value", [70000, -70000, 2**40, 2**70, 3])
+def test_small_integer_columns_compare_with_any_number(spark, name, value):
+    import operator
+
+    from ledgerlens.operators.relational import comparison
+
+    compare = {"eq": operator.eq, "lt": operator.lt, "gt": operator.gt, "lte": operator.le, "neq": operator.ne, "gte": operator.ge}
+    kind = name.removeprefix("filter_")
+    df = spark.createDataFrame([(n,) for n in (-5, 3, 9)], "n short")
+    got = [r.n for r in df.where(comparison(df, "n", kind, value)).collect()]
+    assert got == [n for n in (-5, 3, 9) if compare[kind](n, value)]

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import pytest
+from ledgerlens.schema import CHAIN_BLOCKS_SCHEMA
+from tests.conftest import rows_of
 import tempfile
 
 from pyspark.sql import functions as F
@@ -181,3 +185,35 @@ def test_union_feeds_stamps_feed_names(spark):
         (100, "feed-a"),
         (103, "feed-c"),
     ]
+
+
+@pytest.mark.parametrize("order", [["feed-b", "feed-a"], ["feed-a", "feed-b"]])
+def test_differing_copies_landing_apart_equal_batch_ingestion(spark, order, tmp_path):
+    """Made-up copies of one block with different operations, delivered in separate micro-batches."""
+    rules = '{"delegator":"ann","voter":"%s","command":{"rulesets":[]}}'
+
+    def copy(feed, when, jsons):
+        operations = [("custom_json", "delegation", j, [], []) for j in jsons]
+        return (7, feed, dt.datetime(2024, 1, 1, 0, 0, 9), "00000007", "00000006", when, "w", [(7, 7, "t" * 40, operations)])
+
+    copies = {
+        "feed-a": copy("feed-a", "2024-01-01T00:00:03", [rules % "one", rules % "two"]),
+        "feed-b": copy("feed-b", None, [rules % "one", rules % "six", "broken"]),
+    }
+    blocks = spark.createDataFrame(list(copies.values()), CHAIN_BLOCKS_SCHEMA)
+    expected = ingest.plan_ingest(blocks)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for _ in range(2):  # the second turn restarts the stream
+        if order:
+            for feed in order[:1]:
+                _land(spark, spark.createDataFrame([copies[feed]], CHAIN_BLOCKS_SCHEMA), str(landing), feed)
+            order = order[1:]
+        query = stream_ingest.start_ingest_stream(
+            stream_ingest.landed_blocks_stream(spark, str(landing)), f"{tmp_path}/log", f"{tmp_path}/checkpoint", f"{tmp_path}/refused"
+        )
+        query.awaitTermination()
+        assert query.exception() is None
+    assert rows_of(stream_ingest.read_log(spark, f"{tmp_path}/log").collect()) == rows_of(expected.rows.collect())
+    refused = stream_ingest.read_quarantine(spark, f"{tmp_path}/refused", f"{tmp_path}/log")
+    assert rows_of(refused.select(*expected.quarantine.columns).collect()) == rows_of(expected.quarantine.collect())

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from ledgerlens.operators import health, joins, relational, rules, summaries
 from tests.builders import row_index, small_log
 
@@ -130,3 +132,28 @@ def test_pattern_treats_backslash_literally(spark):
     assert [r[0] for r in relational.filter_pattern(df, "voter", "a\\%").collect()] == ["a\\b"]
     assert sorted(r[0] for r in relational.filter_pattern(df, "voter", "a\\_", ignore_case=True).collect()) == ["A\\B", "a\\b"]
     assert [r[0] for r in relational.filter_pattern(df, "voter", "a_").collect()] == ["ab"]
+
+
+@pytest.mark.parametrize(
+    "name, keys",
+    [("order_by", ["operation_type", "moment"]), ("paginate", ["id"]), ("top_rows", ["id"]), ("lag_timeline", ["seq"])],
+)
+def test_sorted_results_come_in_order(spark, data_dir, name, keys):
+    from ledgerlens.plans import jobs
+    from ledgerlens.plans.reference import reference_sql
+    from tests.conftest import duckdb_over
+
+    folder = f"{data_dir}/sf0.001"
+    expected = duckdb_over(folder).execute(reference_sql(name)).df()[keys].values.tolist()
+    if name == "lag_timeline":
+        expected.sort()
+    rows = getattr(jobs, name)(spark, folder).select(*keys).collect()
+    assert [[float(v) if isinstance(v, Decimal) else v for v in r] for r in rows] == expected
+
+
+def test_publish_table_functions_job_makes_them_callable(spark, data_dir):
+    from ledgerlens.plans import jobs
+
+    assert jobs.publish_table_functions(spark, f"{data_dir}/sf0.001").columns
+    found = spark.sql("SELECT * FROM rulesets_by_delegator_at_moment(delegator => 'nobody', moment => 80000000)")
+    assert found.count() == 0

@@ -93,8 +93,14 @@ def test_progress_stream_publishes_cursor_and_lag(spark):
     blocks_df(spark, rows).coalesce(1).write.mode("overwrite").parquet(staging)
     shutil.copy(glob.glob(f"{staging}/*.parquet")[0], f"{landing}/blocks.parquet")
     clock = timestamp_value(dt.datetime(2024, 1, 1, 0, 5))
-    query = views.start_progress_stream(
-        stream_ingest.landed_blocks_stream(spark, landing), f"{root}/props", f"{root}/checkpoint", start_block=100, clock=clock
+    query = stream_ingest.start_ingest_stream(
+        stream_ingest.landed_blocks_stream(spark, landing),
+        f"{root}/log",
+        f"{root}/checkpoint",
+        f"{root}/quarantine",
+        start_block=100,
+        properties_path=f"{root}/props",
+        clock=clock,
     )
     query.awaitTermination()
     assert query.exception() is None
@@ -105,7 +111,7 @@ def test_progress_stream_publishes_cursor_and_lag(spark):
     current = properties.upsert_properties(tables.read_properties_log(spark, f"{root}/props"))
     written = {r["key"]: r["value"] for r in current.collect()}
     assert written["lag_update_time"] == "2024-01-01T00:05:00.000Z"
-    assert written["lag_description"] == views.LAG_DESCRIPTION
+    assert written["lag_description"] == stream_ingest.LAG_DESCRIPTION
 
 
 def test_stream_session_keeps_caller_settings(spark):
@@ -116,3 +122,20 @@ def test_stream_session_keeps_caller_settings(spark):
     assert isolated.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert isolated.sparkContext is spark.sparkContext
+
+
+def test_streams_read_tables_stored_as_part_files(spark, data_dir, tmp_path):
+    from ledgerlens.plans import jobs
+    from tests.conftest import TABLES, rows_of
+
+    for name in TABLES:
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (
+        jobs.stream_ingest,
+        jobs.stream_dedup_replayed_blocks,
+        jobs.stream_latest_state,
+        jobs.stream_daily_counts,
+        jobs.stream_progress_cursor,
+    ):
+        single = rows_of(job(spark, f"{data_dir}/sf0.001").collect())
+        assert single and rows_of(job(spark, str(tmp_path)).collect()) == single, job.__name__
