@@ -79,19 +79,20 @@ def feed_disagreement(blocks: DataFrame, feeds: tuple[str, str] = ("feed-a", "fe
     ``timestamp`` and ``transactions`` differ (null equals only null).  Each
     feed's earliest landed copy is compared; one aggregation per block.
     """
-    first_of, second_of = feeds
     fields = ["block_id", "previous", "timestamp", "transactions"]
-    order = Window.partitionBy("block_num", "feed").orderBy(F.col("landed_at").asc_nulls_last())
-    earliest = (
-        blocks.where(F.col("feed").isin(first_of, second_of))
-        .withColumn("_copy", F.row_number().over(order))
-        .where("_copy = 1")
-        .select("block_num", "feed", F.struct(*fields).alias("_c"))
+    # Transactions shrink to a digest where they are read.
+    digest = F.sha2(F.to_json("transactions"), 256).alias("transactions")
+    narrow = blocks.select("block_num", "feed", "landed_at", "block_id", "previous", "timestamp", digest)
+
+    def earliest(feed: str) -> Column:
+        ours = F.col("feed") == feed
+        return F.min_by(F.when(ours, F.struct(*fields)), F.when(ours, F.struct(F.col("landed_at").isNull(), "landed_at")))
+
+    paired = (
+        narrow.groupBy("block_num")
+        .agg(earliest(feeds[0]).alias("_a"), earliest(feeds[1]).alias("_b"))
+        .where(F.col("_a").isNotNull() & F.col("_b").isNotNull())
     )
-    paired = earliest.groupBy("block_num").agg(
-        F.first(F.when(F.col("feed") == first_of, F.col("_c")), ignorenulls=True).alias("_a"),
-        F.first(F.when(F.col("feed") == second_of, F.col("_c")), ignorenulls=True).alias("_b"),
-    ).where(F.col("_a").isNotNull() & F.col("_b").isNotNull())
     diffs = F.array_compact(
         F.array(*[F.when(~F.col(f"_a.{f}").eqNullSafe(F.col(f"_b.{f}")), F.lit(f)) for f in sorted(fields)])
     )

@@ -25,7 +25,7 @@ from ledgerlens.functions.columns import block_time, encode_moment, leading_inte
 from ledgerlens.operators.blocks import gap_free_cursor
 from ledgerlens.operators.properties import upsert_properties
 from ledgerlens.schema import CONFIRM_VOTE, LOG_COLUMNS, SEND_VOTEORDER, SET_RULES
-from ledgerlens.sources.blocks import PROTOCOL_ID, merge_block_feeds, protocol_operations
+from ledgerlens.sources.blocks import PROTOCOL_ID, merged_protocol_operations, protocol_operations
 from ledgerlens.sources.sinks import append_operations, append_properties, write_quarantine
 
 # Account names the log accepts: 1 to 16 characters.
@@ -167,11 +167,10 @@ def validate_operations(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 @dataclass
 class IngestPlan:
-    """The DataFrames of one ingestion: new log rows, refused rows, merged blocks."""
+    """The DataFrames of one ingestion: new log rows, refused rows and both before they were parted."""
 
     rows: DataFrame
     quarantine: DataFrame
-    blocks: DataFrame
     classified: DataFrame
 
 
@@ -190,8 +189,8 @@ def plan_ingest(
     when both are written.  ``first_block`` (the smallest incoming block
     number, when the caller knows it) bounds the stored rows compared.
     """
-    merged = merge_block_feeds(blocks) if merge else blocks
-    classified = classify_operations(protocol_operations(merged, protocol_id))
+    found = merged_protocol_operations(blocks, protocol_id) if merge else protocol_operations(blocks, protocol_id)
+    classified = classify_operations(found)
     if cache:
         classified = classified.persist()
     rows = normalize_operations(classified)
@@ -204,7 +203,7 @@ def plan_ingest(
         # Distinct ids: stored copies collapse map-side before the shuffle.
         known = stored.where(F.col("block_num") >= F.lit(first_block)).select("id").distinct()
         rows = rows.join(known, "id", "left_anti")
-    return IngestPlan(rows=rows.select(*LOG_COLUMNS), quarantine=quarantine_rows(classified), blocks=merged, classified=classified)
+    return IngestPlan(rows=rows.select(*LOG_COLUMNS), quarantine=quarantine_rows(classified), classified=classified)
 
 
 def quarantine_report(blocks: DataFrame, protocol_id: str = PROTOCOL_ID) -> DataFrame:

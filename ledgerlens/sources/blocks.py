@@ -29,6 +29,14 @@ def union_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def copy_preference(preferred_feed: str = PREFERRED_FEED) -> Column:
+    """A value that is smallest for the copy of a block to keep: preferred feed, feed name, landing time, id."""
+    keys = [F.when(F.col("feed") == preferred_feed, 0).otherwise(1).alias("other_feed")]
+    for name in ("feed", "landed_at", "block_id"):
+        keys += [F.col(name).isNull().alias(f"no_{name}"), name]  # nulls last
+    return F.struct(*keys)
+
+
 def merge_block_feeds(blocks: DataFrame, preferred_feed: str = PREFERRED_FEED) -> DataFrame:
     """One copy per ``block_num``: the preferred feed's copy, else the others'.
 
@@ -50,19 +58,22 @@ def merge_block_feeds(blocks: DataFrame, preferred_feed: str = PREFERRED_FEED) -
     )
 
 
-def flatten_block_operations(blocks: DataFrame) -> DataFrame:
+def flatten_block_operations(blocks: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every operation of every transaction with 0-based positions.
 
     Positions are taken before any filtering, so foreign operations keep
     their slots.  Output: block columns, ``transaction_num``,
-    ``operation_num``, ``transaction_id`` and the operation struct ``op``.
+    ``operation_num``, ``transaction_id`` and the operation struct ``op``,
+    with the block columns named in ``carry`` in front.
     """
     txs = blocks.select(
+        *carry,
         "block_num",
         F.col("timestamp").alias("block_timestamp"),
         F.posexplode("transactions").alias("transaction_num", "tx"),
     )
     return txs.select(
+        *carry,
         "block_num",
         "block_timestamp",
         "transaction_num",
@@ -71,10 +82,11 @@ def flatten_block_operations(blocks: DataFrame) -> DataFrame:
     )
 
 
-def protocol_operations(blocks: DataFrame, protocol_id: str = PROTOCOL_ID) -> DataFrame:
+def protocol_operations(blocks: DataFrame, protocol_id: str = PROTOCOL_ID, carry: tuple[str, ...] = ()) -> DataFrame:
     """Positioned operations of kind ``custom_json`` whose id is exactly ``protocol_id``."""
-    flat = flatten_block_operations(blocks)
+    flat = flatten_block_operations(blocks, carry)
     return flat.where((F.col("op.kind") == PROTOCOL_KIND) & (F.col("op.id") == protocol_id)).select(
+        *carry,
         "block_num",
         "block_timestamp",
         "transaction_num",
@@ -84,6 +96,21 @@ def protocol_operations(blocks: DataFrame, protocol_id: str = PROTOCOL_ID) -> Da
     )
 
 
+def merged_protocol_operations(blocks: DataFrame, protocol_id: str = PROTOCOL_ID) -> DataFrame:
+    """Protocol operations of one copy per block, as if the feeds had been merged first.
+
+    Blocks are flattened where they are read.  Only the protocol's operations
+    and a narrow table of each block's best copy are shuffled, never whole
+    transactions.
+    """
+    found = protocol_operations(blocks.withColumn("_copy", copy_preference()), protocol_id, ("_copy",))
+    winners = blocks.groupBy(F.col("block_num").alias("_number")).agg(F.min(copy_preference()).alias("_winner"))
+    kept = found.join(winners, (F.col("block_num") == F.col("_number")) & F.col("_copy").eqNullSafe(F.col("_winner")))
+    # A copy that landed twice gives its operations twice.
+    once = kept.dropDuplicates(["block_num", "transaction_num", "operation_num"])
+    return once.drop("_copy", "_number", "_winner")
+
+
 def extract_operations(blocks: DataFrame, protocol_id: str = PROTOCOL_ID, merge: bool = True) -> DataFrame:
     """Flatten blocks to the protocol's operations, before classification.
 
@@ -94,9 +121,7 @@ def extract_operations(blocks: DataFrame, protocol_id: str = PROTOCOL_ID, merge:
     fields as text; ``command`` is the command as compact JSON text.
     With ``merge`` the blocks are first reduced to one copy per number.
     """
-    if merge:
-        blocks = merge_block_feeds(blocks)
-    ops = protocol_operations(blocks, protocol_id)
+    ops = merged_protocol_operations(blocks, protocol_id) if merge else protocol_operations(blocks, protocol_id)
     doc = parse_json("json")
     return ops.where(F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))).select(
         "block_num",

@@ -129,8 +129,7 @@ def write_log_table(rows: DataFrame, target: str, width: int = BLOCK_BUCKET_WIDT
     """Write a clean log table at ``target``, replacing any old one only once complete.
 
     With ``dedupe`` stored repeats (rows equal in id, hence in moment) are
-    dropped first, with map-side partial aggregation, so even an operation
-    stored a huge number of times is collapsed before it is shuffled.
+    dropped inside the ranges that the table is written in.
     Rows are range-partitioned on (moment, id) and sorted, so files hold
     contiguous clock ranges and Parquet min/max statistics skip well on
     ``moment`` cuts; folders are partitioned by block range.  The new table
@@ -140,11 +139,10 @@ def write_log_table(rows: DataFrame, target: str, width: int = BLOCK_BUCKET_WIDT
     spark = rows.sparkSession
     staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     rows = rows.select(*LOG_COLUMNS)
-    if dedupe:
-        # Copies collapse map-side (partial aggregation) before any shuffle,
-        # so an operation stored many times never crowds one task.
-        rows = rows.dropDuplicates(["moment", "id"])
     ranged = rows.repartitionByRange("moment", "id")
+    if dedupe:
+        # Copies lie in one range already: no second shuffle.
+        ranged = ranged.dropDuplicates(["moment", "id"])
     (
         ranged.withColumn("block_bucket", block_bucket(width))
         .sortWithinPartitions("block_bucket", "moment", "id")

@@ -30,7 +30,7 @@ from ledgerlens.operators.blocks import lag_seconds
 from ledgerlens.plans.ingest import plan_ingest
 from ledgerlens.schema import CHAIN_BLOCKS_SCHEMA, LOG_COLUMNS, OPERATIONS_SCHEMA, PROPERTIES_LOG_SCHEMA
 from ledgerlens.session import configure
-from ledgerlens.sources.blocks import PREFERRED_FEED, merge_block_feeds
+from ledgerlens.sources.blocks import copy_preference, merge_block_feeds
 from ledgerlens.sources.sinks import BLOCK_BUCKET_WIDTH, append_operations, block_bucket, write_quarantine
 
 LAG_EVERY, BUFFERING_LAG = 50, 200
@@ -116,11 +116,8 @@ def _copies_path(log_path: str) -> str:
 
 def _with_copy(merged: DataFrame) -> DataFrame:
     """Add ``copy``, a digest of the block's content, and ``preference``, its place among all copies."""
-    keys = [F.when(F.col("feed") == PREFERRED_FEED, 0).otherwise(1).alias("other_feed")]
-    for name in ("feed", "landed_at", "block_id"):
-        keys += [F.col(name).isNull().alias(f"no_{name}"), name]
     content = F.to_json(F.struct("timestamp", "transactions"))
-    return merged.withColumns({"copy": F.sha2(content, 256), "preference": F.struct(*keys)})
+    return merged.withColumns({"copy": F.sha2(content, 256), "preference": copy_preference()})
 
 
 def keep_winning_copies(rows: DataFrame, log_path: str) -> DataFrame:

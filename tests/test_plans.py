@@ -66,3 +66,22 @@ def test_scan_until_reaches_parquet(spark, folder):
     plan = plan_of(jobs.scan_operations_until(spark, folder))
     pushed = plan.split("PushedFilters: ")[1].split("]")[0]
     assert "block_num" in pushed and "moment" in pushed
+
+
+def exchanges(df) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("Exchange hashpartitioning") + plan.count("Exchange rangepartitioning")
+
+
+def test_block_plans_shuffle_little(spark, data_dir):
+    from ledgerlens.operators.blocks import feed_disagreement
+    from ledgerlens.sources import blocks as block_sources
+    from ledgerlens.sources import tables
+
+    landed = tables.read_chain_blocks(spark, f"{data_dir}/sf0.001/chain_blocks.parquet")
+    assert exchanges(feed_disagreement(landed)) == 1
+    ops = tables.read_operations(spark, f"{data_dir}/sf0.001/operations.parquet")
+    assert exchanges(ops.repartitionByRange("moment", "id").dropDuplicates(["moment", "id"])) == 1
+    merged = block_sources.merged_protocol_operations(landed)._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in merged.splitlines() if "Exchange" in line]
+    assert shuffled and not any("transactions" in line for line in shuffled)
