@@ -33,17 +33,18 @@ ROUNDS = 8
 LEAST_COUNT = 16
 """Occurrences a pair needs; a rule costs about as much as three symbols."""
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 _MAGIC = b"GRAMTOK1"
 _COUNTS = struct.Struct("<9q")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Encodes texts word by word, remembering the words it has seen.
 
     Fits tokenizers whose pre-tokenizer never joins text across white space
-    and drops it, so that a text's ids are those of its words in a row.
+    and drops it, so that a text's ids are those of its words in a row, that
+    ignore case, and that part letters from a full stop or comma.
     """
 
     def __init__(self, definition: str):
@@ -51,19 +52,29 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii() or max(word) < "\u0250" and "\u0130" not in word:  # Latin letters of one-to-one case
+            if word[-1] in ".," and word[-2:-1].isalpha():
+                coded = self[word[:-1]] + self[word[-1]]
+            elif (lower := word.lower()) != word:
+                coded = self[lower]
+            else:
+                coded = self._coded(word)
+        else:
+            coded = self._coded(word)
+        self[word] = coded
+        return coded
+
+    def _coded(self, word: str) -> bytes:
+        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """Token ids as packed 32-bit integers."""
-        words = _WORD.findall(text)
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        known = self._known
-        new = list(set(words).difference(known))
-        if new:
-            coded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((w, struct.pack(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(new, coded, strict=True))
-        return b"".join(map(known.__getitem__, words))
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, _WORD.findall(text)))
 
 
 @functools.lru_cache(maxsize=2)
@@ -72,14 +83,10 @@ def word_tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def _kept_matches(found: np.ndarray) -> np.ndarray:
-    """Of matching pair positions, those left when overlaps go to the earlier pair."""
-    at = np.flatnonzero(found)
-    if not len(at):
-        return at
-    run = np.cumsum(np.r_[True, np.diff(at) > 1]) - 1
-    first = at[np.r_[True, np.diff(at) > 1]]
-    return at[(at - first[run]) % 2 == 0]
+def _earlier_of_overlaps(at: np.ndarray) -> np.ndarray:
+    """Which of the matching pair positions stay when overlaps go to the earlier pair."""
+    begins = np.flatnonzero(np.r_[True, np.diff(at) > 1])
+    return (np.arange(len(at)) - np.repeat(begins, np.diff(np.r_[begins, len(at)]))) % 2 == 0
 
 
 def compress(tokens: np.ndarray, first_free: int, rounds: int = ROUNDS, least: int = LEAST_COUNT):
@@ -89,14 +96,14 @@ def compress(tokens: np.ndarray, first_free: int, rounds: int = ROUNDS, least: i
     the remaining sequence.  Rule ``i`` defines symbol ``first_free + i`` from
     earlier symbols.  While they suffice, symbols stay below 65536.
     """
-    sequence = tokens.astype(np.uint64)
+    sequence = tokens.astype(np.int64)
     lengths = np.ones(first_free, np.int64)
-    rules = [np.empty((0, 2), np.uint64)]
+    rules = [np.empty((0, 2), np.int64)]
     spare = max(0, 65536 - first_free) or 2**20
     for turn in range(rounds):
         if len(sequence) < 2:
             break
-        pairs = sequence[:-1] << np.uint64(32) | sequence[1:]
+        pairs = sequence[:-1] << 32 | sequence[1:]
         ordered = np.sort(pairs)
         begins = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
         counts = np.diff(np.r_[begins, len(ordered)])
@@ -107,16 +114,16 @@ def compress(tokens: np.ndarray, first_free: int, rounds: int = ROUNDS, least: i
         if not len(often):
             break
         chosen = np.sort(ordered[begins[often]])
-        left, right = chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)
+        left, right = chosen >> 32, chosen & 0xFFFFFFFF
         can_begin, can_end = np.zeros(len(lengths), bool), np.zeros(len(lengths), bool)
         can_begin[left], can_end[right] = True, True
         maybe = np.flatnonzero(can_begin[sequence[:-1]] & can_end[sequence[1:]])
         which = np.minimum(np.searchsorted(chosen, pairs[maybe]), len(chosen) - 1)
         hit = chosen[which] == pairs[maybe]
-        found = np.zeros(len(pairs), bool)
-        found[maybe[hit]] = True
-        at = _kept_matches(found)
-        sequence[at] = np.searchsorted(chosen, pairs[at]).astype(np.uint64) + np.uint64(len(lengths))
+        at, which = maybe[hit], which[hit]
+        stay = _earlier_of_overlaps(at)
+        at = at[stay]
+        sequence[at] = which[stay] + len(lengths)
         keep = np.ones(len(sequence), bool)
         keep[at + 1] = False
         sequence = sequence[keep]
