@@ -7,17 +7,42 @@ executor costs only the tasks it was running.
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
+import ledgerlens
 from ledgerlens import session
 
 ARROW_ROWS = 2000
 """Rows per batch sent to Python: long texts then stay within a worker's memory."""
 
 
+_sent_to: set[str] = set()
+
+
+def send_package(spark: SparkSession) -> None:
+    """Send this package's code to the executors, as ``--py-files`` would.
+
+    Their Python workers import it.  Nothing is sent when it is installed or
+    on ``PYTHONPATH``, or was sent before to this application.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(ledgerlens.__file__)))
+    known = [os.path.abspath(p) for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    application = spark.sparkContext.applicationId
+    if root in known or "site-packages" in root or application in _sent_to:
+        return
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(), "ledgerlens"), "zip", root, "ledgerlens")
+    spark.sparkContext.addPyFile(archive)
+    _sent_to.add(application)
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Session settings of the text operators."""
+    """Session settings of the text operators, and their code on the executors."""
     session.configure(spark)
+    send_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_ROWS))
     return spark
 
