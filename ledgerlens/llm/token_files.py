@@ -37,38 +37,49 @@ CACHED_WORDS = 300_000
 _MAGIC = b"GRAMTOK1"
 _COUNTS = struct.Struct("<9q")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_LETTERS = re.compile(r"([^\W\d_]+)")
+_LATIN_END = 0x250
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordTokenizer(dict):
     """Encodes texts word by word, remembering the words it has seen.
 
-    Fits tokenizers whose pre-tokenizer never joins text across white space
-    and drops it, so that a text's ids are those of its words in a row, that
-    ignore case, and that part letters from a full stop or comma.
+    Fits byte-level tokenizers that ignore case, drop white space and part
+    runs of letters from all other characters, so that a text's ids are those
+    of its runs in a row.  Runs of Latin letters go straight to the merges;
+    anything else takes the tokenizer's whole way.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
+        self._merges = self._tokenizer.model
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = filter(str.isalpha, map(chr, range(_LATIN_END)))
+        self._bytes = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in letters}
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() or max(word) < "\u0250" and "\u0130" not in word:  # Latin letters of one-to-one case
-            if word[-1] in ".," and word[-2:-1].isalpha():
-                coded = self[word[:-1]] + self[word[-1]]
-            elif (lower := word.lower()) != word:
-                coded = self[lower]
-            else:
-                coded = self._coded(word)
+        # Latin letters have a lower case of one letter each, but for the dotted I; contractions cross runs.
+        if not (word.isascii() or max(word) < chr(_LATIN_END) and "\u0130" not in word) or "'" in word:
+            coded = self._encoded(word)
+        elif not word.isalpha():
+            runs = [run for run in _LETTERS.split(word) if run]
+            coded = b"".join(map(self.__getitem__, runs)) if len(runs) > 1 else self._encoded(word)
+        elif (lower := word.lower()) != word:
+            coded = self[lower]
         else:
-            coded = self._coded(word)
+            coded = _packed([token.id for token in self._merges.tokenize(word.translate(self._bytes))])
         self[word] = coded
         return coded
 
-    def _coded(self, word: str) -> bytes:
-        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _encoded(self, word: str) -> bytes:
+        return _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
         """Token ids as packed 32-bit integers."""
@@ -96,14 +107,16 @@ def compress(tokens: np.ndarray, first_free: int, rounds: int = ROUNDS, least: i
     the remaining sequence.  Rule ``i`` defines symbol ``first_free + i`` from
     earlier symbols.  While they suffice, symbols stay below 65536.
     """
-    sequence = tokens.astype(np.int64)
+    # Pairs of symbols below 65536 fit into half the bytes, which sorts much faster.
+    kind, bits = (np.uint32, 16) if first_free < 65536 else (np.uint64, 32)
+    sequence = tokens.astype(kind)
     lengths = np.ones(first_free, np.int64)
     rules = [np.empty((0, 2), np.int64)]
     spare = max(0, 65536 - first_free) or 2**20
     for turn in range(rounds):
         if len(sequence) < 2:
             break
-        pairs = sequence[:-1] << 32 | sequence[1:]
+        pairs = sequence[:-1] << kind(bits) | sequence[1:]
         ordered = np.sort(pairs)
         begins = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
         counts = np.diff(np.r_[begins, len(ordered)])
@@ -114,7 +127,7 @@ def compress(tokens: np.ndarray, first_free: int, rounds: int = ROUNDS, least: i
         if not len(often):
             break
         chosen = np.sort(ordered[begins[often]])
-        left, right = chosen >> 32, chosen & 0xFFFFFFFF
+        left, right = (chosen >> kind(bits)).astype(np.int64), (chosen & kind(2**bits - 1)).astype(np.int64)
         can_begin, can_end = np.zeros(len(lengths), bool), np.zeros(len(lengths), bool)
         can_begin[left], can_end[right] = True, True
         maybe = np.flatnonzero(can_begin[sequence[:-1]] & can_end[sequence[1:]])
