@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import shingles
@@ -175,6 +175,37 @@ def part_pairs(members: DataFrame) -> DataFrame:
     )
 
 
+def unsettled_parts(found: DataFrame, linked: DataFrame) -> DataFrame:
+    """Parts in which the pairs that a large bucket leaves open meet.
+
+    ``found`` has the bucket's texts with the root of their part, ``linked``
+    the groups known so far.  Texts of one part and roots of one bucket have
+    been compared, and texts of one group need no further link.  What is left
+    are pairs of a text outside the bucket's largest group and one that is in
+    it or no root.
+    """
+    group = F.coalesce("component", "doc_id").alias("group")
+    members = found.join(linked, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", "root", group)
+    sizes = members.groupBy("bucket", "group").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy(F.col("bucket").alias("sized")).agg(
+        F.max_by("group", F.struct("size", "group")).alias("largest"),
+        F.sum("size").alias("texts"),
+        (F.sum("size") - F.max("size")).alias("outside"),
+    )
+    placed = members.join(largest.where("outside > 0"), F.col("bucket") == F.col("sized"))
+    deal = F.xxhash64("doc_id", "bucket")
+    rows, columns = (F.ceil(2 * F.col(n) / BUCKET_TEXTS) for n in ("outside", "texts"))
+
+    def spread(side: DataFrame, own: Column, others: Column, part: str) -> DataFrame:
+        dealt = side.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
+        return dealt.select("bucket", "doc_id", "texts", F.expr(part).alias("part"))
+
+    outside, inside = F.col("group") != F.col("largest"), F.col("group") == F.col("largest")
+    one = spread(placed.where(outside), F.pmod(deal, rows), columns, "concat_ws('-', own, other)")
+    other = placed.where(inside | (F.col("doc_id") != F.col("root")))
+    return one.union(spread(other, F.pmod(deal, columns), rows, "concat_ws('-', other, own)")).distinct()
+
+
 def find_near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -184,7 +215,8 @@ def find_near_duplicates(
     ``similarity``; the document that has it is kept.  Equal texts are always
     linked, null texts count as empty, and texts without words are linked only
     with equal ones.  Buckets of more than :data:`BUCKET_TEXTS` different
-    texts are compared in parts, and then every two of the parts' roots.
+    texts are compared in parts, then every two of the parts' roots, then the
+    pairs that could still join two groups.
     """
     table = docs.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     hashed = stored(table.select("doc_id", F.sha2("text", 256).alias("digest")), "digests")
@@ -244,6 +276,10 @@ def find_near_duplicates(
         sized = apart.join(counts, F.col("bucket") == F.col("counted")).select("bucket", "doc_id", "texts")
         links = links.union(roots(part_pairs(sized)).select("doc_id", "root"))
     linked = components(links)
+    if not apart.isEmpty():
+        open_parts = stored(unsettled_parts(found.where(F.col("texts") > BUCKET_TEXTS), linked), "open-parts")
+        if not open_parts.isEmpty():
+            linked = components(linked.union(roots(open_parts).select("doc_id", "root")))
     joined = members.join(linked, F.col("class_id") == F.col("node"), "left")
     component = F.coalesce("component", "class_id")
     return joined.select("doc_id", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))

@@ -121,6 +121,18 @@ def test_large_buckets_are_compared_in_parts(spark, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
+def test_large_buckets_lose_no_link_between_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET_TEXTS", 4)
+    rng = random.Random(5)
+    base, other = words(rng, 200), words(rng, 200)
+    rows = []
+    # A chain in which only neighbours are similar enough: most links join texts that are no roots.
+    for i in range(40):
+        rows.append((i * 7 % 40, " ".join(other[: 5 * i] + base[5 * i :])))
+    got = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0}
+
+
 def test_embedding_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_forest, "LEAF_ROWS", 60)
     monkeypatch.setattr(embedding_forest, "BLOCK_ROWS", 50)
@@ -247,7 +259,7 @@ def test_grammar_files_decode_anywhere():
 def test_token_files_hold_all_ids_in_order(spark, tmp_path, monkeypatch):
     from tokenizers import Tokenizer
 
-    texts = ["Hello, World! it's", None, "", "ΣΑΣ ΟΔΟΣ. É é  x\x1cy\x85z <|endoftext|> 12 34", "a ́b " * 50] * 9
+    texts = ["Hello, World! it's", "Été's !'s a²b½ x_1y ÀÉ,ß.Ǆ İi ŉ SS''LL", None, "", "ΣΑΣ ΟΔΟΣ. É é  x\x1cy\x85z <|endoftext|> 12 34", "a ́b " * 50] * 9
     rows = [(3 * i, t, 5) for i, t in enumerate(texts)]
     spark.createDataFrame(rows, "doc_id long, text string, start long").repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
     tokenizer = Tokenizer.from_file(jobs.tokenizer_file("word_bpe_49k.json"))
