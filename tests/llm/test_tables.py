@@ -121,16 +121,22 @@ def test_large_buckets_are_compared_in_parts(spark, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
-def test_large_buckets_lose_no_link_between_parts(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BUCKET_TEXTS", 4)
+def test_open_pairs_of_a_large_bucket_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET_TEXTS", 6)
     rng = random.Random(5)
-    base, other = words(rng, 200), words(rng, 200)
-    rows = []
-    # A chain in which only neighbours are similar enough: most links join texts that are no roots.
-    for i in range(40):
-        rows.append((i * 7 % 40, " ".join(other[: 5 * i] + base[5 * i :])))
-    got = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.component_id for r in got} == {0}
+    group = {i: rng.choice((0, 0, 0, 1, 2, i)) for i in range(40)} | {0: 0, 1: 1, 2: 2}
+    root = {i: rng.choice((g, i)) for i, g in group.items()}
+    found = spark.createDataFrame([(9, i, root[i]) for i in group], "bucket long, doc_id long, root long")
+    linked = spark.createDataFrame([(i, g) for i, g in group.items() if rng.random() < 0.9 or g != i], "node long, component long")
+    parts = {}
+    for r in near_duplicates.unsettled_parts(found, linked).collect():
+        parts.setdefault(r.part, set()).add(r.doc_id)
+    met = {(a, b) for part in parts.values() for a in part for b in part}
+    for a in group:
+        for b in group:
+            if group[a] != group[b] and (root[a] != a or root[b] != b):
+                assert (a, b) in met
+    assert len(parts) > 10 and max(map(len, parts.values())) < 20
 
 
 def test_embedding_links_match_brute_force(spark, monkeypatch):
