@@ -205,22 +205,20 @@ def operations_per_block_range(ops: DataFrame, size: int = 100_000) -> DataFrame
     )
 
 
-def confirmation_delays(ops: DataFrame) -> DataFrame:
-    """Per delegator: vote orders, those answered, and how long answers took.
+def answered_orders(once: DataFrame, value: Column) -> DataFrame:
+    """Vote orders with ``value`` of their answer as ``answer``, null without one.
 
     An order's answer is the first later confirmation of the same pair whose
-    ``order_ref`` names the order's transaction.  Percentiles are delays that
-    occurred, never values in between.
+    ``order_ref`` names the order's transaction.  ``once`` holds each
+    operation once.
     """
-    once = ops.dropDuplicates(["id"])
-    orders = once.where(F.col("operation_type") == SEND_VOTEORDER).select(
-        "id", "delegator", "voter", "transaction_id", "moment", "timestamp"
-    )
+    columns = ["delegator", "voter", "transaction_id", "moment", "timestamp", "json_str"]
+    orders = once.where(F.col("operation_type") == SEND_VOTEORDER).select("id", *columns)
     answers = once.where(_is_confirm()).select(
         F.col("delegator").alias("by"),
         F.col("voter").alias("to"),
         F.get_json_object("json_str", "$.order_ref").alias("order_ref"),
-        F.struct("moment", "id", "timestamp").alias("answer"),
+        F.struct("moment", "id", value.alias("value")).alias("answer"),
     )
     named = (
         (F.col("delegator") == F.col("by"))
@@ -228,10 +226,18 @@ def confirmation_delays(ops: DataFrame) -> DataFrame:
         & (F.col("transaction_id") == F.col("order_ref"))
         & (F.col("answer.moment") > F.col("moment"))
     )
-    first = orders.join(answers, named, "left").groupBy("id").agg(
-        F.first("delegator").alias("delegator"), F.first("timestamp").alias("sent"), F.min("answer").alias("answer")
+    return orders.join(answers, named, "left").groupBy("id").agg(
+        *[F.first(c).alias(c) for c in columns], F.min("answer")["value"].alias("answer")
     )
-    delay = F.col("answer.timestamp").cast("double") - F.col("sent").cast("double")
+
+
+def confirmation_delays(ops: DataFrame) -> DataFrame:
+    """Per delegator: vote orders, those answered, and how long answers took.
+
+    Percentiles are delays that occurred, never values in between.
+    """
+    first = answered_orders(ops.dropDuplicates(["id"]), F.col("timestamp"))
+    delay = F.col("answer").cast("double") - F.col("timestamp").cast("double")
     return first.select("delegator", delay.alias("delay")).groupBy("delegator").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count("delay").alias("answered"),

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerlens import session
 from ledgerlens.functions.columns import leading_integer, payload_accepted, timestamp_from_micros
 from ledgerlens.operators import blocks as block_ops
-from ledgerlens.operators import health, joins, properties, relational, rules, summaries
+from ledgerlens.operators import decisions, health, joins, properties, relational, rules, summaries
 from ledgerlens.plans import catalog, ingest
 from ledgerlens.schema import CONFIRM_VOTE, LOG_COLUMNS, PROPERTIES_LOG_SCHEMA, SET_RULES
 from ledgerlens.sources import blocks as block_sources
@@ -105,6 +105,11 @@ def confirmation_delays(spark: SparkSession, d: str) -> DataFrame:
     return summaries.confirmation_delays(tables.read_operations(spark, tables.table_path(d, "linked_operations")))
 
 
+def audit_daemon_decisions(spark: SparkSession, d: str) -> DataFrame:
+    """Vote orders checked against the rules in force and against their daemon's answer."""
+    return decisions.audit_daemon_decisions(tables.read_operations(spark, tables.table_path(d, "linked_operations")))
+
+
 def delegators(spark: SparkSession, d: str) -> DataFrame:
     """Activity summary per delegator."""
     return summaries.delegators(_ops(spark, d))
