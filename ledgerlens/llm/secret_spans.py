@@ -4,7 +4,9 @@ Known shapes (assignments to password-like names, access keys, long
 hexadecimal runs) are matched by pattern.  Every other unbroken string of at
 least :data:`WINDOW` characters is slid over by a window whose Shannon entropy
 is kept up to date from character counts; stretches above the limit of the
-string's character class are reported unless an allow-list entry covers them.
+string's character class are reported, less what a known shape or an allow-list
+entry covers.  What is left of a stretch counts at any length, since it may be
+the rest of a secret.
 """
 
 from __future__ import annotations
@@ -28,12 +30,19 @@ A window of 20 characters has 4.32 bits at most.  Strings of letters alone or
 digits alone have no limit: words, names and numbers are not secrets.
 """
 
+_ALPHABET = "abcdefghij" + "(?:".join(["", *"klmnopqrstuvwxyz"]) + ")?" * 16
 ALLOWED = (
     r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}",  # a UUID
-    r"(?:sha(?:1|256|384|512)|md5)[-:=].*",  # a stated checksum
-    r".*(?:example|placeholder|changeme|0123456789|abcdefghij).*",
+    *(  # a stated checksum, at most as long as in hexadecimal digits
+        rf"{name}[-:=][a-z0-9+/]{{1,{digits}}}={{0,2}}"
+        for name, digits in (("md5", 32), ("sha1", 40), ("sha256", 64), ("sha384", 96), ("sha512", 128))
+    ),
+    r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",  # the key that manuals print
+    rf"(?:0123456789)?{_ALPHABET}",
+    r"0123456789(?:abcdef)?",
+    r"example|placeholder|changeme",
 )
-"""Strings, in either case, in which no entropy span is reported."""
+"""Parts of strings, in either case, that no entropy span covers."""
 
 _NAMES = ("passw", "secret", "token", "api")
 _ASSIGN = re.compile(
@@ -93,18 +102,33 @@ def random_stretches(string: str, limit: float, window: int = WINDOW) -> list[tu
     return found
 
 
+def uncovered(start: int, end: int, covers: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The parts of a stretch outside all ``covers``, which are sorted by start."""
+    found = []
+    for a, b in covers:
+        if a >= end:
+            break
+        if a > start:
+            found.append((start, a))
+        start = max(start, b)
+    return found + [(start, end)] if start < end else found
+
+
 def find_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """All spans of one text as (start, kind, end), sorted; positions are code points."""
     found = known_shapes(text)
     shapes = [(start, end) for start, _, end in found]
     for m in _STRING.finditer(text):
         limit = entropy_limit(m[0])
-        if limit is None or allowed.fullmatch(m[0]):
+        if limit is None:
+            continue
+        stretches = random_stretches(m[0], limit)
+        if not stretches:
             continue
-        for start, end in random_stretches(m[0], limit):
-            start, end = m.start() + start, m.start() + end
-            if not any(a < end and start < b for a, b in shapes):
-                found.append((start, 3, end))
+        permitted = [(m.start() + a.start(), m.start() + a.end()) for a in allowed.finditer(m[0])]
+        covers = sorted(permitted + [(a, b) for a, b in shapes if a < m.end() and m.start() < b])
+        for start, end in stretches:
+            found += [(a, 3, b) for a, b in uncovered(m.start() + start, m.start() + end, covers)]
     return sorted(found)
 
 
