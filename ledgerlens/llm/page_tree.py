@@ -144,6 +144,9 @@ def parse(page: str) -> tuple[list[Node], list[str]]:
                     close(i)
                     break
             continue
+        if tag == "svg" and match[3].endswith("/"):
+            pieces.append(" ")  # empty: only foreign elements can close themselves
+            continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else size

@@ -193,6 +193,13 @@ def test_main_text_of_odd_pages(spark):
     assert [got[i] for i in (2, 3, 5, 6)] == [""] * 4
 
 
+def test_self_closed_svg_hides_nothing():
+    for svg in ("<svg/>", "<svg class='icon' />", '<SVG viewBox="0 0 9 9"/>', "<svg><title>icon</title><path/></svg>"):
+        page = f"<p>one {svg}two</p><p>three</p><svg><text>hidden</text></svg><p>four</p>"
+        assert page_tree.parse(page)[1] == ["one two", "three", "four"], svg
+    assert page_tree.parse("<p>one<script/>two</script><p>three")[1] == ["one", "three"]
+
+
 def test_answers_never_contradict_their_ancestors():
     nodes = page_tree.parse("<div><section><p>a</p><p>b</p></section><aside><p>c</p></aside></div>")[0]
     odds = np.array([1.0, 1.0, 2.0, 3.0, -1.0, -9.0, 2.0])
