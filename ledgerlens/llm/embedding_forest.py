@@ -29,6 +29,16 @@ SAMPLE_LEAF_ROWS = 8
 SPILL = 0.5
 """Half-width of the spill zone, in standard deviations of the projected difference of two vectors at the limit."""
 
+MOST_SPILLED = 0.25
+"""Share of a node's vectors that a cut may send to both sides.
+
+A group of vectors about as narrow as the spill zone would otherwise go whole
+to both sides at every level, and more of its links would part.
+"""
+
+SHIFTS = (0.0, -0.15, 0.15, -0.3, 0.3)
+"""Where else to cut a node, as shares of its vectors, if too many lie around the first cut."""
+
 BLOCK_ROWS = 2000
 """Vectors of a leaf compared in one task; larger leaves are compared block by block."""
 
@@ -48,11 +58,28 @@ class Tree:
             bounds = np.searchsorted(nodes[order], np.arange(2**level + 1))
             counts = np.diff(bounds)
             # Not always the median: trees should differ in where they cut, too.
-            share = random.uniform(0.4, 0.6, 2**level)
-            at = np.minimum(bounds[:-1] + (share * counts).astype(np.int64), max(len(rows) - 1, 0))
-            self.cuts.append(np.where(counts > 0, projected[order][at], 0.0))
+            shares = random.uniform(0.4, 0.6, 2**level)
+            self.cuts.append(self._cuts(projected[order], bounds, counts, shares))
             rows, nodes = self._split(projected, rows, nodes, level)
 
+    def _cuts(self, projected, bounds, counts, shares):
+        """A cut per node with few vectors in its spill zone, near the wanted share; infinite where there is none.
+
+        An infinite cut leaves the node whole at this level.
+        """
+        cuts = np.full(len(counts), np.inf)
+        # Projections of unit vectors lie within one of zero, so nodes stay apart.
+        apart = 4.0 * np.arange(len(counts))
+        keys = np.repeat(apart, counts) + projected
+        for shift in SHIFTS:
+            left = np.flatnonzero(np.isinf(cuts) & (counts > 0))
+            at = bounds[left] + ((shares[left] + shift) * counts[left]).astype(np.int64)
+            cut = projected[at]
+            ends = [np.searchsorted(keys, apart[left] + cut + side) for side in (-self.margin, self.margin)]
+            few = ends[1] - ends[0] <= MOST_SPILLED * counts[left]
+            cuts[left[few]] = cut[few]
+        return cuts
+
     def _split(self, projected, rows, nodes, level):
         cut = self.cuts[level][nodes]
         left, right = projected <= cut + self.margin, projected > cut - self.margin

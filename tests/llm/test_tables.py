@@ -170,6 +170,27 @@ def test_embedding_links_match_brute_force(spark, monkeypatch):
     assert got[700].n_links == 0 and got[700].kept
 
 
+def test_deep_trees_keep_dense_groups_together():
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(20_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[:6000] = vectors[0] + 0.034 * rng.normal(size=(6000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    forest = embedding_forest.fit_forest(vectors, 2_000_000, 0.93)
+    assert len(forest[0].cuts) == 11
+    a, b = np.nonzero(np.triu((near := vectors[:1000] @ vectors[:1000].T) >= 0.93, 1) & (near < 0.94))
+    assert len(a) > 1000
+    met = np.zeros(len(a), bool)
+    for tree in forest:
+        rows, leaves = tree.leaves(vectors)
+        assert len(rows) < 8 * len(vectors)
+        held = [set() for _ in range(1000)]
+        for row, leaf in zip(rows[rows < 1000].tolist(), leaves[rows < 1000].tolist(), strict=True):
+            held[row].add(leaf)
+        met |= [not held[i].isdisjoint(held[j]) for i, j in zip(a.tolist(), b.tolist(), strict=True)]
+    assert met.mean() >= 0.99
+
+
 def test_main_text_on_unseen_layouts():
     import pickle
 
