@@ -1,17 +1,19 @@
 """Quality rules whose cutoffs come with a bound on the clean texts they lose.
 
 Each rule compares one rate of a text (symbols per word, repeated words,
-...) with a cutoff.  Labelled texts serve as holdouts: a cutoff is certified
-for a stratum (a language, say) when the exact binomial probability of losing
-as few clean holdouts as it did, if it really lost more than
-``max_loss`` of them, stays below the error level divided by the number of
-cutoffs tested in all strata (Bonferroni).  With probability ``1 - error`` no
-certified rule therefore rejects more than ``max_loss`` of the clean texts of
-any stratum.  Everything runs on Spark's own expressions.
+...) with a cutoff; a text goes as soon as one rule rejects it.  Labelled texts
+serve as holdouts: a combination of cutoffs is certified for a stratum (a
+language, say) when the exact binomial probability of losing as few clean
+holdouts as its rules together did, if they really lost more than ``max_loss``
+of them, stays below the error level divided by the number of possible
+combinations in all strata (Bonferroni).  With probability ``1 - error`` the
+rules together therefore reject at most ``max_loss`` of the clean texts of any
+stratum.  Everything runs on Spark's own expressions.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -160,14 +162,16 @@ def fit_cutoffs(
     """Certified cutoffs: one row per stratum with one nullable column per rule.
 
     ``labels`` holds ``key`` and ``quality`` (1 clean, 0 low; others are
-    ignored).  Of the certified cutoffs of a rule, the one with the best
-    balance of caught and lost holdouts is chosen, the mildest on ties; a rule
-    without a positive balance gets null and rejects nothing in that stratum.
+    ignored).  Of the cutoffs of a rule that are certified alone, the one with
+    the best balance of caught and lost holdouts is chosen, the mildest on
+    ties.  Of these rules, those are used that catch most while certified
+    together.  Any other rule gets null and rejects nothing in that stratum.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select(F.col(key).alias("label_key"), "quality")
     held = signals.where(~base_failed()).join(known, F.col(key) == F.col("label_key"))
+    held = stored(held.select(F.col(stratum).alias("stratum"), "signals", "quality"), "holdouts")
     clean, low = F.col("quality") == 1, F.col("quality") == 0
-    counted = held.groupBy(F.col(stratum).alias("stratum")).agg(
+    counted = held.groupBy("stratum").agg(
         F.count_if(clean).alias("clean"),
         *[
             F.array(
@@ -184,20 +188,50 @@ def fit_cutoffs(
         ],
     )
     counted = stored(counted, "cutoff-counts")
-    tests = max(1, counted.count() * sum(len(rule.cutoffs) for rule in rules))
+    tests = max(1, counted.count() * (math.prod(len(rule.cutoffs) + 1 for rule in rules) - 1))
 
     def balance(test: Column) -> Column:
         return test["caught"] - CLEAN_WEIGHT * test["lost"]
 
+    def is_certified(test: Column) -> Column:
+        return binomial_tail(test["lost"], F.col("clean"), max_loss) <= error / tests
+
     def choice(rule: Rule) -> Column:
-        certified = F.filter(
-            rule.name,
-            lambda t: (balance(t) > 0) & (binomial_tail(t["lost"], F.col("clean"), max_loss) <= error / tests),
-        )
+        certified = F.filter(rule.name, lambda t: (balance(t) > 0) & is_certified(t))
         best = F.array_max(F.transform(certified, lambda t: F.struct(balance(t).alias("balance"), t["cutoff"])))
         return best["cutoff"].alias(rule.name)
 
-    return stored(counted.select("stratum", *[choice(rule) for rule in rules]), "cutoffs")
+    alone = stored(counted.select("stratum", *[choice(rule) for rule in rules]), "cutoffs-alone")
+    # Sets of rules are numbers with one bit per rule.
+    chosen = alone.withColumnRenamed("stratum", "chosen_for")
+    rejecting = sum((F.when(rule.value() > F.col(rule.name), 1 << i).otherwise(0) for i, rule in enumerate(rules)), F.lit(0))
+    judged = held.join(chosen, F.col("stratum").eqNullSafe(F.col("chosen_for"))).select(
+        "stratum", "quality", rejecting.alias("rejecting"), F.struct(*[rule.name for rule in rules]).alias("cutoffs")
+    )
+
+    def together(used: int) -> Column:
+        rejected = F.col("rejecting").bitwiseAND(F.lit(used)) != 0
+        return F.struct(
+            F.count_if(low & rejected).alias("caught"), F.count_if(clean & rejected).alias("lost"), F.lit(used).alias("used")
+        )
+
+    sets = judged.groupBy("stratum", "cutoffs").agg(
+        F.count_if(clean).alias("clean"), F.array(*[together(used) for used in range(1, 1 << len(rules))]).alias("sets")
+    )
+    best = F.array_max(
+        F.transform(F.filter("sets", is_certified), lambda t: F.struct(t["caught"], -t["lost"], t["used"].alias("used")))
+    )
+    used = sets.select("stratum", "cutoffs", best["used"].alias("used"))
+    return stored(
+        used.select(
+            "stratum",
+            *[
+                F.when(F.col("used").bitwiseAND(F.lit(1 << i)) != 0, F.col(f"cutoffs.{rule.name}")).alias(rule.name)
+                for i, rule in enumerate(rules)
+            ],
+        ),
+        "cutoffs",
+    )
 
 
 def judge(signals: DataFrame, cutoffs: DataFrame, stratum: str = "lang", rules: tuple[Rule, ...] = RULES) -> DataFrame:
