@@ -9,8 +9,10 @@ leave no half or double data behind.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
-from pyarrow import fs
+import pyarrow as pa
+from pyarrow import fs, parquet
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
@@ -34,3 +36,14 @@ def open_file(folder: str, name: str):
     """A file of ``folder`` for random access."""
     system, path = _open(folder)
     return system.open_input_file(f"{path}/{name}")
+
+
+def read_parquet_parts(folder: str) -> Iterator[pa.Table]:
+    """The Parquet table that Spark wrote to ``folder``, one row group at a time."""
+    system, path = _open(folder)
+    for info in sorted(system.get_file_info(fs.FileSelector(path)), key=lambda i: i.path):
+        if info.base_name.startswith("part-") and info.base_name.endswith(".parquet"):
+            with system.open_input_file(info.path) as source:
+                file = parquet.ParquetFile(source)
+                for group in range(file.num_row_groups):
+                    yield file.read_row_group(group)

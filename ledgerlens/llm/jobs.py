@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
     byte_bpe,
+    collocations,
+    decontamination,
     embedding_forest,
     main_text,
     mixing,
@@ -157,3 +159,24 @@ def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.crc32("tokens").alias("ids_crc32"),
     )
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that repeat passages of benchmark items, and the items."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    found = decontamination.find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark", "item_id", "text"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    names = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def collocated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations.find_collocations(read_table(spark, tables_dir, "documents", "text", "lang"))
