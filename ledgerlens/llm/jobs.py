@@ -21,6 +21,7 @@ from ledgerlens.llm import (
     quality,
     secret_spans,
     shard_tree,
+    token_alignment,
     token_files,
     web_archive,
 )
@@ -161,6 +162,21 @@ def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as source:
+        definition = source.read()
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as source:
+        model = source.read()
+    aligned = token_alignment.align_tokens(docs, definition, model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    digested = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    return token_alignment.rate_links(digested).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that repeat passages of benchmark items, and the items."""
     docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
