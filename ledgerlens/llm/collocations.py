@@ -6,13 +6,14 @@ null, for all occurrences of the prefix.  Tasks build stripes from their texts
 and Spark merges them element by element.  The merged stripes hold all that
 scoring needs: an entry is the count of a longer phrase, the null entry the
 count of the prefix, and the largest entry tells whether a longer phrase
-always takes the prefix's place.
+always takes the prefix's place.  On their way, a stripe's words and counts are
+two texts, which take a third of the room of arrays.
 
 Stripes are built for one prefix length after the other.  A phrase can only be
 frequent if all phrases inside it are, so a fixed-size bit table of the
 frequent phrases found so far spares the others the shuffle.  A wrong "maybe"
 of that table costs a row; it never changes a count.  Stripes of very common
-prefixes are dealt in slices by the next word.
+prefixes are dealt in slices by the next word; of these there are at most 1000.
 """
 
 from __future__ import annotations
@@ -38,10 +39,14 @@ BOUNDARY = r"[.,;:!?\x0A-\x0D]+"
 TABLE_BITS = 27
 """The bit table of frequent phrases has 2 to this power bits (16 MB), whatever the corpus."""
 SEGMENT_BITS = 17
-SLICES = {0: 4096, 1: 64}
-"""Slices per stripe by prefix length; longer prefixes have few followers and one slice."""
-
-STRIPES = "lang string, prefix string, slice int, words array<string>, counts array<long>"
+HOT_SHARE = 0.001
+"""Share of all words from which a phrase counts as very common."""
+SLICES, ROOT_SLICES = 64, 4096
+"""Slices of the stripe of a very common prefix, and of the empty prefix."""
+
+STRIPES = "lang string, prefix string, slice int, words string, counts string"
+TOTAL = "."
+"""Stands for the prefix itself in a stripe; a full stop is never part of a word."""
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,7 +77,9 @@ def _shifted(values: np.ndarray, by: int) -> np.ndarray:
     return np.concatenate([values[by:], np.full(min(by, len(values)), -1, values.dtype)]) if by else values
 
 
-def _stripes(texts: pa.Array, language: str, length: int, table: np.ndarray | None) -> pa.RecordBatch | None:
+def _stripes(
+    texts: pa.Array, language: str, length: int, table: np.ndarray | None, common: pa.Array
+) -> pa.RecordBatch | None:
     """Stripes of all prefixes of ``length`` words in texts of one language."""
     ids, words = split_words(texts)
     hashes = _hashes(words)
@@ -93,41 +100,42 @@ def _stripes(texts: pa.Array, language: str, length: int, table: np.ndarray | No
         _, code = np.unique(code << 32 | window[k][at], return_inverse=True)
     place = np.zeros(int(code.max()) + 1, np.int64)
     place[code] = at
-    slices = SLICES.get(length, 1)
+    parts = [words.take(pa.array(window[k][place])) for k in range(length)]
+    prefix = pc.binary_join_element_wise(*parts, " ") if parts else pa.array([""])
+    slices = np.where(pc.is_in(prefix, common).to_numpy(zero_copy_only=False), SLICES, 1) if length else np.array([ROOT_SLICES])
+    first_slice = np.cumsum(slices) - slices
     goes_on = followed[at]
-    next_word = window[length][at][goes_on]
-    slice_of = (hashes % np.uint64(slices)).astype(np.int64)
-    keys, counts = np.unique((code[goes_on] * slices + slice_of[next_word]) << 32 | next_word, return_counts=True)
-    totals = np.bincount(code)
-    keys = np.concatenate([keys, np.arange(len(totals)) * slices << 32 | len(words)])
+    next_word, of = window[length][at][goes_on], code[goes_on]
+    stripe = first_slice[of] + (hashes[next_word] % slices[of].astype(np.uint64)).astype(np.int64)
+    keys, counts = np.unique(stripe << 32 | next_word, return_counts=True)
+    keys = np.concatenate([keys, first_slice << 32 | len(words)])
     order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], np.concatenate([counts, totals])[order]
+    keys, counts = keys[order], np.concatenate([counts, np.bincount(code)])[order]
     stripe = keys >> 32
     begins = np.flatnonzero(np.r_[True, stripe[1:] != stripe[:-1]])
     offsets = pa.array(np.r_[begins, len(keys)].astype(np.int32))
-    where = place[stripe[begins] // slices]
-    parts = [words.take(pa.array(window[k][where])) for k in range(length)]
-    prefix = pc.binary_join_element_wise(*parts, " ") if parts else pa.array([""] * len(begins))
-    with_null = pa.concat_arrays([words, pa.array([None], words.type)])
-    followers = with_null.take(pa.array(keys & 0xFFFFFFFF))
+    of = np.searchsorted(first_slice, stripe[begins], side="right") - 1
+    entries = pa.concat_arrays([words, pa.array([TOTAL], words.type)]).take(pa.array(keys & 0xFFFFFFFF))
     return pa.RecordBatch.from_arrays(
         [
             pa.array([language] * len(begins)),
-            prefix,
-            pa.array((stripe[begins] % slices).astype(np.int32)),
-            pa.ListArray.from_arrays(offsets, followers),
-            pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.int64))),
+            prefix.take(pa.array(of)),
+            pa.array((stripe[begins] - first_slice[of]).astype(np.int32)),
+            pc.binary_join(pa.ListArray.from_arrays(offsets, entries), " "),
+            pc.binary_join(pa.ListArray.from_arrays(offsets, pa.array(counts).cast(pa.string())), " "),
         ],
         names=["lang", "prefix", "slice", "words", "counts"],
     )
 
 
-def count_stripes(docs: DataFrame, length: int, least: int, frequent: bytes | None) -> DataFrame:
+def count_stripes(
+    docs: DataFrame, length: int, least: int, frequent: bytes | None, common: dict[str, list[str]]
+) -> DataFrame:
     """Merged stripes of prefixes of ``length`` words: ``lang, prefix, word, count``.
 
     The row whose word is null counts the prefix itself.  Words counted fewer
     than ``least`` times are left out.  ``frequent`` is the bit table of the phrases of
-    ``length`` words.
+    ``length`` words and ``common`` lists the very common ones by language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -136,13 +144,16 @@ def count_stripes(docs: DataFrame, length: int, least: int, frequent: bytes | No
         for chunk in chunks(batches):
             languages, texts = column_of(chunk, "lang"), column_of(chunk, "text")
             for language in languages.unique().to_pylist():
-                found = _stripes(texts.filter(pc.equal(languages, language)), language, length, table)
+                hot = pa.array(common.get(language, []), pa.string())
+                found = _stripes(texts.filter(pc.equal(languages, language)), language, length, table, hot)
                 if found is not None:
                     yield from pa.Table.from_batches([found]).to_batches(max_chunksize=100_000)
 
     stripes = docs.mapInArrow(build, STRIPES).repartition("lang", "prefix", "slice")
-    entries = stripes.select("lang", "prefix", "slice", F.inline(F.arrays_zip("words", "counts")))
-    merged = entries.groupBy("lang", "prefix", "slice", F.col("words").alias("word")).agg(F.sum("counts").alias("count"))
+    pairs = F.arrays_zip(F.split("words", " ").alias("word"), F.split("counts", " ").alias("count"))
+    entries = stripes.select("lang", "prefix", "slice", F.inline(pairs))
+    merged = entries.groupBy("lang", "prefix", "slice", "word").agg(F.sum(F.col("count").cast("long")).alias("count"))
+    merged = merged.withColumn("word", F.nullif("word", F.lit(TOTAL)))
     return merged.where((F.col("count") >= least) | F.col("word").isNull()).drop("slice")
 
 
@@ -205,13 +216,18 @@ def find_collocations(
     a longer phrase takes up ``covered_percent`` percent or more.
     """
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    levels, table = [], None
+    levels, table, common = [], None, {}
     for length in range(max_words):
-        level = stored(count_stripes(texts, length, least, table), f"stripes-{length}")
+        level = stored(count_stripes(texts, length, least, table, common), f"stripes-{length}")
         levels.append(level)
         if length + 1 < max_words:
-            frequent = level.where(F.col("word").isNotNull() & (F.col("count") >= least))
-            table = _bit_table(frequent.select("lang", _phrase().alias("phrase")))
+            frequent = level.where("word is not null").select("lang", _phrase().alias("phrase"), "count")
+            table = _bit_table(frequent)
+            if not length:
+                n_words = level.where("word is null").agg(F.sum("count")).first()[0] or 0
+            common = {}
+            for row in frequent.where(F.col("count") >= HOT_SHARE * n_words).collect():
+                common.setdefault(row["lang"], []).append(row["phrase"])
 
     sizes = levels[0].where("word is null").select(F.col("lang").alias("size_lang"), F.col("count").alias("n"))
     stripes = reduce(DataFrame.unionByName, levels[1:])
