@@ -6,14 +6,14 @@ null, for all occurrences of the prefix.  Tasks build stripes from their texts
 and Spark merges them element by element.  The merged stripes hold all that
 scoring needs: an entry is the count of a longer phrase, the null entry the
 count of the prefix, and the largest entry tells whether a longer phrase
-always takes the prefix's place.  On their way, a stripe's words and counts are
-two texts, which take a third of the room of arrays.
+always takes the prefix's place.  On their way, a task's stripes are bundled by
+the slice of the corpus-wide result that they belong to, and written as text.
 
 Stripes are built for one prefix length after the other.  A phrase can only be
 frequent if all phrases inside it are, so a fixed-size bit table of the
 frequent phrases found so far spares the others the shuffle.  A wrong "maybe"
-of that table costs a row; it never changes a count.  Stripes of very common
-prefixes are dealt in slices by the next word; of these there are at most 1000.
+of that table costs a row; it never changes a count.  A stripe belongs to one
+slice; those of very common prefixes are dealt over many by the next word.
 """
 
 from __future__ import annotations
@@ -41,12 +41,12 @@ TABLE_BITS = 27
 SEGMENT_BITS = 17
 HOT_SHARE = 0.001
 """Share of all words from which a phrase counts as very common."""
-SLICES, ROOT_SLICES = 64, 4096
-"""Slices of the stripe of a very common prefix, and of the empty prefix."""
+SLICES = 1024
+"""Slices that the stripes of each language and prefix length are merged in."""
 
-STRIPES = "lang string, prefix string, slice int, words string, counts string"
+BUNDLES = "lang string, slice int, stripes string"
 TOTAL = "."
-"""Stands for the prefix itself in a stripe; a full stop is never part of a word."""
+"""Stands for the prefix itself in a stripe; punctuation and line ends are never part of a word."""
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -80,7 +80,10 @@ def _shifted(values: np.ndarray, by: int) -> np.ndarray:
 def _stripes(
     texts: pa.Array, language: str, length: int, table: np.ndarray | None, common: pa.Array
 ) -> pa.RecordBatch | None:
-    """Stripes of all prefixes of ``length`` words in texts of one language."""
+    """Stripes of all prefixes of ``length`` words in texts of one language, as :data:`BUNDLES`.
+
+    A bundle has a line ``prefix;word count,word count`` for each stripe.
+    """
     ids, words = split_words(texts)
     hashes = _hashes(words)
     window = [_shifted(ids, k) for k in range(length + 1)]
@@ -102,32 +105,35 @@ def _stripes(
     place[code] = at
     parts = [words.take(pa.array(window[k][place])) for k in range(length)]
     prefix = pc.binary_join_element_wise(*parts, " ") if parts else pa.array([""])
-    slices = np.where(pc.is_in(prefix, common).to_numpy(zero_copy_only=False), SLICES, 1) if length else np.array([ROOT_SLICES])
-    first_slice = np.cumsum(slices) - slices
+    # The slice depends on the prefix, and on the next word if the prefix is very common.
+    home = _hashes(prefix) % np.uint64(SLICES)
+    spread = pc.is_in(prefix, common).to_numpy(zero_copy_only=False) if length else np.array([True])
     goes_on = followed[at]
-    next_word, of = window[length][at][goes_on], code[goes_on]
-    stripe = first_slice[of] + (hashes[next_word] % slices[of].astype(np.uint64)).astype(np.int64)
-    keys, counts = np.unique(stripe << 32 | next_word, return_counts=True)
-    keys = np.concatenate([keys, first_slice << 32 | len(words)])
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], np.concatenate([counts, np.bincount(code)])[order]
-    stripe = keys >> 32
-    begins = np.flatnonzero(np.r_[True, stripe[1:] != stripe[:-1]])
-    offsets = pa.array(np.r_[begins, len(keys)].astype(np.int32))
-    of = np.searchsorted(first_slice, stripe[begins], side="right") - 1
-    entries = pa.concat_arrays([words, pa.array([TOTAL], words.type)]).take(pa.array(keys & 0xFFFFFFFF))
+    pairs, counts = np.unique(code[goes_on] << 32 | window[length][at][goes_on], return_counts=True)
+    pairs = np.concatenate([pairs, np.arange(len(prefix)) << 32 | len(words)])
+    counts = np.concatenate([counts, np.bincount(code)])
+    of, word = pairs >> 32, pairs & 0xFFFFFFFF
+    slices = np.where(spread[of], np.append(hashes, 0)[word] + home[of], home[of]) % np.uint64(SLICES)
+    order = np.lexsort([of, slices])
+    of, word, counts, slices = of[order], word[order], counts[order], slices[order]
+    new_slice = np.r_[True, slices[1:] != slices[:-1]]
+    new_stripe = new_slice | np.r_[True, of[1:] != of[:-1]]
+    followers = pa.concat_arrays([words, pa.array([TOTAL], words.type)]).take(pa.array(word))
+    entries = pc.binary_join_element_wise(followers, pa.array(counts).cast(pa.string()), " ")
+    stripes = pc.binary_join_element_wise(prefix.take(pa.array(of[new_stripe])), _joined(entries, new_stripe, ","), ";")
+    bundles = _joined(stripes, new_slice[new_stripe], "\n")
     return pa.RecordBatch.from_arrays(
-        [
-            pa.array([language] * len(begins)),
-            prefix.take(pa.array(of)),
-            pa.array((stripe[begins] - first_slice[of]).astype(np.int32)),
-            pc.binary_join(pa.ListArray.from_arrays(offsets, entries), " "),
-            pc.binary_join(pa.ListArray.from_arrays(offsets, pa.array(counts).cast(pa.string())), " "),
-        ],
-        names=["lang", "prefix", "slice", "words", "counts"],
+        [pa.array([language] * len(bundles)), pa.array(slices[new_slice].astype(np.int32)), bundles],
+        names=["lang", "slice", "stripes"],
     )
 
 
+def _joined(texts: pa.Array, begins: np.ndarray, sign: str) -> pa.Array:
+    """Consecutive texts joined to one wherever ``begins`` is true."""
+    offsets = np.append(np.flatnonzero(begins), len(texts)).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), texts), sign)
+
+
 def count_stripes(
     docs: DataFrame, length: int, least: int, frequent: bytes | None, common: dict[str, list[str]]
 ) -> DataFrame:
@@ -147,12 +153,14 @@ def count_stripes(
                 hot = pa.array(common.get(language, []), pa.string())
                 found = _stripes(texts.filter(pc.equal(languages, language)), language, length, table, hot)
                 if found is not None:
-                    yield from pa.Table.from_batches([found]).to_batches(max_chunksize=100_000)
-
-    stripes = docs.mapInArrow(build, STRIPES).repartition("lang", "prefix", "slice")
-    pairs = F.arrays_zip(F.split("words", " ").alias("word"), F.split("counts", " ").alias("count"))
-    entries = stripes.select("lang", "prefix", "slice", F.inline(pairs))
-    merged = entries.groupBy("lang", "prefix", "slice", "word").agg(F.sum(F.col("count").cast("long")).alias("count"))
+                    yield found
+
+    bundles = docs.mapInArrow(build, BUNDLES).repartition("lang", "slice")
+    stripes = bundles.select("lang", "slice", F.explode(F.split("stripes", "\n")).alias("stripe"))
+    head, tail = F.substring_index("stripe", ";", 1), F.substring_index("stripe", ";", -1)
+    entries = stripes.select("lang", "slice", head.alias("prefix"), F.explode(F.split(tail, ",")).alias("entry"))
+    word, count = F.substring_index("entry", " ", 1), F.substring_index("entry", " ", -1).cast("long")
+    merged = entries.groupBy("lang", "slice", "prefix", word.alias("word")).agg(F.sum(count).alias("count"))
     merged = merged.withColumn("word", F.nullif("word", F.lit(TOTAL)))
     return merged.where((F.col("count") >= least) | F.col("word").isNull()).drop("slice")
 

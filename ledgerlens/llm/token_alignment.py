@@ -6,15 +6,16 @@ covers whole single-byte characters, these offsets are its place.  Tokens that
 hold part of a character, or stand for single bytes, are placed by the bytes
 that they decode to.  Where tokens of both end at the same byte, a group ends.
 
-Both tokenizers always part a text before a space that stands between a word
-and the next one.  Texts are cut there, so each different cut of a batch is
-encoded and aligned once, whatever the number of its copies; all further work
-is on whole arrays.
+Both tokenizers always part a text before the spaces behind a word, and before
+most punctuation behind a letter.  Texts are cut there, so a worker encodes each
+different cut once, whatever the number of its copies; all further work is on
+whole arrays.
 """
 
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -31,7 +32,14 @@ from ledgerlens.llm.batches import chunks, column_of
 from ledgerlens.llm.files import read_parquet_parts
 
 ENCODED_AT_ONCE = 20_000
+CHUNK_BYTES = 6_000_000
+KEPT_CUTS = 1_000_000
+"""Encoded cuts that a worker keeps; beyond that it keeps those of its last texts."""
+
 SPACE_MARK = "▁"
+LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+# Serialised fields that turn off the model's own leading space: the normaliser's, number 3, in message 3.
+NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
 ALIGNED = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
     "link_a array<int>, link_b array<int>, times array<int>"
@@ -60,12 +68,20 @@ def _expand(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Tokens:
-    """Tokens of many cuts in a row: ids, number per cut, and the byte at which each ends."""
+    """Tokens of many cuts in a row: ids, number per cut, and the byte of its cut at which each ends."""
 
     ids: np.ndarray
     counts: np.ndarray
     ends: np.ndarray
-    starts: np.ndarray
+
+    def take(self, cuts: np.ndarray) -> Tokens:
+        """The tokens of the cuts with these numbers."""
+        counts = self.counts[cuts]
+        at = _expand((np.cumsum(self.counts) - self.counts)[cuts], counts)
+        return Tokens(self.ids[at], counts, self.ends[at])
+
+    def joined(self, other: Tokens) -> Tokens:
+        return Tokens(*(np.concatenate([getattr(self, n), getattr(other, n)]) for n in ("ids", "counts", "ends")))
 
 
 class Aligner:
@@ -77,104 +93,118 @@ class Aligner:
 
         self._a = Tokenizer.from_str(definition)
         self._a.encode_special_tokens = True
-        self._b = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self._b = sentencepiece.SentencePieceProcessor(model_proto=model + NO_LEADING_SPACE)
         letters = _byte_letters()
         vocabulary = self._a.get_vocab(with_added_tokens=False)
         spelled = {i: bytes(map(letters.__getitem__, token)) for token, i in vocabulary.items()}
-        self._a_bytes = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)], pa.binary())
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
         if any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces):
             raise ValueError("a piece goes on behind a space, so texts cannot be cut before spaces")
-        self._b_bytes = pa.array(
-            [
-                bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace(SPACE_MARK, " ").encode()
-                for i, piece in enumerate(pieces)
-            ],
-            pa.binary(),
-        )
-
-    @staticmethod
-    def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        decoded = [
+            bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace(SPACE_MARK, " ").encode()
+            for i, piece in enumerate(pieces)
+        ]
+        self._spelling = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)], pa.binary()), pa.array(decoded, pa.binary())
+        self._sizes = [pc.binary_length(spelling).to_numpy().astype(np.int64) for spelling in self._spelling]
+        # ASCII characters that both always part from a letter before them: no letters, and in no piece of B behind one.
+        behind = re.compile(f"(?<={LETTER})[\\x00-\\x7F]")
+        joined = {c for piece in pieces for c in behind.findall(piece)}
+        self._parts = np.array([b < 0x80 and not chr(b).isalnum() and chr(b) not in joined for b in range(256)])
+        self._forget()
+
+    def _forget(self) -> None:
+        nothing = np.zeros(0, np.int64)
+        self._cuts, self._whole = pa.array([], pa.string()), np.zeros(0, bool)
+        self._tokens = [Tokens(nothing, nothing, nothing) for _ in range(2)]
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All texts, each behind a space, as cuts in a row, and the number of cuts of each text.
 
-        A cut begins at a single space behind a character that is surely no
-        white space.  Null and empty texts have no cuts.
+        Null and empty texts have no cuts.
         """
         texts = pc.fill_null(texts, "")
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
-        offsets = spaced.buffers()[1]
-        bounds = np.frombuffer(offsets, np.int32)[spaced.offset : spaced.offset + len(spaced) + 1]
-        data = spaced.buffers()[2]
-        raw = np.frombuffer(data, np.uint8)[: bounds[-1]] if len(spaced) and data is not None else np.zeros(0, np.uint8)
-        is_space = raw == 0x20
-        graphic = (raw > 0x20) & (raw < 0x7F)
-        # Characters of two bytes from U+00C0 on are no white space.
-        wide = (raw[1:] >= 0x80) & (raw[:-1] >= 0xC3) & (raw[:-1] <= 0xDF)
-        graphic[1:] |= wide
-        at = np.flatnonzero(is_space[1:-1] & graphic[:-2] & ~is_space[2:]) + 1 if len(raw) > 2 else np.zeros(0, np.int64)
-        starts = np.unique(np.concatenate([bounds[:-1][np.diff(bounds) > 0], at])).astype(np.int32)
-        cuts = pa.StringArray.from_buffers(
-            len(starts), pa.py_buffer(np.append(starts, np.int32(len(raw))).astype(np.int32)), pa.py_buffer(raw)
-        )
+        bounds = np.frombuffer(spaced.buffers()[1], np.int32)[spaced.offset : spaced.offset + len(spaced) + 1]
+        raw = np.frombuffer(spaced.buffers()[2] or b"", np.uint8)[: bounds[-1]]
+        begins = np.zeros(len(raw) + 1, bool)
+        if len(raw) > 1:
+            small = raw | 0x20
+            letter = (small >= 0x61) & (small <= 0x7A)
+            # Characters from U+00C0 to U+07FF are no white space, and up to U+00FF letters but for two signs.
+            solid = (raw > 0x20) & (raw < 0x7F)
+            behind_lead = (raw[1:] >= 0x80) & (raw[:-1] >= 0xC3) & (raw[:-1] <= 0xDF)
+            solid[1:] |= behind_lead
+            letter[1:] |= behind_lead & (raw[:-1] == 0xC3) & (raw[1:] != 0x97) & (raw[1:] != 0xB7)
+            begins[1:-1] = (raw[1:] == 0x20) & solid[:-1] | self._parts[raw[1:]] & letter[:-1]
+        begins[bounds] = True
+        starts = np.flatnonzero(begins).astype(np.int32)
+        cuts = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(raw))
         return cuts, np.diff(np.searchsorted(starts, bounds))
 
-    def _encode(self, cuts: list[str], lengths: np.ndarray) -> tuple[Tokens, Tokens]:
-        """Tokens of both tokenizers with the bytes, counted over all cuts, at which they start and end."""
+    def _encode(self, cuts: pa.Array) -> tuple[list[Tokens], np.ndarray]:
+        """Tokens of both tokenizers, and whether both give back all bytes of the cut."""
         found = []
+        plain = pc.string_is_ascii(cuts).to_numpy(zero_copy_only=False)
         for low in range(0, len(cuts), ENCODED_AT_ONCE):
-            part = cuts[low : low + ENCODED_AT_ONCE]
+            part = cuts[low : low + ENCODED_AT_ONCE].to_pylist()
             ours = [(e.ids, e.offsets) for e in self._a.encode_batch(part, add_special_tokens=False)]
-            # This tokenizer puts the leading space itself.
-            coded = self._b.encode([c[1:] for c in part], return_type="offset_mapping", num_threads=1)
-            theirs = [(c["ids"], c["offsets"]) for c in coded]
+            theirs = [(c["ids"], c["offsets"]) for c in self._b.encode(part, return_type="offset_mapping", num_threads=1)]
             found.append([self._flat(side) for side in (ours, theirs)])
-        begins = np.cumsum(lengths) - lengths
-        sides = []
-        # B's characters are counted from behind the leading space.
-        for side, (spelling, skipped) in enumerate(((self._a_bytes, 0), (self._b_bytes, 1))):
+        sides, whole = [], np.ones(len(cuts), bool)
+        for side, (spelling, sizes) in enumerate(zip(self._spelling, self._sizes, strict=True)):
             ids, counts, stops = (np.concatenate([[], *(f[side][k] for f in found)]).astype(np.int64) for k in range(3))
-            sizes = pc.binary_length(spelling).to_numpy().astype(np.int64)[ids]
-            decoded = np.cumsum(sizes)
-            before = np.concatenate([[0], decoded])[np.cumsum(counts) - counts]
-            base = np.repeat(begins, counts)
-            plain = np.repeat(np.array([c.isascii() for c in cuts], bool), counts)
-            ends = base + np.where(plain, stops + skipped, decoded - np.repeat(before, counts))
-            sides.append(Tokens(ids, counts, ends, ends - sizes))
-        return sides[0], sides[1]
+            total = np.concatenate([[0], np.cumsum(sizes[ids])])
+            decoded = total[1:] - np.repeat(total[np.cumsum(counts) - counts], counts)
+            sides.append(Tokens(ids, counts, np.where(np.repeat(plain, counts), stops, decoded)))
+            offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
+            joined = pc.binary_join(pa.ListArray.from_arrays(offsets, spelling.take(pa.array(ids))), b"")
+            whole &= pc.equal(joined, cuts.cast(pa.binary())).to_numpy(zero_copy_only=False)
+        # Cuts that are not given back have no tokens.
+        for tokens in sides:
+            kept = np.repeat(whole, tokens.counts)
+            tokens.ids, tokens.ends, tokens.counts = tokens.ids[kept], tokens.ends[kept], np.where(whole, tokens.counts, 0)
+        return sides, whole
 
     @staticmethod
     def _flat(coded: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         counts = np.array([len(ids) for ids, _ in coded], np.int64)
         total = int(counts.sum())
         ids = np.fromiter(chain.from_iterable(ids for ids, _ in coded), np.int64, total)
-        stops = np.fromiter((stop for _, offsets in coded for _, stop in offsets), np.int64, total)
-        return ids, counts, stops
-
-    @staticmethod
-    def _spell(tokens: Tokens, spelling: pa.Array) -> pa.Array:
-        offsets = np.concatenate([[0], np.cumsum(tokens.counts)]).astype(np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), spelling.take(pa.array(tokens.ids))), b"")
+        spans = np.fromiter(chain.from_iterable(chain.from_iterable(offsets for _, offsets in coded)), np.int64, 2 * total)
+        return ids, counts, spans[1::2]
+
+    def tokens_of(self, cuts: pa.Array) -> tuple[Tokens, Tokens, np.ndarray]:
+        """Tokens of different cuts by both tokenizers, encoding those not seen before, and which are given back whole."""
+        new = cuts.filter(pc.is_null(pc.index_in(cuts, self._cuts)))
+        if len(self._cuts) + len(new) > KEPT_CUTS:
+            self._forget()
+            new = cuts
+        if len(new):
+            sides, whole = self._encode(new)
+            self._cuts = pa.concat_arrays([self._cuts, new])
+            self._whole = np.concatenate([self._whole, whole])
+            self._tokens = [old.joined(more) for old, more in zip(self._tokens, sides, strict=True)]
+        place = pc.index_in(cuts, self._cuts).to_numpy().astype(np.int64)
+        a, b = (tokens.take(place) for tokens in self._tokens)
+        return a, b, self._whole[place]
 
     def align(self, texts: pa.Array) -> dict[str, pa.Array]:
         """Columns of :data:`ALIGNED`, but for the key, for all texts."""
         cuts, per_text = self.cut(texts)
         coded = cuts.dictionary_encode()
         which, different = coded.indices.to_numpy().astype(np.int64), coded.dictionary
-        a, b = self._encode(different.to_pylist(), pc.binary_length(different).to_numpy().astype(np.int64))
-        as_bytes = different.cast(pa.binary())
-        whole = pc.and_(pc.equal(self._spell(a, self._a_bytes), as_bytes), pc.equal(self._spell(b, self._b_bytes), as_bytes))
-        whole = whole.to_numpy(zero_copy_only=False)
-        for side in (a, b):
-            kept = np.repeat(whole, side.counts)
-            side.ids, side.ends, side.starts = side.ids[kept], side.ends[kept], side.starts[kept]
-            side.counts = np.where(whole, side.counts, 0)
-        common = np.intersect1d(a.ends, b.ends, assume_unique=True)
+        a, b, whole = self.tokens_of(different)
+        lengths = pc.binary_length(different).to_numpy().astype(np.int64)
+        # From here on, bytes are counted over all cuts in a row.
+        for tokens in (a, b):
+            tokens.ends = tokens.ends + np.repeat(np.cumsum(lengths) - lengths, tokens.counts)
+        common = a.ends[np.isin(a.ends, b.ends, assume_unique=True)]
         group_a, group_b = np.searchsorted(common, a.ends), np.searchsorted(common, b.ends)
         n_groups = _sums(common[group_a] == a.ends, a.counts)
         written = self._written(a, b, group_a, group_b)
 
         # Links of a token of A: the tokens of B from the one holding its first byte to the one holding its last.
-        from_b = np.searchsorted(b.ends, a.starts, side="right")
+        from_b = np.searchsorted(b.ends, a.ends - self._sizes[0][a.ids], side="right")
         n_links = np.searchsorted(b.ends, a.ends, side="left") - from_b + 1
         link_a, link_b = np.repeat(a.ids, n_links), b.ids[_expand(from_b, n_links)]
         links_of = _sums(n_links, a.counts)
@@ -185,7 +215,7 @@ class Aligner:
         per_text = np.where(good, per_text, 0)
         text_links = _sums(links_of[which], per_text)
         at = _expand((np.cumsum(links_of) - links_of)[which], links_of[which])
-        bits_a, bits_b = len(self._a_bytes).bit_length(), len(self._b_bytes).bit_length()
+        bits_a, bits_b = (len(sizes).bit_length() for sizes in self._sizes)
         code = (np.repeat(np.arange(len(per_text)), text_links) << bits_a | link_a[at]) << bits_b | link_b[at]
         code, times = np.unique(code, return_counts=True)
         lists = pa.array(np.searchsorted(code, np.arange(len(per_text) + 1) << bits_a + bits_b).astype(np.int32))
@@ -240,7 +270,7 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, most=CHUNK_BYTES):
             columns = aligner(definition, model).align(column_of(chunk, "text"))
             table = pa.table({"doc_id": column_of(chunk, "doc_id"), **columns})
             yield from table.to_batches(max_chunksize=2000)

@@ -237,11 +237,23 @@ def test_alignment_equals_whole_text_encoding(spark, folder, documents, tokenize
 def test_reported_offsets_agree_with_decoded_bytes(tokenizer_pair):
     a, b = tokenizer_pair
     one = token_alignment.Aligner(a.to_str(), b.serialized_model_proto())
-    cuts = [" plain", " tab\tand\nline", " don't", " x  y"]
-    tokens = one._encode(cuts, np.array(list(map(len, cuts))))
-    for side, spelling in zip(tokens, (one._a_bytes, one._b_bytes), strict=True):
-        sizes = [len(spelling[i].as_py()) for i in side.ids.tolist()]
-        assert side.ends.tolist() == np.cumsum(sizes).tolist()
+    cuts = pa.array([" plain", " tab\tand\nline", " don't", " x  y", " 漢 été"])
+    sides, whole = one._encode(cuts)
+    assert whole.all()
+    for side, sizes in zip(sides, one._sizes, strict=True):
+        starts = np.cumsum(side.counts) - side.counts
+        for k in range(len(cuts)):
+            of_cut = slice(starts[k], starts[k] + side.counts[k])
+            assert side.ends[of_cut].tolist() == np.cumsum(sizes[side.ids[of_cut]]).tolist()
+
+
+def test_forgotten_cuts_are_encoded_again(tokenizer_pair, monkeypatch):
+    a, b = tokenizer_pair
+    one = token_alignment.Aligner(a.to_str(), b.serialized_model_proto())
+    texts = [pa.array(["one two three", "two"]), pa.array(["four two"]), pa.array(["one five six seven eight"])]
+    fresh = [one.align(t) for t in texts]
+    monkeypatch.setattr(token_alignment, "KEPT_CUTS", 4)
+    assert [one.align(t) for t in texts] == fresh and len(one._cuts) <= 5
 
 
 def test_alignment_of_a_single_text_reads_as_groups(tokenizer_pair):
