@@ -27,12 +27,12 @@ from ledgerlens import session
 from ledgerlens.functions.columns import leading_integer, payload_accepted, timestamp_from_micros
 from ledgerlens.operators import blocks as block_ops
 from ledgerlens.operators import decisions, health, joins, properties, relational, rules, summaries
-from ledgerlens.plans import catalog, ingest
+from ledgerlens.plans import catalog, ingest, repair
 from ledgerlens.schema import CONFIRM_VOTE, LOG_COLUMNS, PROPERTIES_LOG_SCHEMA, SET_RULES
 from ledgerlens.sources import blocks as block_sources
 from ledgerlens.sources import sinks, tables
 from ledgerlens.streaming import ingest as stream_ingest_ops
-from ledgerlens.streaming import views
+from ledgerlens.streaming import overdue, views
 
 DEFAULT_MOMENT = Decimal("80000000")
 DEFAULT_DELEGATOR = "halbrisator-york"
@@ -498,6 +498,13 @@ def compact_operations(spark: SparkSession, d: str) -> DataFrame:
     return sinks.write_log_table(_ops(spark, d), f"{out}/operations", dedupe=True).orderBy("moment", "id")
 
 
+def repair_log(spark: SparkSession, d: str) -> DataFrame:
+    """Mend a copy of the stored log against the landed blocks; every operation added, removed, replaced or freed of copies."""
+    out = session.run_dir(spark, "repair")
+    sinks.write_log_table(_ops(spark, d), f"{out}/operations")
+    return repair.repair_log(f"{out}/operations", _blocks(spark, d), f"{out}/aside")
+
+
 def export_snapshot(spark: SparkSession, d: str) -> DataFrame:
     """Snapshot both logs under a folder labelled with today's UTC date."""
     out = session.run_dir(spark, "snapshot")
@@ -586,6 +593,14 @@ def stream_daily_counts(spark: SparkSession, d: str) -> DataFrame:
     return views.read_changelog(spark, f"{out}/counts", ["date"], views.DAILY_COUNTS_SCHEMA)
 
 
+def stream_overdue_orders(spark: SparkSession, d: str) -> DataFrame:
+    """Stream the log whose confirmations name their orders; orders left unanswered for over ten minutes."""
+    out = session.run_dir(spark, "overdue-orders")
+    stream = views.log_stream(spark, *_files(spark, d, "linked_operations"))
+    _await(overdue.start_overdue_stream(stream, f"{out}/watch", f"{out}/checkpoint"))
+    return overdue.read_alerts(spark, f"{out}/watch")
+
+
 def _published(spark: SparkSession, d: str, job: str, clock=None) -> DataFrame:
     """Run the whole ingestion stream and return the properties change log it wrote."""
     out = session.run_dir(spark, job)

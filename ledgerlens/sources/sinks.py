@@ -119,7 +119,8 @@ def export_json(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.text(path).withColumnRenamed("value", "line")
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The (possibly distributed) file system that holds ``path``, and the path for it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -150,11 +151,11 @@ def write_log_table(rows: DataFrame, target: str, width: int = BLOCK_BUCKET_WIDT
         .partitionBy("block_bucket")
         .parquet(staging)
     )
-    fs, target_path = _fs(spark, target)
-    _, staging_path = _fs(spark, staging)
+    fs, target_path = file_system(spark, target)
+    _, staging_path = file_system(spark, staging)
     aside = None
     if fs.exists(target_path):
-        _, aside = _fs(spark, f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}")
+        _, aside = file_system(spark, f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}")
         if not fs.rename(target_path, aside):
             raise RuntimeError(f"could not move the old table at {target} aside")
     if not fs.rename(staging_path, target_path):

@@ -139,3 +139,53 @@ def test_streams_read_tables_stored_as_part_files(spark, data_dir, tmp_path):
     ):
         single = rows_of(job(spark, f"{data_dir}/sf0.001").collect())
         assert single and rows_of(job(spark, str(tmp_path)).collect()) == single, job.__name__
+
+
+def _linked(block, tx, when, op_type, payload="{}", pair=("ann", "bob"), op=0):
+    from tests.builders import op_row
+
+    return op_row(block, tx, op, when, *pair, op_type, payload)
+
+
+def _answer(block, when, order, pair=("ann", "bob")):
+    return _linked(block, 0, when, "confirm_vote", f'{{"order_ref":"{order[3]}"}}', pair)
+
+
+def test_overdue_orders_raise_and_withdraw_alerts(spark):
+    """Made-up orders and answers arriving late, out of order, twice and across restarts."""
+    from ledgerlens.streaming import overdue
+
+    order = [_linked(100 + i, 0, f"2024-01-01 23:5{i}:00", "send_voteorder", f'{{"permlink":"p{i}"}}') for i in range(6)]
+    noon = _linked(900, 0, "2024-01-02 12:00:00", "set_rules")
+    rounds = [
+        # Order 0 is answered, 1 not, 2 only after eleven minutes; the clock then passes midnight.
+        [[order[0], order[1], order[2]], [_answer(110, "2024-01-01 23:55:00", order[0])]],
+        [[_answer(300, "2024-01-02 00:03:01", order[2]), order[1]], [order[1], noon]],
+        # Answers sent in time arrive late, before (3) and after (1) their order; order 4 is answered by another pair.
+        [[_answer(111, "2024-01-01 23:59:00", order[3]), _answer(112, "2024-01-02 00:01:00", order[1])]],
+        [[order[3], order[4]], [_answer(113, "2024-01-01 23:58:00", order[4], ("ann", "eve")), order[5]]],
+    ]
+    standing = []
+
+    def start(stream, root):
+        if os.path.exists(f"{root}/watch"):
+            standing.append({r["id"] for r in overdue.read_alerts(spark, f"{root}/watch").collect()})
+        return overdue.start_overdue_stream(stream, f"{root}/watch", f"{root}/checkpoint")
+
+    root = _run_rounds(spark, rounds, start)
+    standing.append({r["id"] for r in overdue.read_alerts(spark, f"{root}/watch").collect()})
+    ids = [o[0] for o in order]
+    assert standing == [set(), {ids[1], ids[2]}, {ids[2]}, {ids[2], ids[4], ids[5]}]
+    changes = [(r["id"], r["raised"]) for r in spark.read.parquet(f"{root}/watch/alerts").collect()]
+    assert len(changes) == len(set(changes)) == 5
+
+
+def test_overdue_batch_that_runs_again_raises_nothing_twice(spark, tmp_path):
+    from ledgerlens.streaming import overdue
+
+    rows = [_linked(100, 0, "2024-01-01 10:00:00", "send_voteorder"), _linked(900, 0, "2024-01-01 12:00:00", "set_rules")]
+    batch = spark.createDataFrame(rows, OPERATIONS_SCHEMA)
+    for batch_id in (0, 0, 1):
+        overdue.watch_batch(batch, batch_id, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/alerts").count() == 1
+    assert overdue.read_alerts(spark, str(tmp_path)).count() == 1
