@@ -17,6 +17,7 @@ from ledgerlens.schema import LOG_COLUMNS, OPERATIONS_SCHEMA, PROPERTIES_LOG_SCH
 
 # Width of the block ranges the log is partitioned by on disk.
 BLOCK_BUCKET_WIDTH = 100_000
+MANIFEST, MANIFEST_SCHEMA = "manifest", "table string, rows long"
 EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -85,7 +86,8 @@ def export_snapshot(tables: dict[str, DataFrame], root: str, label: str) -> Data
 
     An existing snapshot with the same label is never overwritten: the
     write fails instead.  The report (``table, rows``) counts the copies
-    read back from storage.
+    read back from storage.  It is stored last, as the snapshot's manifest: a
+    snapshot without one is not complete.
     """
     spark: SparkSession | None = None
     reports = []
@@ -100,7 +102,9 @@ def export_snapshot(tables: dict[str, DataFrame], root: str, label: str) -> Data
     report = reports[0]
     for other in reports[1:]:
         report = report.unionByName(other)
-    return report
+    manifest = f"{root.rstrip('/')}/{label}/{MANIFEST}"
+    report.coalesce(1).write.mode("errorifexists").json(manifest)
+    return spark.read.schema(MANIFEST_SCHEMA).json(manifest)
 
 
 def json_lines(df: DataFrame) -> DataFrame:
@@ -126,6 +130,27 @@ def file_system(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly distributed) file system."""
+    fs, location = file_system(spark, path)
+    return bool(fs.exists(location))
+
+
+def put_in_place(spark: SparkSession, staging: str, target: str) -> None:
+    """Rename the complete folder ``staging`` to ``target``; an old one stays beside it under a ``.replaced-`` name."""
+    fs, target_path = file_system(spark, target)
+    _, staging_path = file_system(spark, staging)
+    aside = None
+    if fs.exists(target_path):
+        _, aside = file_system(spark, f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}")
+        if not fs.rename(target_path, aside):
+            raise RuntimeError(f"could not move the old folder at {target} aside")
+    if not fs.rename(staging_path, target_path):
+        if aside is not None:
+            fs.rename(aside, target_path)
+        raise RuntimeError(f"could not move the new folder into {target}")
+
+
 def write_log_table(rows: DataFrame, target: str, width: int = BLOCK_BUCKET_WIDTH, dedupe: bool = False) -> DataFrame:
     """Write a clean log table at ``target``, replacing any old one only once complete.
 
@@ -151,15 +176,5 @@ def write_log_table(rows: DataFrame, target: str, width: int = BLOCK_BUCKET_WIDT
         .partitionBy("block_bucket")
         .parquet(staging)
     )
-    fs, target_path = file_system(spark, target)
-    _, staging_path = file_system(spark, staging)
-    aside = None
-    if fs.exists(target_path):
-        _, aside = file_system(spark, f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}")
-        if not fs.rename(target_path, aside):
-            raise RuntimeError(f"could not move the old table at {target} aside")
-    if not fs.rename(staging_path, target_path):
-        if aside is not None:
-            fs.rename(aside, target_path)
-        raise RuntimeError(f"could not move the new table into {target}")
+    put_in_place(spark, staging, target)
     return spark.read.schema(OPERATIONS_SCHEMA).parquet(target).select(*LOG_COLUMNS)

@@ -31,7 +31,7 @@ from ledgerlens.plans.ingest import plan_ingest
 from ledgerlens.schema import CHAIN_BLOCKS_SCHEMA, LOG_COLUMNS, OPERATIONS_SCHEMA, PROPERTIES_LOG_SCHEMA
 from ledgerlens.session import configure
 from ledgerlens.sources.blocks import copy_preference, merge_block_feeds
-from ledgerlens.sources.sinks import BLOCK_BUCKET_WIDTH, append_operations, block_bucket, write_quarantine
+from ledgerlens.sources.sinks import BLOCK_BUCKET_WIDTH, append_operations, block_bucket, path_exists, write_quarantine
 
 LAG_EVERY, BUFFERING_LAG = 50, 200
 """Blocks between lag readings, and seconds of lag above which blocks are buffered."""
@@ -43,14 +43,6 @@ START_MARKER = "ledgerlens_start_block"
 MAX_FILES_PER_TRIGGER = 1000
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (possibly distributed) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def table_files(spark: SparkSession, path: str) -> tuple[str, str]:
     """Folder and file-name filter that stream the Parquet table at ``path``.
 

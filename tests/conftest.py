@@ -51,6 +51,8 @@ def normalize(value):
         return None if math.isnan(value) else round(value, 6)
     if isinstance(value, decimal.Decimal):
         return str(value.normalize()) if value == value.to_integral_value() else str(value)
+    if isinstance(value, dict):
+        return tuple(normalize(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if hasattr(value, "tolist"):
