@@ -16,6 +16,7 @@ import struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import Column
@@ -98,7 +99,7 @@ class Coder:
         self._cuts = regex.compile(SPLIT_PATTERN).findall
         self._known: dict[str, bytes] = {}
         last = self._model.get_piece_size() - 1
-        self._bytes = [letter_bytes(self._model.id_to_piece(i)) for i in range(last)]
+        self._bytes = pa.array([letter_bytes(self._model.id_to_piece(i)) for i in range(last)], pa.binary())
 
     def encode(self, text: str) -> bytes:
         """Token ids of ``text``, packed as 32-bit integers."""
@@ -112,8 +113,11 @@ class Coder:
             known.update(zip(new, (struct.pack(f"={len(ids)}i", *ids) for ids in coded), strict=True))
         return b"".join(map(known.__getitem__, cuts))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self._bytes.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of token ids; null lists give none."""
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+        return pc.binary_join(pa.ListArray.from_arrays(ends, self._bytes.take(ids.flatten())), b"")
 
 
 @functools.lru_cache(maxsize=2)
@@ -140,7 +144,6 @@ def decode(ids: Column | str, model: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decoded(arrays: pa.Array) -> pa.Array:
-        one = coder(model)
-        return pa.array([one.decode(a.as_py() or []) for a in arrays], pa.binary())
+        return coder(model).decode(arrays)
 
     return decoded(ids)
