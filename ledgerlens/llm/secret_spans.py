@@ -6,7 +6,8 @@ least :data:`WINDOW` characters is slid over by a window whose Shannon entropy
 is kept up to date from character counts; stretches above the limit of the
 string's character class are reported, less what a known shape or an allow-list
 entry covers.  What is left of a stretch counts at any length, since it may be
-the rest of a secret.
+the rest of a secret, unless it reads as words and numbers.  So do links, paths
+and file names, which are no secrets either.
 """
 
 from __future__ import annotations
@@ -51,6 +52,8 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
+_SIGNS = re.compile(r"[+/_=-]+")
+_READABLE = re.compile(r"[0-9]{1,8}|(?:[A-Za-z]{1,3}|(?:[A-Z]?[a-z]{2,})+|[A-Z]+)[0-9]{0,4}")
 _DIGIT = re.compile(r"[0-9]")
 _LETTER = re.compile(r"[A-Za-z]")
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -114,6 +117,11 @@ def uncovered(start: int, end: int, covers: list[tuple[int, int]]) -> list[tuple
     return found + [(start, end)] if start < end else found
 
 
+def is_readable(string: str) -> bool:
+    """Whether all parts between signs are words, short numbers or both, as in ``2024/03/UserGuide2``."""
+    return all(_READABLE.fullmatch(part) for part in _SIGNS.split(string) if part)
+
+
 def find_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """All spans of one text as (start, kind, end), sorted; positions are code points."""
     found = known_shapes(text)
@@ -123,12 +131,13 @@ def find_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
         if limit is None:
             continue
         stretches = random_stretches(m[0], limit)
-        if not stretches:
+        if not stretches or _SIGNS.search(m[0].strip("+/_=-")) and is_readable(m[0]):
             continue
         permitted = [(m.start() + a.start(), m.start() + a.end()) for a in allowed.finditer(m[0])]
         covers = sorted(permitted + [(a, b) for a, b in shapes if a < m.end() and m.start() < b])
         for start, end in stretches:
-            found += [(a, 3, b) for a, b in uncovered(m.start() + start, m.start() + end, covers)]
+            whole = (m.start() + start, m.start() + end)
+            found += [(a, 3, b) for a, b in uncovered(*whole, covers) if (a, b) == whole or not is_readable(text[a:b])]
     return sorted(found)
 
 
