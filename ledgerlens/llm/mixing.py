@@ -11,6 +11,7 @@ source were used k times, and every source ends at its target to the word.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -191,25 +192,34 @@ def mix(
     return sources, pieces
 
 
-def cut_words(text: Column | str, first_word: Column | str, n_words: Column | str) -> Column:
-    """``n_words`` words of a text from ``first_word`` on, with the white space between them."""
+def cut_runs(text: Column | str, first_words: Column | str, n_words: Column | str) -> Column:
+    """Runs of a text's words, given as arrays of first words and of lengths, with the white space between them.
 
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
-        import re
+    The text is read once, however many runs it gives.  Words that it does not
+    have are left out.
+    """
 
+    @F.arrow_udf("array<string>")
+    def cut(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
         find = re.compile(WORD).finditer
         out = []
-        for text, first, count in zip(texts.to_pylist(), firsts.to_pylist(), counts.to_pylist(), strict=True):
-            begin = end = 0
-            for i, match in enumerate(find(text or "")):
-                if i == first:
-                    begin = match.start()
-                if i >= first:
-                    end = match.end()
-                if i == first + count - 1:
-                    break
-            out.append((text or "")[begin:end])
-        return pa.array(out, pa.string())
-
-    return cut(text, first_word, n_words)
+        for text, starts, sizes in zip(texts.to_pylist(), firsts.to_pylist(), counts.to_pylist(), strict=True):
+            runs = [(a, a + n - 1) for a, n in zip(starts, sizes, strict=True)]
+            wanted = iter(sorted({word for run in runs for word in run if run[1] >= run[0]}))
+            place, after, last = {}, next(wanted, None), 0
+            for i, match in enumerate(find(text or "") if after is not None else ()):
+                last = match.end()
+                if i == after:
+                    place[i] = match.span()
+                    after = next(wanted, None)
+                    if after is None:
+                        break
+            out.append([(text or "")[place[a][0] : place.get(b, (0, last))[1]] if a in place else "" for a, b in runs])
+        return pa.array(out, pa.list_(pa.string()))
+
+    return cut(text, first_words, n_words)
+
+
+def cut_words(text: Column | str, first_word: Column | str, n_words: Column | str) -> Column:
+    """``n_words`` words of a text from ``first_word`` on, with the white space between them."""
+    return F.get(cut_runs(text, F.array(first_word), F.array(n_words)), F.lit(0))

@@ -15,7 +15,7 @@ def test_stages_take_effect(spark, tmp_path):
     rows = [(i, text(rng.choice((40, 300))), "en", f"s{i % 3}", None, i) for i in range(60)]
     rows += [(100, copied, "en", "s0", 1, 0), (101, copied + " end", "en", None, 1, 0), (102, copied, None, "s1", 1, 0)]
     rows += [(103, f"{text(30)} {secret} {text(30)}", "en", "s2", 1, 0), (104, None, None, None, None, None), (105, "short", "en", "s0", 1, 0)]
-    schema = "doc_id long, text string, lang string, source string, n_chars long, kept long"
+    schema = "doc_id long, text string, lang string, source string, n_chars long, dropped_id long"
     docs = spark.createDataFrame(rows, schema)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int")

@@ -214,6 +214,13 @@ def test_main_text_of_odd_pages(spark):
     assert [got[i] for i in (2, 3, 5, 6)] == [""] * 4
 
 
+def test_stray_quotes_stay_inside_their_tag():
+    """Deliberately sloppy markup that browsers accept."""
+    for tag in ('<p title="5" tall">', "<p class=it's>", '<p title = "a > b">', "<p a='>' b>"):
+        tokens = [m.group(0) for m in page_tree._TAG.finditer(f"<div>{tag}Second.</p></div>")]
+        assert tokens == ["<div>", tag, "</p>", "</div>"]
+
+
 def test_self_closed_svg_hides_nothing():
     for svg in ("<svg/>", "<svg class='icon' />", '<SVG viewBox="0 0 9 9"/>', "<svg><title>icon</title><path/></svg>"):
         page = f"<p>one {svg}two</p><p>three</p><svg><text>hidden</text></svg><p>four</p>"
