@@ -32,8 +32,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicate texts."""
     groups = near_duplicates.find_near_duplicates(docs.select("doc_id", "text"))
-    others = stored(groups.where("not kept").select(F.col("doc_id").alias("dropped_id")), "dropped")
-    return docs.join(others, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    others = stored(groups.where("not kept").select("doc_id"), "dropped")
+    return docs.join(others, "doc_id", "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,9 +52,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """
     sizes = stored(docs.select("doc_id", "source", mixing.word_count().alias("size")), "sizes")
     _, pieces = mixing.mix(sizes)
-    pieces = pieces.withColumnRenamed("doc_id", "piece_id")
-    found = docs.select("doc_id", F.struct("*").alias("document")).join(pieces, F.col("doc_id") == F.col("piece_id"))
-    cut = found.select("document", "shard", "slot", "source_no", mixing.cut_words("document.text", "first_word", "n_words").alias("cut"))
+    # A document gives at most three times its words, so its list of pieces is short beside its text.
+    place = F.struct("shard", "slot", "source_no", "first_word", "n_words")
+    lists = pieces.groupBy(F.col("doc_id").alias("piece_id")).agg(F.collect_list(place).alias("pieces"))
+    others = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name not in ("text", "n_chars")])
+    found = docs.select("doc_id", "text", others.alias("document")).join(lists, F.col("doc_id") == F.col("piece_id"))
+    runs = found.select("document", "pieces", mixing.cut_runs("text", "pieces.first_word", "pieces.n_words").alias("cut"))
+    each = runs.select("document", F.explode(F.arrays_zip("pieces", "cut")).alias("one"))
+    cut = each.select("document", "one.pieces.shard", "one.pieces.slot", "one.pieces.source_no", "one.cut")
     ordered = cut.repartition("shard").sortWithinPartitions("shard", "slot", "source_no")
     return ordered.select(*_document(docs, {"text": F.col("cut"), "n_chars": F.char_length("cut")}))
 
