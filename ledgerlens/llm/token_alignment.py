@@ -31,9 +31,9 @@ from ledgerlens import session
 from ledgerlens.llm.batches import chunks, column_of
 from ledgerlens.llm.files import read_parquet_parts
 
-ENCODED_AT_ONCE = 20_000
-CHUNK_BYTES = 6_000_000
-KEPT_CUTS = 1_000_000
+ENCODED_AT_ONCE = 5_000
+CHUNK_BYTES = 3_000_000
+KEPT_CUTS = 600_000
 """Encoded cuts that a worker keeps; beyond that it keeps those of its last texts."""
 
 SPACE_MARK = "▁"
@@ -76,12 +76,14 @@ class Tokens:
 
     def take(self, cuts: np.ndarray) -> Tokens:
         """The tokens of the cuts with these numbers."""
-        counts = self.counts[cuts]
-        at = _expand((np.cumsum(self.counts) - self.counts)[cuts], counts)
-        return Tokens(self.ids[at], counts, self.ends[at])
+        counts = self.counts[cuts].astype(np.int64)
+        at = _expand((np.cumsum(self.counts, dtype=np.int64) - self.counts)[cuts], counts)
+        return Tokens(self.ids[at].astype(np.int64), counts, self.ends[at].astype(np.int64))
 
     def joined(self, other: Tokens) -> Tokens:
-        return Tokens(*(np.concatenate([getattr(self, n), getattr(other, n)]) for n in ("ids", "counts", "ends")))
+        """Both in a row, in half the bytes, to be kept."""
+        names = ("ids", "counts", "ends")
+        return Tokens(*(np.concatenate([getattr(self, n), getattr(other, n)], dtype=np.int32, casting="unsafe") for n in names))
 
 
 class Aligner:
