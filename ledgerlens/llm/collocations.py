@@ -1,12 +1,11 @@
 """Collocations: phrases of two to five words that occur more often together than apart.
 
 Counts follow the stripes pattern.  A prefix (none to four words) keys an
-associative counter of the words that follow it, with one more entry, under
-null, for all occurrences of the prefix.  Tasks build stripes from their texts
-and Spark merges them element by element.  The merged stripes hold all that
-scoring needs: an entry is the count of a longer phrase, the null entry the
-count of the prefix, and the largest entry tells whether a longer phrase
-always takes the prefix's place.  On their way, a task's stripes are bundled by
+associative counter of the words that follow it.  Tasks build stripes from
+their texts and Spark merges them element by element.  The merged stripes hold
+all that scoring needs: an entry counts a phrase, which is the prefix of longer
+ones; the stripe of the empty prefix sums up to all words; and the largest entry
+tells whether a longer phrase always takes the prefix's place.  On their way, a task's stripes are bundled by
 the slice of the corpus-wide result that they belong to, and written as text.
 
 Stripes are built for one prefix length after the other.  A phrase can only be
@@ -25,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import chunks, column_of
@@ -46,7 +45,7 @@ SLICES = 1024
 
 BUNDLES = "lang string, slice int, stripes string"
 TOTAL = "."
-"""Stands for the prefix itself in a stripe; punctuation and line ends are never part of a word."""
+"""Stands for all words in the stripe of the empty prefix; punctuation and line ends are never part of a word."""
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -109,9 +108,11 @@ def _stripes(
     home = _hashes(prefix) % np.uint64(SLICES)
     spread = pc.is_in(prefix, common).to_numpy(zero_copy_only=False) if length else np.array([True])
     goes_on = followed[at]
+    if not goes_on.any():
+        return None
     pairs, counts = np.unique(code[goes_on] << 32 | window[length][at][goes_on], return_counts=True)
-    pairs = np.concatenate([pairs, np.arange(len(prefix)) << 32 | len(words)])
-    counts = np.concatenate([counts, np.bincount(code)])
+    if not length:
+        pairs, counts = np.append(pairs, len(words)), np.append(counts, len(at))
     of, word = pairs >> 32, pairs & 0xFFFFFFFF
     slices = np.where(spread[of], np.append(hashes, 0)[word] + home[of], home[of]) % np.uint64(SLICES)
     order = np.lexsort([of, slices])
@@ -139,8 +140,8 @@ def count_stripes(
 ) -> DataFrame:
     """Merged stripes of prefixes of ``length`` words: ``lang, prefix, word, count``.
 
-    The row whose word is null counts the prefix itself.  Words counted fewer
-    than ``least`` times are left out.  ``frequent`` is the bit table of the phrases of
+    For the empty prefix, the row whose word is null counts all words.  Words
+    counted fewer than ``least`` times are left out.  ``frequent`` is the bit table of the phrases of
     ``length`` words and ``common`` lists the very common ones by language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
@@ -156,9 +157,12 @@ def count_stripes(
                     yield found
 
     bundles = docs.mapInArrow(build, BUNDLES).repartition("lang", "slice")
-    stripes = bundles.select("lang", "slice", F.explode(F.split("stripes", "\n")).alias("stripe"))
-    head, tail = F.substring_index("stripe", ";", 1), F.substring_index("stripe", ";", -1)
-    entries = stripes.select("lang", "slice", head.alias("prefix"), F.explode(F.split(tail, ",")).alias("entry"))
+
+    def entries_of(stripe: Column) -> Column:
+        prefix = F.substring_index(stripe, ";", 1).alias("prefix")
+        return F.transform(F.split(F.substring_index(stripe, ";", -1), ","), lambda e: F.struct(prefix, e.alias("entry")))
+
+    entries = bundles.select("lang", "slice", F.inline(F.flatten(F.transform(F.split("stripes", "\n"), entries_of))))
     word, count = F.substring_index("entry", " ", 1), F.substring_index("entry", " ", -1).cast("long")
     merged = entries.groupBy("lang", "slice", "prefix", word.alias("word")).agg(F.sum(count).alias("count"))
     merged = merged.withColumn("word", F.nullif("word", F.lit(TOTAL)))
@@ -238,9 +242,9 @@ def find_collocations(
                 common.setdefault(row["lang"], []).append(row["phrase"])
 
     sizes = levels[0].where("word is null").select(F.col("lang").alias("size_lang"), F.col("count").alias("n"))
-    stripes = reduce(DataFrame.unionByName, levels[1:])
-    totals = stripes.where("word is null").select("lang", F.col("prefix").alias("part"), F.col("count").alias("f"))
-    phrases = stripes.where("word is not null").select("lang", "prefix", _phrase().alias("phrase"), F.col("count").alias("a"))
+    stripes = reduce(DataFrame.unionByName, levels).where("word is not null")
+    totals = stripes.select("lang", _phrase().alias("part"), F.col("count").alias("f"))
+    phrases = stripes.where("prefix <> ''").select("lang", "prefix", _phrase().alias("phrase"), F.col("count").alias("a"))
 
     # Phrases one word shorter that a phrase holds: without its last and without its first word.
     suffix = F.expr("substring_index(phrase, ' ', 1 - size(split(phrase, ' ')))")
