@@ -67,3 +67,28 @@ def audit_daemon_decisions(ops: DataFrame) -> DataFrame:
         .otherwise("allowed")
     )
     return found.select("id", "delegator", "voter", "ruleset_id", verdict.alias("verdict"), "accepted")
+
+
+def votes_by_author(ops: DataFrame) -> DataFrame:
+    """Per delegator and author: accepted vote orders, their voters, and the voting weight spent up and down.
+
+    ``own_votes`` are orders in which voters sent the delegator's votes to
+    themselves.  Orders without a text author or a numeric weight are left out.
+    """
+    answered = answered_orders(ops.dropDuplicates(["id"]), payload_accepted("json_str")).where("answer")
+    payload = parse_json("json_str")
+    author, weight = (F.try_variant_get(payload, f"$.{name}", "variant") for name in ("author", "weight"))
+    is_number = F.schema_of_variant(weight).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+    votes = answered.select(
+        "delegator",
+        "voter",
+        F.when(F.schema_of_variant(author) == "STRING", F.try_variant_get(author, "$", "string")).alias("author"),
+        F.when(is_number, F.try_variant_get(weight, "$", "double")).alias("weight"),
+    ).where("author is not null and weight is not null")
+    return votes.groupBy("delegator", "author").agg(
+        F.count(F.lit(1)).alias("votes"),
+        F.count_distinct("voter").alias("voters"),
+        F.count_if(F.col("voter") == F.col("author")).alias("own_votes"),
+        F.sum(F.greatest("weight", F.lit(0.0))).alias("upvote_weight"),
+        F.sum(F.greatest(-F.col("weight"), F.lit(0.0))).alias("downvote_weight"),
+    )

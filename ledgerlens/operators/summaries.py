@@ -245,3 +245,34 @@ def confirmation_delays(ops: DataFrame) -> DataFrame:
         F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY delay)").alias("p95_seconds"),
         F.max("delay").alias("slowest_seconds"),
     )
+
+
+def active_accounts(ops: DataFrame, days: int = 30) -> DataFrame:
+    """Per UTC day of the log: distinct delegators, voters and accounts of the last ``days`` days, that day included.
+
+    Each active day of an account covers itself and the days after it.  An
+    account joins the count where such a cover begins and leaves where it ends
+    without a new active day, so the exact counts are running sums over one
+    row per day, without joining the log to its windows.
+    """
+    seen = ops.groupBy(to_day("timestamp").alias("day"), "delegator", "voter").agg(F.count(F.lit(1)))
+    roles = F.array(
+        *[F.struct(F.lit(role).alias("role"), F.col(c).alias("name")) for role, c in
+          (("delegators", "delegator"), ("voters", "voter"), ("accounts", "delegator"), ("accounts", "voter"))]
+    )
+    active = seen.select("day", F.explode(roles).alias("r")).select("day", "r.*").where("name is not null").distinct()
+    history = Window.partitionBy("role", "name").orderBy("day")
+    begins = F.coalesce(F.date_diff("day", F.lag("day").over(history)) > days, F.lit(True))
+    ends = F.coalesce(F.date_diff(F.lead("day").over(history), "day") > days, F.lit(True))
+    covers = active.withColumns({"joins": begins.cast("long"), "leaves": -ends.cast("long")})
+    joining = F.struct("day", F.col("joins").alias("change"))
+    leaving = F.struct(F.date_add("day", days).alias("day"), F.col("leaves").alias("change"))
+    changes = covers.select("role", F.explode(F.array(joining, leaving)).alias("c"))
+    names = ("delegators", "voters", "accounts")
+    daily = changes.groupBy("c.day").agg(*[F.sum(F.when(F.col("role") == n, F.col("c.change"))).alias(n) for n in names])
+    span = ops.agg(F.min(to_day("timestamp")).alias("first"), F.max(to_day("timestamp")).alias("last"))
+    calendar = span.where("first is not null").select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return calendar.join(daily, "day", "left").select(
+        "day", *[F.coalesce(F.sum(n).over(so_far), F.lit(0)).alias(n) for n in names]
+    )

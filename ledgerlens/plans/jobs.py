@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 from ledgerlens import session
 from ledgerlens.functions.columns import leading_integer, payload_accepted, timestamp_from_micros
 from ledgerlens.operators import blocks as block_ops
-from ledgerlens.operators import decisions, health, joins, properties, relational, rules, summaries
-from ledgerlens.plans import catalog, ingest, repair
+from ledgerlens.operators import chain, decisions, health, joins, properties, relational, rules, summaries
+from ledgerlens.plans import catalog, ingest, periods, repair
 from ledgerlens.schema import CONFIRM_VOTE, LOG_COLUMNS, PROPERTIES_LOG_SCHEMA, SET_RULES
 from ledgerlens.sources import blocks as block_sources
 from ledgerlens.sources import sinks, tables
 from ledgerlens.streaming import ingest as stream_ingest_ops
 from ledgerlens.streaming import overdue, views
+from ledgerlens.streaming import summaries as live_summaries
 
 DEFAULT_MOMENT = Decimal("80000000")
 DEFAULT_DELEGATOR = "halbrisator-york"
@@ -110,6 +111,11 @@ def audit_daemon_decisions(spark: SparkSession, d: str) -> DataFrame:
     return decisions.audit_daemon_decisions(tables.read_operations(spark, tables.table_path(d, "linked_operations")))
 
 
+def votes_by_author(spark: SparkSession, d: str) -> DataFrame:
+    """Where each delegator's voting power went, over the log whose confirmations name their orders."""
+    return decisions.votes_by_author(tables.read_operations(spark, tables.table_path(d, "linked_operations")))
+
+
 def delegators(spark: SparkSession, d: str) -> DataFrame:
     """Activity summary per delegator."""
     return summaries.delegators(_ops(spark, d))
@@ -145,6 +151,11 @@ def daily_active_accounts(spark: SparkSession, d: str) -> DataFrame:
     return summaries.daily_active_accounts(_ops(spark, d))
 
 
+def active_accounts_30_days(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct delegators, voters and accounts of the last 30 days, for every UTC day."""
+    return summaries.active_accounts(_ops(spark, d), 30)
+
+
 def rejection_rate_by_delegator(spark: SparkSession, d: str) -> DataFrame:
     """Confirmations, rejections and their ratio per delegator."""
     return summaries.rejection_rate_by_delegator(_ops(spark, d))
@@ -505,6 +516,23 @@ def repair_log(spark: SparkSession, d: str) -> DataFrame:
     return repair.repair_log(f"{out}/operations", _blocks(spark, d), f"{out}/aside")
 
 
+def ruleset_intervals(spark: SparkSession, d: str) -> DataFrame:
+    """Store the period of every rule version of the log as a table."""
+    path = f"{session.run_dir(spark, 'rule-periods')}/periods"
+    periods.extend_periods(_ops(spark, d), path)
+    return periods.read_periods(spark, path)
+
+
+def canonical_chain(spark: SparkSession, d: str) -> DataFrame:
+    """The one chain of the landed blocks; blocks off it are stored aside with their operations."""
+    out = session.run_dir(spark, "chain")
+    blocks = _blocks(spark, d)
+    chain.canonical_chain(blocks).write.parquet(f"{out}/chain")
+    found = spark.read.parquet(f"{out}/chain")
+    chain.off_chain(blocks, found).write.parquet(f"{out}/off_chain")
+    return found
+
+
 def export_snapshot(spark: SparkSession, d: str) -> DataFrame:
     """Snapshot both logs under a folder labelled with today's UTC date."""
     out = session.run_dir(spark, "snapshot")
@@ -593,6 +621,14 @@ def stream_daily_counts(spark: SparkSession, d: str) -> DataFrame:
     return views.read_changelog(spark, f"{out}/counts", ["date"], views.DAILY_COUNTS_SCHEMA)
 
 
+def stream_activity_summaries(spark: SparkSession, d: str) -> DataFrame:
+    """Stream the stored log and keep the summaries per delegator, voter and pair."""
+    out = session.run_dir(spark, "stream-summaries")
+    stream = views.log_stream(session.stream_session(spark), *_files(spark, d, "operations"))
+    _await(live_summaries.start_summaries_stream(stream, f"{out}/pairs", f"{out}/checkpoint"))
+    return live_summaries.read_summaries(spark, f"{out}/pairs")
+
+
 def stream_overdue_orders(spark: SparkSession, d: str) -> DataFrame:
     """Stream the log whose confirmations name their orders; orders left unanswered for over ten minutes."""
     out = session.run_dir(spark, "overdue-orders")

@@ -81,6 +81,12 @@ def _changelog_writer(path: str):
     return _write
 
 
+def start_changelog(updates: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Run a streaming aggregation and append the rows that each micro-batch changes to ``path``."""
+    writer = updates.writeStream.outputMode("update").foreachBatch(_changelog_writer(path))
+    return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
+
+
 def read_changelog(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
     """Current rows of a change-log folder: per key, the row of the highest batch.
 
@@ -123,13 +129,7 @@ def latest_state_updates(ops_stream: DataFrame) -> DataFrame:
 
 def start_latest_state_stream(ops_stream: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the latest-state view current; changed keys are appended to ``out_path``."""
-    writer = (
-        latest_state_updates(ops_stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(_changelog_writer(out_path))
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, trigger).start()
+    return start_changelog(latest_state_updates(ops_stream), out_path, checkpoint, trigger)
 
 
 # -- daily counts -------------------------------------------------------------------
@@ -141,11 +141,4 @@ def daily_count_updates(ops_stream: DataFrame) -> DataFrame:
 
 def start_daily_counts_stream(ops_stream: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the per-day counts current; changed days are appended to ``out_path``."""
-    writer = (
-        daily_count_updates(ops_stream)
-        .select("count", "date")
-        .writeStream.outputMode("update")
-        .foreachBatch(_changelog_writer(out_path))
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, trigger).start()
+    return start_changelog(daily_count_updates(ops_stream).select("count", "date"), out_path, checkpoint, trigger)
