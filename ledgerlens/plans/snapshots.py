@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.schema import LOG_COLUMNS, OPERATIONS_SCHEMA
-from ledgerlens.sources.sinks import BLOCK_BUCKET_WIDTH, path_exists, put_in_place
+from ledgerlens.sources.sinks import BLOCK_BUCKET_WIDTH, in_block_ranges, path_exists, put_in_place
 
 RANGE_BLOCKS = 1_000
 DIGEST_SCHEMA = "small long, rows long, first decimal(38,0), second decimal(38,0)"
@@ -69,15 +69,7 @@ def compare_snapshots(spark: SparkSession, earlier: str, later: str) -> DataFram
     large = F.floor(F.col("small") * RANGE_BLOCKS / BLOCK_BUCKET_WIDTH).alias("large")
     sums = [d.groupBy(large).agg(*[F.sum(c).alias(c) for c in SUMS]) for d in digests]
     # One number per BLOCK_BUCKET_WIDTH blocks of the chain at most.
-    spans: list[list[int]] = []
-    for number in sorted(row["large"] for row in _differing(*sums, "large").collect()):
-        if spans and spans[-1][1] == number - 1:
-            spans[-1][1] = number
-        else:
-            spans.append([number, number])
-    within = F.lit(False)
-    for low, high in spans:
-        within = within | F.col("block_num").between(low * BLOCK_BUCKET_WIDTH, (high + 1) * BLOCK_BUCKET_WIDTH - 1)
+    within = in_block_ranges(row["large"] for row in _differing(*sums, "large").collect())
     small = _differing(*digests, "small")
     sides = [
         _operations(spark, snapshot)

@@ -9,8 +9,9 @@ answer.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.schema import LOG_COLUMNS, OPERATIONS_SCHEMA, PROPERTIES_LOG_SCHEMA
@@ -25,6 +26,20 @@ def block_bucket(width: int = BLOCK_BUCKET_WIDTH):
     return (F.col("block_num") / F.lit(width)).cast("long")
 
 
+def in_block_ranges(numbers: Iterable[int], width: int = BLOCK_BUCKET_WIDTH) -> Column:
+    """Whether ``block_num`` lies in one of the ranges with these numbers; neighbours become one comparison."""
+    spans: list[list[int]] = []
+    for number in sorted(numbers):
+        if spans and spans[-1][1] == number - 1:
+            spans[-1][1] = number
+        else:
+            spans.append([number, number])
+    within = F.lit(False)
+    for low, high in spans:
+        within = within | F.col("block_num").between(low * width, (high + 1) * width - 1)
+    return within
+
+
 def _run_folder(path: str) -> str:
     return f"{path.rstrip('/')}/ingest_run={uuid.uuid4().hex[:16]}"
 

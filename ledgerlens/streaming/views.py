@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.schema import CONFIRM_VOTE, LOG_COLUMNS, OPERATIONS_SCHEMA, SET_RULES
 from ledgerlens.session import configure
-from ledgerlens.sources.sinks import BLOCK_BUCKET_WIDTH, append_operations
+from ledgerlens.sources.sinks import append_operations, block_bucket, in_block_ranges
 from ledgerlens.streaming.ingest import MAX_FILES_PER_TRIGGER, path_exists
 
 
@@ -47,17 +47,17 @@ def dedup_batch(batch: DataFrame, out_path: str) -> None:
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        bounds = batch.agg(F.min("block_num").alias("lo"), F.max("block_num").alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
+        # One number per block range: few, and only these ranges of the output are read.
+        held = batch.where("block_num is not null").select(block_bucket().alias("range")).distinct()
+        ranges = [row["range"] for row in held.collect()]
+        if not ranges:
             return
         fresh = batch.dropDuplicates(["id"])
         if path_exists(spark, out_path):
             seen = spark.read.schema(OPERATIONS_SCHEMA).parquet(out_path)
             if "block_bucket" in seen.columns:
-                seen = seen.where(
-                    F.col("block_bucket").between(bounds["lo"] // BLOCK_BUCKET_WIDTH, bounds["hi"] // BLOCK_BUCKET_WIDTH)
-                )
-            seen = seen.where(F.col("block_num").between(bounds["lo"], bounds["hi"])).select("id").distinct()
+                seen = seen.where(F.col("block_bucket").isin(ranges))
+            seen = seen.where(in_block_ranges(ranges)).select("id").distinct()
             fresh = fresh.join(seen, "id", "left_anti")
         append_operations(fresh, out_path)
     finally:

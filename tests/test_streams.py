@@ -11,7 +11,7 @@ from ledgerlens.operators import rules, summaries
 from ledgerlens.schema import OPERATIONS_SCHEMA
 from ledgerlens.streaming import ingest as stream_ingest
 from ledgerlens.streaming import views
-from tests.builders import SMALL_LOG
+from tests.builders import SMALL_LOG, op_row
 
 
 def _land(spark, rows, folder, name):
@@ -189,3 +189,21 @@ def test_overdue_batch_that_runs_again_raises_nothing_twice(spark, tmp_path):
         overdue.watch_batch(batch, batch_id, str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/alerts").count() == 1
     assert overdue.read_alerts(spark, str(tmp_path)).count() == 1
+
+
+def test_an_old_block_beside_new_ones_leaves_the_ranges_between_unread(spark, tmp_path):
+    old, between, new = (
+        op_row(n, 0, 0, "2024-01-01 00:00:00", "ann", "bob", "set_rules", "{}") for n in (100, 300_000, 900_000)
+    )
+    out = f"{tmp_path}/out"
+    views.dedup_batch(spark.createDataFrame([old, between], OPERATIONS_SCHEMA), out)
+    # A damaged range shows whether it is read.
+    for file in glob.glob(f"{out}/*/block_bucket=3/*"):
+        os.remove(file)
+    for crc in glob.glob(f"{out}/*/block_bucket=3/.*.crc"):
+        os.remove(crc)
+    with open(f"{glob.glob(f'{out}/*/block_bucket=3')[0]}/part-0.parquet", "wb") as damaged:
+        damaged.write(b"damaged")
+    views.dedup_batch(spark.createDataFrame([old, new, new], OPERATIONS_SCHEMA), out)
+    stored = spark.read.schema(OPERATIONS_SCHEMA).parquet(out).where("block_bucket <> 3")
+    assert sorted(r["id"] for r in stored.collect()) == [old[0], new[0]]
