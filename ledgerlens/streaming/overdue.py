@@ -58,6 +58,17 @@ def _stored(spark: SparkSession, path: str, schema: str, days: list[dt.date] | N
     return table if days is None else table.where(F.col("day").isin(days))
 
 
+def _append(rows: DataFrame, path: str) -> None:
+    """Add rows to a table of this stream.
+
+    Each task writes a range of days, so there are about as many files as days
+    and tasks, not one for every day in every task.  A day of many rows is
+    split over several tasks.  The ranges are found in a first pass, so
+    ``rows`` should be persisted.
+    """
+    rows.repartitionByRange("day", "id").write.mode("append").partitionBy("day").parquet(path)
+
+
 def _days(entries: DataFrame, before: int = 0, after: int = 0) -> list[dt.date]:
     """The days of some entries, and of times up to so many seconds before or after them."""
     shifts = F.array(*[F.to_date(F.col("timestamp") + F.make_dt_interval(secs=F.lit(s))) for s in {-before, 0, after}])
@@ -85,7 +96,7 @@ def watch_batch(batch: DataFrame, batch_id: int, path: str, limit: int = DEFAULT
         if newest is None:
             return
         now = newest if before is None else max(newest, before)
-        fresh.write.mode("append").partitionBy("day").parquet(entries_path)
+        _append(fresh, entries_path)
         allowed = limit * 1_000_000
 
         # Orders that fell due with this micro-batch: late ones, and stored ones since the last clock.
@@ -120,9 +131,9 @@ def watch_batch(batch: DataFrame, batch_id: int, path: str, limit: int = DEFAULT
         changed = raised.unionByName(withdrawn)
         seen = _stored(spark, alerts_path, ALERT_SCHEMA, _days(due.select("timestamp").union(late.select("timestamp")), before=limit))
         seen = seen.select("id", "raised").distinct()
-        changed.join(seen, ["id", "raised"], "left_anti").select(*changed.columns).write.mode("append").partitionBy(
-            "day"
-        ).parquet(alerts_path)
+        news = changed.join(seen, ["id", "raised"], "left_anti").select(*changed.columns).persist()
+        _append(news, alerts_path)
+        news.unpersist()
         due.unpersist()
         clock = spark.range(1).select(timestamp_from_micros(now).alias("clock"), F.lit(batch_id).cast("long").alias("batch_id"))
         clock.coalesce(1).write.mode("append").parquet(clock_path)

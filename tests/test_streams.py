@@ -191,6 +191,22 @@ def test_overdue_batch_that_runs_again_raises_nothing_twice(spark, tmp_path):
     assert overdue.read_alerts(spark, str(tmp_path)).count() == 1
 
 
+def test_overdue_stream_stores_few_files_for_many_days(spark, tmp_path):
+    from ledgerlens.streaming import overdue
+
+    days, orders = 12, 40
+    rows = [
+        _linked(1000 * d + i, 0, f"2024-01-{d + 1:02} 10:00:00", "send_voteorder") for d in range(days) for i in range(orders)
+    ]
+    batch = spark.createDataFrame(rows, OPERATIONS_SCHEMA).repartition(8)
+    overdue.watch_batch(batch, 0, str(tmp_path))
+    # Orders of the last day are still open.
+    assert overdue.read_alerts(spark, str(tmp_path)).count() == (days - 1) * orders
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for table in ("entries", "alerts"):
+        assert len(glob.glob(f"{tmp_path}/{table}/day=*/*.parquet")) < days + tasks
+
+
 def test_an_old_block_beside_new_ones_leaves_the_ranges_between_unread(spark, tmp_path):
     old, between, new = (
         op_row(n, 0, 0, "2024-01-01 00:00:00", "ann", "bob", "set_rules", "{}") for n in (100, 300_000, 900_000)
