@@ -266,6 +266,8 @@ def ingest_batch(
                 plan.classified.unpersist()
                 fresh.unpersist()
             delivered = merged.select("block_num", "copy", "preference").withColumn("block_bucket", block_bucket())
+            # One task writes a block range, which holds few narrow rows: one file each, not one from every task.
+            delivered = delivered.repartition("block_bucket")
             delivered.write.mode("append").partitionBy("block_bucket").parquet(_copies_path(log_path))
         if properties_path is not None:
             runs = _advance_runs(batch, state_path, batch_id)

@@ -114,6 +114,21 @@ def test_progress_stream_publishes_cursor_and_lag(spark):
     assert written["lag_description"] == stream_ingest.LAG_DESCRIPTION
 
 
+def test_ingest_stores_delivered_copies_in_one_file_per_block_range(spark, tmp_path):
+    from tests.builders import block, blocks_df
+
+    # Made-up landed blocks in five ranges of block numbers, read by tasks that hold blocks of all ranges.
+    numbers = [100_000 * bucket + i for bucket in range(5) for i in range(40)]
+    batch = blocks_df(spark, [block(n, "feed-a", "2024-01-01 00:00:05", [], when="2024-01-01T00:00:00") for n in numbers])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with tables of many large partitions
+    try:
+        stream_ingest.ingest_batch(batch, f"{tmp_path}/log", f"{tmp_path}/quarantine", [], None)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert spark.read.parquet(f"{tmp_path}/log_copies").count() == len(numbers)
+    assert len(glob.glob(f"{tmp_path}/log_copies/block_bucket=*/*.parquet")) == 5
+
+
 def test_stream_session_keeps_caller_settings(spark):
     from ledgerlens import session
 
