@@ -38,8 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace every secret in the texts by a mask; ``n_chars`` follows the new text."""
-    found = docs.select(F.struct("*").alias("document"), secret_spans.secret_spans("text").alias("spans"))
-    masked = found.select("document", secret_spans.redact("document.text", "spans").alias("masked"))
+    masked = docs.select(F.struct("*").alias("document"), secret_spans.redact_secrets("text").alias("masked"))
     return masked.select(*_document(docs, {"text": F.col("masked"), "n_chars": F.char_length("masked")}))
 
 
@@ -67,10 +66,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each text, and whether they decode to exactly that text."""
     model = byte_bpe.build_model(byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
-    coded = docs.select("doc_id", "source", "text", byte_bpe.encode("text", model).alias("token_ids"))
-    decoded = coded.withColumn("decoded", byte_bpe.decode("token_ids", model))
+    coded = docs.select("doc_id", "source", "text", byte_bpe.encode_and_decode("text", model).alias("coded"))
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select(
+    return coded.select("doc_id", "source", "text", "coded.*").select(
         "doc_id", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), same.alias("decodes")
     )
 

@@ -113,6 +113,12 @@ class Coder:
             known.update(zip(new, (struct.pack(f"={len(ids)}i", *ids) for ids in coded), strict=True))
         return b"".join(map(known.__getitem__, cuts))
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of each text; null texts have none."""
+        packed = [self.encode(t or "") for t in texts.to_pylist()]
+        ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of token ids; null lists give none."""
         sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
@@ -131,9 +137,7 @@ def encode(text: Column | str, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        packed = [coder(model).encode(t or "") for t in texts.to_pylist()]
-        ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+        return coder(model).encode_all(texts)
 
     # So declared, it is never evaluated a second time for an expression over its result.
     return token_ids.asNondeterministic()(text)
@@ -147,3 +151,19 @@ def decode(ids: Column | str, model: bytes) -> Column:
         return coder(model).decode(arrays)
 
     return decoded(ids)
+
+
+def encode_and_decode(text: Column | str, model: bytes) -> Column:
+    """Token ids of a text column and the bytes they stand for, as ``struct<token_ids, decoded>``.
+
+    Equal to :func:`decode` over :func:`encode`, but a task needs one Python
+    worker for both, with one copy of the model and of the remembered cuts.
+    """
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def coded(texts: pa.Array) -> pa.Array:
+        ids = coder(model).encode_all(texts)
+        return pa.StructArray.from_arrays([ids, coder(model).decode(ids)], names=["token_ids", "decoded"])
+
+    # As for encode().
+    return coded.asNondeterministic()(text)

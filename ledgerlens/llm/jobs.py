@@ -44,9 +44,8 @@ def byte_bpe_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the decoded bytes."""
     model = byte_bpe.build_model(byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
     docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
-    coded = docs.select("doc_id", byte_bpe.encode("text", model).alias("token_ids"))
-    decoded = coded.withColumn("decoded", byte_bpe.decode("token_ids", model))
-    return decoded.select(
+    coded = docs.select("doc_id", byte_bpe.encode_and_decode("text", model).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -141,13 +141,18 @@ def find_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def allowed_pattern(allowed: tuple[str, ...]) -> str:
+    """One pattern for all allow-list entries; without any it matches nothing."""
+    return "|".join(f"(?:{a})" for a in allowed) or r"(?!)"
+
+
 def secret_spans(text: Column | str, allowed: tuple[str, ...] = ALLOWED) -> Column:
     """Secrets of a text column as an array of (kind, start, end).
 
     Positions count code points, the end is exclusive.  A null or empty text
     has none.  An entropy span never overlaps a span of a known shape.
     """
-    pattern = "|".join(f"(?:{a})" for a in allowed) or r"(?!)"
+    pattern = allowed_pattern(allowed)
 
     @F.arrow_udf(_SPANS)
     def spans(texts: pa.Array) -> pa.Array:
@@ -167,13 +172,13 @@ def span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def mask_spans(text: str, spans: list[dict], mask: str) -> str:
-    """``text`` with every span replaced; overlapping spans become one mask."""
+def mask_spans(text: str, spans: list[tuple[int, int]], mask: str) -> str:
+    """``text`` with every (start, end) replaced; overlapping spans become one mask."""
     parts, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            parts += [text[done : span["start"]], mask]
-        done = max(done, span["end"])
+    for start, end in spans:
+        if start >= done:
+            parts += [text[done:start], mask]
+        done = max(done, end)
     return "".join(parts) + text[done:]
 
 
@@ -183,6 +188,24 @@ def redact(text: Column | str, spans: Column | str, mask: str = "[secret]") -> C
     @F.arrow_udf("string")
     def masked(texts: pa.Array, found: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), found.to_pylist(), strict=True)
-        return pa.array([mask_spans(t, s, mask) if t and s else t for t, s in pairs], pa.string())
+        rows = [mask_spans(t, [(x["start"], x["end"]) for x in s], mask) if t and s else t for t, s in pairs]
+        return pa.array(rows, pa.string())
 
     return masked(text, spans)
+
+
+def redact_secrets(text: Column | str, allowed: tuple[str, ...] = ALLOWED, mask: str = "[secret]") -> Column:
+    """A text column with all its secrets masked; null texts stay null.
+
+    Equal to :func:`redact` with :func:`secret_spans`, but a task needs one
+    Python worker for both and sends each text to it once.
+    """
+    pattern = allowed_pattern(allowed)
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array) -> pa.Array:
+        permitted = re.compile(pattern, re.IGNORECASE)
+        found = ((t, [(start, end) for start, _, end in find_spans(t or "", permitted)]) for t in texts.to_pylist())
+        return pa.array([mask_spans(t, spans, mask) if spans else t for t, spans in found], pa.string())
+
+    return masked(text)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -42,3 +44,11 @@ def test_empty_documents(spark, tmp_path):
     )
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.mask_secrets, corpus_pipeline.encode_texts])
+def test_text_stages_need_one_python_worker_a_task(spark, tmp_path, capsys, stage):
+    """Workers live on through later stages, so a second one for each task adds to the memory of them all."""
+    docs = spark.createDataFrame([(1, "some text", "en", "s0", 9)], "doc_id long, text string, lang string, source string, n_chars long")
+    stage(spark, docs, str(tmp_path)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
